@@ -1,0 +1,65 @@
+"""The few file operations that DataFrames do not offer, through Hadoop's file system API."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark does not read brackets or stars in it as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under `folder` that match a glob pattern, relative to it and sorted."""
+    file_system, location = _locate(spark, child(literal_path(str(folder)), pattern))
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+
+def mean_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or the mean size of the files in a folder."""
+    file_system, location = _locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return content.getLength() // max(content.getFileCount(), 1)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, and its folders if need be."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application exits."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"Cannot create a new folder at {path}")
+    file_system.deleteOnExit(location)

@@ -1,0 +1,60 @@
+"""Working storage that outlives any executor: the folder named in spark.checkpoint.dir."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.errors import ConfigurationError
+from orderloom.session import is_local
+from orderloom.sources.filesystem import child, literal_path, make_temporary_folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not is_local(spark):
+        raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage that lasts until the application exits."""
+    folder = child(_shared_folder(spark), f"orderloom-{uuid.uuid4().hex}")
+    make_temporary_folder(spark, folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder a job writes to: the caller's, or a scratch folder if none was given."""
+    return str(output) if output else scratch_folder(spark)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and continue from its stored rows.
+
+    This cuts the lineage and survives the loss of executors. As Parquet, the copy also lets
+    later steps skip columns and gives the optimiser its true size.
+    """
+    spark = frame.sparkSession
+    path = child(scratch_folder(spark), "rows")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
+def materialize_observed(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Materialize a frame and evaluate aggregates over it in the same pass."""
+    seen = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(frame.observe(seen, *named)), seen.get
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    stored, seen = materialize_observed(frame, rows=F.count("*"))
+    return stored, seen["rows"]
