@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import MissingInputError
 from orderloom.functions.parsing import blank_missing_marks
-from orderloom.schemas import Input, Schema
+from orderloom.schemas import Input, Schema, as_ddl
 from orderloom.sources import filesystem
+from orderloom.sources.csv_records import has_quoted_line_breaks, whole_records
 from orderloom.sources.filesystem import child, literal_path
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A file that is read with quoted line breaks allowed cannot be shared between tasks. Above this
-# size it pays to find out first whether it has any.
+# Up to this size a file is read by one task, which needs no search for its record boundaries.
 SINGLE_TASK_BYTES = 256 * 2**20
 
 # Keeps every written part small enough for the one task that will read it back.
@@ -65,24 +65,28 @@ def find_export(spark: SparkSession, folder: str, keyword: str) -> str | None:
 def read_export(spark: SparkSession, path: str, export: Input) -> DataFrame:
     """Read those of an export's columns that a file (or a folder of parts) has, by header name."""
     lines = spark.read.text(literal_path(path), lineSep="\n")
-    first = lines.where(~F.col("value").rlike(f"^{BYTE_ORDER_MARK}?\r?\\z")).first()
+    first = lines.select("value", _bare_line().alias("header")).where("header != ''").first()
     if first is None:
         return lines.limit(0).select()
-    header = next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)]))
-
-    is_small = filesystem.mean_file_bytes(spark, path) <= SINGLE_TASK_BYTES
-    if is_small or _has_quoted_line_breaks(lines):
-        # Left to guess the line ending, Spark would turn CRLF inside quotes into LF.
-        layout = {"multiLine": True, "lineSep": "\r\n" if first.value.endswith("\r") else "\n"}
-    else:
-        layout = {}
+    header = next(csv.reader([first.header]))
     names = [
         name if name in export.types and name not in header[:position] else f"_extra{position}"
         for position, name in enumerate(header)
     ]
-    fields = spark.read.options(**_DIALECT, **layout).csv(
-        literal_path(path), schema=", ".join(f"{name} string" for name in names)
-    )
+    ddl = as_ddl(dict.fromkeys(names, "string"))
+
+    reader = spark.read.options(**_DIALECT).schema(ddl)
+    is_large = filesystem.mean_file_bytes(spark, path) > SINGLE_TASK_BYTES
+    if is_large and not has_quoted_line_breaks(lines):
+        fields = reader.csv(literal_path(path))
+    elif is_large and (records := whole_records(lines)) is not None:
+        data = records.select(_bare_line().alias("text")).where(~F.col("text").isin("", first.header))
+        fields = data.select(F.from_csv("text", ddl, {"escape": '"'}).alias("row")).select("row.*")
+    else:
+        # Left to guess the line ending, Spark would turn CRLF inside quotes into LF.
+        ending = "\r\n" if first.value.endswith("\r") else "\n"
+        fields = reader.csv(literal_path(path), multiLine=True, lineSep=ending)
+
     present = [column for column in export.columns if column in names]
     text = blank_missing_marks(fields.select(*present), present)
     return text.withColumns(
@@ -90,6 +94,5 @@ def read_export(spark: SparkSession, path: str, export: Input) -> DataFrame:
     )
 
 
-def _has_quoted_line_breaks(lines: DataFrame) -> bool:
-    """A field that spans lines leaves an odd number of quotes on the line where it opens."""
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _bare_line() -> Column:
+    return F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}|\r\z", "")

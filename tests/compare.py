@@ -5,14 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plain_sql import over_typed_inputs, statement_for
+from orderloom.schemas import Schema
 from tests.datasets import connect
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    columns = Schema("rows", ddl).columns
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows]), ddl)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 

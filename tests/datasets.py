@@ -23,14 +23,17 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def raw_table(table: schemas.Input, rows: list[dict]) -> pa.Table:
+    raw = schemas.Schema(table.name, table.raw_ddl)
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in raw.types.items()})
+    return pa.Table.from_pylist(rows, schema)
+
+
 def write_inputs(folder: Path, rows: dict[schemas.Input, list[dict]]) -> str:
     """Write all inputs as Parquet. Tables and columns that are not given are empty and null."""
     folder.mkdir(exist_ok=True)
     for table in ALL_INPUTS:
-        raw = schemas.Schema(table.name, table.raw_ddl)
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in raw.types.items()})
-        content = pa.Table.from_pylist(rows.get(table, []), schema)
-        pq.write_table(content, folder / f"{table.name}.parquet")
+        pq.write_table(raw_table(table, rows.get(table, [])), folder / f"{table.name}.parquet")
     return str(folder)
 
 
