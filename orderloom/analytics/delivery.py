@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import seconds_between
 from orderloom.functions.geo import great_circle_km
-from orderloom.functions.measures import or_unknown
+from orderloom.functions.measures import is_canceled, or_unknown
 from orderloom.functions.money import rounded_total, total
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders, shipments, with_centre, zip_centres
 from orderloom.schemas import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, MONTH, PURCHASED_AT
 from orderloom.sources.inputs import Source, open_inputs
+from orderloom.sources.scratch import materialize_observed
 
 STAGES = {
     "approval": (PURCHASED_AT, APPROVED_AT),
@@ -51,6 +52,34 @@ def delivery_stage_percentiles(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def delivery_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """For each purchase month, the estimated share of orders delivered within so many days.
+
+    A mean over delivered orders flatters recent months, whose slow orders are still under way.
+    This Kaplan-Meier estimate counts an open order for as long as it has been waiting, up to the
+    latest purchase date. Canceled orders and negative delivery times are left out.
+    """
+    orders = dated_orders(open_inputs(spark, source)).where(~is_canceled())
+    spans, seen = materialize_observed(
+        orders.groupBy(MONTH, "purchase_date", "delivery_days").count(),
+        today=F.max(F.unix_date("purchase_date")),
+    )
+    today = seen["today"] or 0
+    waited = F.expr(f"coalesce(int(delivery_days), {today} - unix_date(purchase_date))")
+    days = spans.groupBy(MONTH, waited.alias("days")).agg(
+        F.sum("count").alias("orders"), F.expr("sum(nvl2(delivery_days, count, 0)) AS delivered")
+    )
+    of_month = Window.partitionBy(MONTH)
+    still_waiting = F.product(F.expr("1 - delivered / waiting")).over(of_month.orderBy("days"))
+    return (
+        days.where("days >= 0")
+        .withColumn("waiting", F.sum("orders").over(of_month.orderBy(F.desc("days"))))
+        .where("delivered > 0")
+        .withColumn("delivered_pct", (1 - still_waiting) * 100)
+        .select(MONTH, "days", "waiting", "delivered", "delivered_pct")
+    )
+
+
 def shipping_lanes(spark: SparkSession, source: Source) -> DataFrame:
     """Shipments, distance, freight and lateness from each seller state to each customer state.
 

@@ -30,7 +30,8 @@ def zip_directory(spark: SparkSession, source: Source) -> DataFrame:
         "stack(2, true, geolocation_city, false, geolocation_state) AS (is_city, written)",
     )
     spellings = places.where(f"{ZIP} IS NOT NULL").groupBy(ZIP, "is_city", "written").count()
-    name = F.when(F.col("is_city"), plain_place_name(F.col("written"))).otherwise(F.upper("written"))
+    written = F.col("written")
+    name = F.when(F.col("is_city"), plain_place_name(written)).otherwise(F.upper(written))
     return (
         spellings.withColumn("name", name)
         .groupBy(ZIP, "is_city", "name")
@@ -56,11 +57,11 @@ def zip_robust_centres(
     rewritten or shuffled: each zip remembers the circles it has drawn, and a point remains while
     it lies inside all of them.
     """
-    points = materialize(located_points(open_inputs(spark, source)))
+    points = materialize(located_points(open_inputs(spark, source))).where("lat IS NOT NULL")
     radius = F.greatest(F.sqrt(F.var_pop("lat") + F.var_pop("lng")) * spread, F.lit(min_degrees))
     summary = [
         F.count("*").alias("kept_points"),
-        F.struct(F.avg("lat").alias("y"), F.avg("lng").alias("x"), radius.alias("r")).alias("circle"),
+        F.expr("struct(avg(lat) AS y, avg(lng) AS x)").withField("r", radius).alias("circle"),
     ]
     unsettled = materialize(
         points.groupBy(ZIP)

@@ -94,6 +94,48 @@ def revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Split each month's change in item revenue into new products, lost products, volume and price.
+
+    For a product sold in both months, volume is the change in units at the earlier revenue per
+    unit, and price is the rest. The four effects, unrounded, lead from `previous_revenue` to
+    `revenue`. Items without a product or a revenue are left out.
+    """
+    inputs = open_inputs(spark, source)
+    sold = (
+        with_month(inputs.items.where("product_id IS NOT NULL"), inputs)
+        .groupBy("product_id", month_start(MONTH).alias("start"))
+        .agg(F.count("item_revenue").alias("units"), total("item_revenue").alias("amount"))
+        .where("units > 0")
+    )
+    sides = ("units", "amount", "units_before", "amount_before")
+    compared = (
+        sold.selectExpr(
+            "product_id",
+            "stack(2, start, units, amount, 0L, 0D, add_months(start, 1), 0L, 0D, units, amount) "
+            f"AS (start, {', '.join(sides)})",
+        )
+        .groupBy("product_id", "start")
+        .agg(*(F.sum(side).alias(side) for side in sides))
+    )
+    in_both = "units > 0 AND units_before > 0"
+    at_old_price = "units * amount_before / units_before"
+    effects = {
+        "new_products": "if(units_before = 0, amount, 0)",
+        "lost_products": "if(units = 0, -amount_before, 0)",
+        "volume_effect": f"if({in_both}, {at_old_price} - amount_before, 0)",
+        "price_effect": f"if({in_both}, amount - {at_old_price}, 0)",
+    }
+    months = compared.groupBy(month_of("start").alias(MONTH)).agg(
+        rounded_total("amount_before").alias("previous_revenue"),
+        *(F.expr(f"sum({effect}) AS {name}") for name, effect in effects.items()),
+        rounded_total("amount").alias("revenue"),
+    )
+    # The last row is the month after the data ends.
+    has_begun = F.expr(f"{MONTH} < max({MONTH}) OVER ()")
+    return months.withColumn("has_begun", has_begun).where("has_begun").drop("has_begun")
+
+
 def sales_drilldown(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, item rows, exact orders and exact buyers for every mix of month, state and category.
 

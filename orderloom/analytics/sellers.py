@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_number
 from orderloom.functions.measures import is_scored
-from orderloom.functions.money import in_cents, rounded_total
+from orderloom.functions.money import in_cents, rounded_total, total
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import lookup_join
-from orderloom.plans.links import shipments, with_month
+from orderloom.plans.links import dated_orders, shipments, with_month, with_paid
 from orderloom.schemas import DELIVERED_AT, HANDED_OVER_AT, MONTH
 from orderloom.sources.inputs import Source, open_inputs
 from orderloom.sources.scratch import materialize
@@ -44,6 +44,29 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def seller_settlement(spark: SparkSession, source: Source) -> DataFrame:
+    """What each seller billed in a month, and its share of what the customers really paid.
+
+    An order's payments, with their interest and discounts, are shared between its sellers in
+    proportion to their item revenue. Sellers whose part of an order is not above zero take none.
+    """
+    inputs = open_inputs(spark, source)
+    shipped = shipments(inputs, total("item_revenue").alias("billed"))
+    parts = materialize(shipped.where("billed > 0"))
+    bills = parts.groupBy("order_id").agg(total("billed").alias("order_billed"))
+    orders = with_paid(dated_orders(inputs), inputs).join(bills, "order_id")
+    return (
+        lookup_join(parts, orders, "order_id")
+        .groupBy(MONTH, "seller_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.expr("paid < order_billed")).alias("underpaid_orders"),
+            rounded_total("billed").alias("billed"),
+            F.sum(F.expr("paid * billed / order_billed")).alias("paid"),
+        )
+    )
+
+
 def seller_rank_moves(spark: SparkSession, source: Source) -> DataFrame:
     """Every seller's revenue rank and market share per month, beside its rank a month earlier.
 

@@ -36,6 +36,10 @@ def _show(frame: DataFrame) -> None:
     frame.show(_ROWS_SHOWN, truncate=60)
 
 
+def _show_report(report: DataFrame) -> None:
+    _show(report.orderBy(report.section.desc(), "position"))
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the nine raw inputs into 18 processed CSV tables."""
     _show(build_star_schema(spark, args.input, args.processed))
@@ -54,11 +58,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a month's management report from the warehouse."""
-    _show(_in_reading_order(warehouse_report(Warehouse(spark, args.warehouse), args.output, args.month)))
-
-
-def _in_reading_order(report: DataFrame) -> DataFrame:
-    return report.orderBy(report.section.desc(), "position")
+    _show_report(warehouse_report(Warehouse(spark, args.warehouse), args.output, args.month))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,7 +77,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, load with orphans set aside, and write the management report."""
     warehouse = refresh_warehouse(spark, args.input, args.output)
-    _show(_in_reading_order(warehouse_report(warehouse, child(args.output, "reports"), args.month)))
+    _show_report(warehouse_report(warehouse, child(args.output, "reports"), args.month))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,6 +1,10 @@
 """Applying changes to stored tables instead of rebuilding them."""
 
-from orderloom.incremental.history import customer_address_history, order_status_history
+from orderloom.incremental.history import (
+    customer_address_history,
+    order_status_history,
+    price_history,
+)
 from orderloom.incremental.ids import stable_id_extension
 from orderloom.incremental.kpis import incremental_monthly_kpis
 from orderloom.incremental.late_orders import quarantine_replay
@@ -11,6 +15,7 @@ __all__ = [
     "incremental_monthly_kpis",
     "order_status_history",
     "order_upsert",
+    "price_history",
     "quarantine_replay",
     "stable_id_extension",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import first_per_group
 from orderloom.operators.runs import collapse_runs
-from orderloom.plans.links import BUYER_ID, ZIP, buyer_orders
+from orderloom.plans.links import BUYER_ID, ZIP, buyer_orders, with_month
 from orderloom.schemas import PURCHASED_AT, Table
 from orderloom.sources.inputs import Source, open_inputs
 from orderloom.sources.parquet_tables import store
@@ -22,6 +22,10 @@ ADDRESS_HISTORY = Table(
     "customer_address_history",
     f"{BUYER_ID} string, version int, {ZIP} int, state string, {_VALIDITY}, orders bigint",
 )
+PRICE_HISTORY = Table(
+    "price_history",
+    f"product_id string, seller_id string, version int, price double, {_VALIDITY}, orders bigint",
+)
 
 
 def order_status_history(
@@ -45,3 +49,20 @@ def customer_address_history(
     orders = buyer_orders(inputs, f"customer_{ZIP} AS {ZIP}", "customer_state AS state")
     runs = collapse_runs(orders, BUYER_ID, [PURCHASED_AT, "order_id"], [ZIP, "state"])
     return store(runs.withColumnRenamed("events", "orders"), output, ADDRESS_HISTORY)
+
+
+def price_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """One row for each stretch of orders in which a seller sold a product at the same price.
+
+    The exports have no price list, so it is recovered from the sales. An order counts with its
+    lowest price above zero.
+    """
+    inputs = open_inputs(spark, source)
+    priced = inputs.items.where("price > 0 AND product_id IS NOT NULL AND seller_id IS NOT NULL")
+    sales = (
+        with_month(priced, inputs, PURCHASED_AT)
+        .groupBy(F.struct("product_id", "seller_id").alias("offer"), PURCHASED_AT, "order_id")
+        .agg(F.min("price").alias("price"))
+    )
+    runs = collapse_runs(sales, "offer", [PURCHASED_AT, "order_id"], ["price"])
+    return store(runs.selectExpr("*", "offer.*", "events AS orders"), output, PRICE_HISTORY)

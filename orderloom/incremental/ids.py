@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.plans.lookups import ORDER, Entity, distinct_ids, number_ids
@@ -30,7 +31,7 @@ class GrowingLookup:
 
     def read(self) -> DataFrame:
         """The lookup; `is_new` marks the ids that were added after its first batch."""
-        return self._additions.read().selectExpr("original_id", "display_id", "version > 0 AS is_new")
+        return self._additions.read().withColumn("is_new", F.col("version") > 0).drop("version")
 
 
 def stable_id_extension(

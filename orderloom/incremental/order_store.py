@@ -81,10 +81,11 @@ class OrderStore:
             "action AS stored_action",
             "struct(changed_at, last_update_id) AS stored_version",
         )
+        named = updates.select("order_id").distinct()
         action = "if(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"
         return (
             _newest(updates.withColumnRenamed("update_id", "last_update_id"))
-            .join(stored.join(updates.select("order_id").distinct(), "order_id"), "order_id", "left")
+            .join(stored.join(named, "order_id", "left_semi"), "order_id", "left")
             .where("stored_version IS NULL OR struct(changed_at, last_update_id) > stored_version")
             .withColumns({MONTH: month_of(PURCHASED_AT), "action": F.expr(action)})
             .selectExpr(*_ROW.columns)

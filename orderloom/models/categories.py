@@ -50,12 +50,15 @@ def product_category_imputation(
         "category string, log_prior double, means array<double>, variances array<double>",
     )
     misfit = " + ".join(
-        f"coalesce(pow({m} - c.means[{n}], 2) / c.variances[{n}] + ln(c.variances[{n}]), 0)"
-        for n, m in enumerate(_MEASURES)
+        f"coalesce(pow(logs[{n}] - c.means[{n}], 2) / c.variances[{n}] + ln(c.variances[{n}]), 0)"
+        for n in range(len(_MEASURES))
     )
-    scores = f"transform(classes, c -> struct(c.log_prior - ({misfit}) / 2, c.category AS category))"
+    score = f"struct(c.log_prior - ({misfit}) / 2 AS score, c.category AS category)"
+    scores = f"transform(classes, c -> {score})"
     return (
         products.where(is_asked)
+        # Without a generator in between, Spark would parse the measures anew for every class.
+        .withColumn("logs", F.explode(F.array(F.array(*_MEASURES))))
         .withColumn("classes", classes)
         .selectExpr("product_id", "category", f"array_max({scores}).category AS predicted_category")
     )

@@ -24,12 +24,12 @@ from orderloom.models.store import ModelStore
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders
 from orderloom.schemas import DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT, Table
+from orderloom.session import concurrently
 from orderloom.sources.inputs import Inputs, Source, open_inputs
 from orderloom.sources.scratch import materialize, materialize_observed, output_folder
 
-_RECORD = "total double, orders bigint"
-SELLER_RECORDS = Table("seller_records", f"seller_id string, {_RECORD}")
-STATE_RECORDS = Table("state_records", f"customer_state string, {_RECORD}")
+SELLER_RECORDS = Table("seller_records", "seller_id string, total double, orders bigint")
+STATE_RECORDS = Table("state_records", "customer_state string, total double, orders bigint")
 
 # For each table of track records, the outcome that it sums.
 _OUTCOMES = {SELLER_RECORDS: "handover", STATE_RECORDS: "transit"}
@@ -39,6 +39,9 @@ _PRIOR_ORDERS = 2
 
 _LONGEST_DAYS = 365
 
+_IS_LATE = "nvl2(late_delivery_days, is_late_delivery, NULL)"
+_LOG_DAYS_TAKEN = "if(delivery_days >= 0, ln(1 + delivery_days), NULL)"
+
 _FEATURES = (
     *ROUTE_FEATURES,
     "coalesce(promise, 0)",
@@ -50,125 +53,123 @@ _FEATURES = (
 )
 
 
+def late_delivery_risk(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: str = defaults.TRAINING_CUTOFF,
+    retrain: bool = True,
+) -> DataFrame:
+    """The chance that each order from `cutoff` on arrives a day or more after its estimate.
+
+    A logistic regression is stored under `output` and scores from there; without `retrain` the
+    model already stored is used. `is_late` is what happened, where that is known.
+    """
+    parcels = _parcels(open_inputs(spark, source), cutoff, label=_IS_LATE)
+    store = ModelStore(spark, output_folder(spark, output), "late_delivery")
+    if retrain:
+        estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
+        _train(parcels, store, estimator)
+    model = store.current()
+    orders = _new_orders(parcels, model.table)
+    scored = model.predict(LogisticRegressionModel, orders, positive_probability(), F.lit(0.5))
+    return scored.selectExpr("order_id", "is_late", "predicted AS late_probability")
+
+
+def delivery_days_prediction(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: str = defaults.TRAINING_CUTOFF,
+    retrain: bool = True,
+) -> DataFrame:
+    """The days that each order from `cutoff` on will take, beside the days that it did take.
+
+    A regression on the logarithm of the days is stored under `output` and scores from there;
+    without `retrain` the model already stored is used.
+    """
+    parcels = _parcels(open_inputs(spark, source), cutoff, label=_LOG_DAYS_TAKEN)
+    store = ModelStore(spark, output_folder(spark, output), "delivery_days")
+    if retrain:
+        _train(parcels, store, LinearRegression(solver="normal", regParam=1e-4))
+    model = store.current()
+    orders = _new_orders(parcels, model.table)
+    scored = model.predict(LinearRegressionModel, orders, F.col("prediction"), F.col("promise"))
+    days = clamped("exp(predicted) - 1", 0, _LONGEST_DAYS)
+    return scored.selectExpr("order_id", "delivery_days", f"{days} AS predicted_days")
+
+
 def _log_days(start: str, end: str) -> Column:
     days = seconds_between(start, end) / SECONDS_PER_DAY
     return F.when(days.between(0, _LONGEST_DAYS), F.log1p(days))
 
 
-def _parcels(inputs: Inputs, cutoff: str) -> DataFrame:
+def _parcels(inputs: Inputs, cutoff: str, label: str) -> DataFrame:
     """One row per dated order and seller, or one for an order without any.
 
-    Past orders carry their outcomes, as differences from the average past order.
+    Orders before the cutoff that have a `label` are the examples. Only they carry outcomes, as
+    differences from the average example.
     """
+    sold = inputs.items.select("order_id", "seller_id").dropna()
+    with_seller = sold.select("order_id").distinct()
+    without_seller = inputs.orders.select("order_id").join(with_seller, "order_id", "left_anti")
+    parcels = sold.distinct().unionByName(without_seller, allowMissingColumns=True)
+
     routes = Routes(inputs)
     orders = routes.with_destination(dated_orders(inputs))
-    sellers = inputs.items.select("order_id", "seller_id").dropna().distinct()
-    alone = inputs.orders.select("order_id").join(sellers.select("order_id").distinct(), "order_id", "left_anti")
-    parcels = lookup_join(
-        sellers.unionByName(alone, allowMissingColumns=True),
-        orders,
-        "order_id",
-        keys_from=inputs.items,
-    )
+    parcels = routes.with_origin(lookup_join(parcels, orders, "order_id", keys_from=inputs.items))
     is_past = F.col(PURCHASED_AT) < wall_clock(cutoff)
+    is_example = is_past & F.expr(label).isNotNull()
     promise = _log_days(PURCHASED_AT, ESTIMATED_AT)
     stored, usual = materialize_observed(
-        routes.with_origin(parcels).select(
+        parcels.select(
             "order_id",
             "seller_id",
             "customer_state",
             "km",
             "leaves_state",
             "delivery_days",
-            F.expr("nvl2(late_delivery_days, is_late_delivery, NULL) AS is_late"),
+            F.expr(_IS_LATE).alias("is_late"),
             is_past.alias("is_past"),
             promise.alias("promise"),
-            F.when(is_past, _log_days(PURCHASED_AT, HANDED_OVER_AT)).alias("handover"),
-            F.when(is_past, _log_days(HANDED_OVER_AT, DELIVERED_AT) - promise).alias("transit"),
+            F.when(is_example, F.expr(label).cast("double")).alias("label"),
+            F.when(is_example, _log_days(PURCHASED_AT, HANDED_OVER_AT)).alias("handover"),
+            F.when(is_example, _log_days(HANDED_OVER_AT, DELIVERED_AT) - promise).alias("transit"),
         ),
         **{outcome: F.avg(outcome) for outcome in _OUTCOMES.values()},
     )
     return stored.withColumns({name: F.col(name) - F.lit(mean) for name, mean in usual.items()})
 
 
-def _order_features(parcels: DataFrame, records: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row per order. Its own outcome is taken out of the records that it is judged by."""
-    judged = parcels
+def _order_facts(parcels: DataFrame, records: Callable[[Table], DataFrame]) -> DataFrame:
+    """One row per order. Its own outcome is taken out of the records that describe it."""
+    rated = parcels
     for table, outcome in _OUTCOMES.items():
-        others = f"(total - coalesce({outcome}, 0)) / (orders - nvl2({outcome}, 1, 0) + {_PRIOR_ORDERS})"
-        judged = (
-            lookup_join(judged, records(table), table.columns[0], "left", keys_from=parcels)
-            .withColumn(outcome, F.expr(f"coalesce({others}, 0)"))
+        total = f"total - coalesce({outcome}, 0)"
+        orders = f"orders - nvl2({outcome}, 1, 0) + {_PRIOR_ORDERS}"
+        rated = (
+            lookup_join(rated, records(table), table.columns[0], "left", keys_from=parcels)
+            .withColumn(outcome, F.expr(f"coalesce(({total}) / ({orders}), 0)"))
             .drop("total", "orders")
         )
-    orders = judged.groupBy("order_id", "delivery_days", "is_late", "promise").agg(
+    return rated.groupBy("order_id", "delivery_days", "is_late", "promise", "label").agg(
         F.count("*").alias("sellers"),
         *(F.max(fact).alias(fact) for fact in ("km", "leaves_state", *_OUTCOMES.values())),
     )
-    return orders
 
 
 def _train(parcels: DataFrame, store: ModelStore, estimator: Estimator, label: str) -> None:
-    past = parcels.where("is_past")
-    records = {
-        table: past.groupBy(table.columns[0]).agg(
-            F.sum(outcome).alias("total"), F.count(outcome).alias("orders")
-        )
-        for table, outcome in _OUTCOMES.items()
-    }
-    labelled = _order_features(past, records.get).withColumn("label", F.expr(f"double({label})"))
-    examples = materialize(labelled.where("label IS NOT NULL"))
-    store.train(estimator, with_features(examples, _FEATURES), records)
-
-
-def _new_orders(parcels: DataFrame, records: Callable[[Table], DataFrame]) -> DataFrame:
-    return with_features(_order_features(parcels.where("NOT is_past"), records), _FEATURES)
-
+    past = parcels.where("label IS NOT NULL")
 
-def late_delivery_risk(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    cutoff: str = defaults.TRAINING_CUTOFF,
-    retrain: bool = True,
-) -> DataFrame:
-    """The chance that each order from `cutoff` on arrives a day or more after its estimate.
-
-    A logistic regression is stored under `output` and scores from there; without `retrain` the
-    model already stored is used. `is_late` is what happened, where that is known.
-    """
-    parcels = _parcels(open_inputs(spark, source), cutoff)
-    store = ModelStore(spark, output_folder(spark, output), "late_delivery")
-    if retrain:
-        estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
-        _train(parcels, store, estimator, "is_late")
-    model = store.current()
-    scored = model.predict(
-        LogisticRegressionModel, _new_orders(parcels, model.table), positive_probability(), F.lit(0.5)
-    )
-    return scored.selectExpr("order_id", "is_late", "predicted AS late_probability")
+    def track_records(table: Table) -> DataFrame:
+        outcome = _OUTCOMES[table]
+        sums = F.sum(outcome).alias("total"), F.count(outcome).alias("orders")
+        return materialize(past.groupBy(table.columns[0]).agg(*sums))
 
+    records = concurrently(store.spark, track_records, _OUTCOMES)
+    examples = materialize(_order_facts(past, records.get).drop("order_id"))
+    store.train(estimator, with_features(examples, _FEATURES), records)
 
-def delivery_days_prediction(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    cutoff: str = defaults.TRAINING_CUTOFF,
-    retrain: bool = True,
-) -> DataFrame:
-    """The days that each order from `cutoff` on will take, beside the days that it did take.
 
-    A regression on the logarithm of the days is stored under `output` and scores from there;
-    without `retrain` the model already stored is used.
-    """
-    parcels = _parcels(open_inputs(spark, source), cutoff)
-    store = ModelStore(spark, output_folder(spark, output), "delivery_days")
-    if retrain:
-        estimator = LinearRegression(solver="normal", regParam=1e-4)
-        _train(parcels, store, estimator, "if(delivery_days >= 0, ln(1 + delivery_days), NULL)")
-    model = store.current()
-    scored = model.predict(
-        LinearRegressionModel, _new_orders(parcels, model.table), F.col("prediction"), F.col("promise")
-    )
-    days = clamped("exp(predicted) - 1", 0, _LONGEST_DAYS)
-    return scored.selectExpr("order_id", "delivery_days", f"{days} AS predicted_days")
+def _new_orders(parcels: DataFrame, records: Callable[[Table], DataFrame]) -> DataFrame:
+    return with_features(_order_facts(parcels.where("NOT is_past"), records), _FEATURES)

@@ -16,7 +16,7 @@ def with_features(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
 
 
 def positive_probability() -> Column:
-    """A binary classifier's probability for the label 1; even odds if it has seen one label only."""
+    """A classifier's probability for the label 1; even odds if it does not know that label."""
     return F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.5))
 
 

@@ -20,7 +20,9 @@ from orderloom.sources.scratch import materialize_observed
 
 _WEEK = 7
 _FITTED_WEEKS = 12
-_SHARE_HALF_LIFE_DAYS = 120
+
+# In a state's share, an order of this many days ago counts half as much as one of today.
+_HALF_WEIGHT_AGE = 120
 
 
 def extend_series(history: list[float], horizon: int) -> list[float]:
@@ -48,25 +50,24 @@ def extend_series(history: list[float], horizon: int) -> list[float]:
 def daily_order_forecast(
     spark: SparkSession, source: Source, start: str = defaults.FORECAST_START, days: int = 28
 ) -> DataFrame:
-    """Forecast and actual orders for `days` days from `start`, for every state that ordered before."""
+    """Forecast and actual orders for `days` days from `start`, per state with earlier orders."""
     inputs = open_inputs(spark, source)
     first_day = date.fromisoformat(start)
     age = F.datediff(F.lit(first_day), "date")
+    weight = F.when(age > 0, F.col("actual_orders") / (1 + age / _HALF_WEIGHT_AGE))
     daily, seen = materialize_observed(
         with_state(dated_orders(inputs), inputs)
         .groupBy("state", F.col("purchase_date").alias("date"))
         .agg(F.count("*").alias("actual_orders"))
         .withColumn("age", age)
-        .withColumn(
-            "weight", F.expr(f"if(age > 0, actual_orders / (1 + age / {_SHARE_HALF_LIFE_DAYS}), NULL)")
-        ),
+        .withColumn("weight", weight),
         weight=F.sum("weight"),
         oldest=F.max("age"),
     )
     fitted_days = _WEEK * min(max((seen["oldest"] or 0) // _WEEK, 1), _FITTED_WEEKS)
     recent = daily.where(F.col("age").between(1, fitted_days)).groupBy("age").sum("actual_orders")
     totals = dict(recent.collect())
-    outlook = extend_series([totals.get(age, 0) for age in range(fitted_days, 0, -1)], days)
+    outlook = extend_series([totals.get(ago, 0) for ago in range(fitted_days, 0, -1)], days)
     marketplace = literal_array(
         [{"date": str(first_day + timedelta(n)), "orders": x} for n, x in enumerate(outlook)],
         "date date, orders double",

@@ -37,7 +37,9 @@ class Routes:
             {"km": distance, "leaves_state": F.expr("seller_state != customer_state")}
         )
 
-    def _join(self, rows: DataFrame, parties: DataFrame, role: str, keys_from: DataFrame):
+    def _join(
+        self, rows: DataFrame, parties: DataFrame, role: str, keys_from: DataFrame
+    ) -> DataFrame:
         located = with_centre(parties, self._centres, role).selectExpr(
             f"{role}_id", f"upper({role}_state) AS {role}_state", f"{role}_lat", f"{role}_lng"
         )

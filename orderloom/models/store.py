@@ -31,7 +31,7 @@ class StoredModel:
     def predict(
         self, kind: type[Model], rows: DataFrame, prediction: Column, fallback: Column
     ) -> DataFrame:
-        """Add `predicted`: an expression over the model's output, or `fallback` if it had no data."""
+        """Add `predicted`: an expression over the model's output, or without a model `fallback`."""
         path = child(self.folder, "model")
         if not filesystem.exists(self.spark, path):
             return rows.withColumn("predicted", fallback)

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_observed
 
 Order = Sequence[str | Column]
 
@@ -44,9 +44,12 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Number rows from 1 without gaps. It takes one shuffle and collects one count per slice."""
     index = F.monotonically_increasing_id() % 2**_ROW_BITS
     ordered = sort_evenly(frame, order)
-    sliced = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), _ROW: index}))
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    sliced, seen = materialize_observed(
+        ordered.withColumns({SLICE: F.spark_partition_id(), _ROW: index}), last=F.max(SLICE)
+    )
+    last = seen["last"] or 0
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if last else {}
+    offsets = accumulate((sizes.get(n, 0) for n in range(last)), initial=0)
     rows_before = f"array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]"
     return sliced.withColumn(name, F.expr(f"{rows_before} + {_ROW} + 1")).drop(SLICE, _ROW)
 

@@ -91,8 +91,8 @@ def _on_grid(sites: DataFrame) -> DataFrame:
 
 def _depth(sites: DataFrame) -> int:
     cells = ", ".join(_cell("code", level) for level in range(_FINEST_LEVEL))
-    sizes = sites.selectExpr(f"posexplode(array({cells})) AS (level, cell)").groupBy("level", "cell")
-    crowded = sizes.count().where(F.col("count") > _SITES_PER_LEAF)
+    placed = sites.selectExpr(f"posexplode(array({cells})) AS (level, cell)")
+    crowded = placed.groupBy("level", "cell").count().where(F.col("count") > _SITES_PER_LEAF)
     return crowded.agg(F.zeroifnull(F.max("level") + 1)).first()[0]
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import SLICE, in_slices
-from orderloom.operators.skew import find_hot_keys
+from orderloom.operators.skew import salt_counts
 from orderloom.sources.scratch import materialize
 
 
@@ -25,13 +25,13 @@ def collapse_runs(
     separately and then joined up.
     """
     events = materialize(events.select(key, *order, F.struct(*tracked).alias("_state")))
-    is_hot = find_hot_keys(events, [key])
-    if is_hot is None:
+    pieces = salt_counts(events, [key])
+    if pieces is None:
         runs = _runs_within(events, [key], order)
     else:
-        sliced = in_slices(events.where(is_hot), [key, *order])
+        sliced = in_slices(events.where(pieces > 1), [key, *order])
         hot_runs = _join_slices(materialize(_runs_within(sliced, [key, SLICE], order)), key)
-        runs = _runs_within(events.where(~is_hot), [key], order)
+        runs = _runs_within(events.where(pieces == 1), [key], order)
         runs = runs.unionByName(hot_runs.select(*runs.columns))
     return runs.selectExpr(
         key,
@@ -75,7 +75,7 @@ def _join_slices(runs: DataFrame, key: str) -> DataFrame:
         F.max_by("_state", "version").alias("last_state"),
     )
 
-    def shifted(start: str):
+    def shifted(start: str) -> Column:
         return F.col(start).withField("position", F.expr(f"{start}.position + events_before"))
 
     in_order = Window.partitionBy(key).orderBy(SLICE)

@@ -1,7 +1,9 @@
-"""Finding keys that would overload a task, and joining in spite of them."""
+"""Finding keys that would overload a task, and joining and deduplicating in spite of them."""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,9 @@ from orderloom.session import shuffle_partitions
 _SAMPLE_FRACTION = 0.01
 _SALT = "_salt"
 
+# Salts land on partitions by hash, so several small pieces per partition even out best.
+_SALTS_PER_PARTITION = 8
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's size estimate. It reads no data, and errs upwards for joins."""
@@ -24,20 +29,33 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for rows with a hot key, or None if no key is hot.
+def salt_counts(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces each row's key should be cut, or None if no key is hot.
 
     A key, null included, is hot when it alone would fill half an average shuffle partition, so
-    there are at most two per partition. They are estimated from a sample of the key columns; a
-    wrong estimate can cost time but never changes a result.
+    there are at most two per partition. It is cut in proportion to its share of the rows; other
+    keys stay in one piece. Shares are estimated from a sample of the key columns, and a wrong
+    estimate can cost time but never changes a result.
     """
-    most = 2 * shuffle_partitions(frame.sparkSession)
+    partitions = shuffle_partitions(frame.sparkSession)
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     sample = frame.sample(_SAMPLE_FRACTION, seed=0).selectExpr(f"{digest} AS digest")
-    counts = dict(sample.rollup("digest").count().orderBy(F.desc("count")).take(most + 1))
-    sampled = counts.pop(None, 0)
-    hot = [f"{key}L" for key, rows in counts.items() if rows > 1 and rows * most > sampled]
-    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
+    counts = dict(sample.rollup("digest").count().orderBy(F.desc("count")).take(2 * partitions + 1))
+    rows_per_partition = counts.pop(None, 0) / partitions
+
+    tiers = defaultdict(list)
+    for key, rows in counts.items():
+        if rows > max(rows_per_partition / 2, 1):
+            pieces = _SALTS_PER_PARTITION * rows / rows_per_partition
+            tiers[2 ** math.ceil(math.log2(pieces))].append(f"{key}L")
+    cases = [f"WHEN {digest} IN ({', '.join(hot)}) THEN {pieces}" for pieces, hot in tiers.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+
+
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
+    """Salt by source partition: unlike a hash that spreads exact copies, and unlike a random
+    number it repeats when a task is retried."""
+    return rows.withColumn(_SALT, F.spark_partition_id() % salts)
 
 
 def lookup_join(
@@ -51,9 +69,8 @@ def lookup_join(
     """Join many rows per key to a lookup with few, without sending a hot key to one task.
 
     `how` is inner, left, left_semi or left_anti. If either side is small, this is a plain join.
-    Otherwise the rows of hot keys are salted with the partition they come from, which spreads
-    exact copies too and repeats when a task is retried; only those keys' lookup rows are
-    replicated. Adaptive execution cannot do this in our place when a side is an aggregate or
+    Otherwise the rows of hot keys are salted, and only those keys' lookup rows are replicated.
+    Adaptive execution cannot do this in our place when a side is an aggregate, a stream or
     another join on the same key.
 
     When `rows` is costly to compute, or a stream, `keys_from` names a plain table with the same
@@ -61,15 +78,11 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     keys_from = rows if keys_from is None else keys_from
-    is_hot = None if is_small(keys_from) or is_small(lookup) else find_hot_keys(keys_from, keys)
-    if is_hot is None:
+    salts = None if is_small(keys_from) or is_small(lookup) else salt_counts(keys_from, keys)
+    if salts is None:
         return rows.join(lookup, keys, how)
-
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _salted(rows, salts).join(replicated, [*keys, _SALT], how).drop(_SALT)
 
 
 def first_arrivals(stream: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
@@ -79,8 +92,7 @@ def first_arrivals(stream: DataFrame, key: str, keys_from: DataFrame) -> DataFra
     are thinned out per salt first. That step is always planned, even if it gets no rows, because
     a stream must keep the same stateful operators across restarts.
     """
-    is_hot = None if is_small(keys_from) else find_hot_keys(keys_from, [key])
-    is_hot = F.lit(False) if is_hot is None else is_hot
-    salt = F.spark_partition_id() % shuffle_partitions(stream.sparkSession)
-    thinned = stream.where(is_hot).withColumn(_SALT, salt).dropDuplicates([key, _SALT]).drop(_SALT)
-    return stream.where(~is_hot).unionByName(thinned).dropDuplicates([key])
+    salts = None if is_small(keys_from) else salt_counts(keys_from, [key])
+    salts = F.lit(1) if salts is None else salts
+    thinned = _salted(stream.where(salts > 1), salts).dropDuplicates([key, _SALT]).drop(_SALT)
+    return stream.where(salts == 1).unionByName(thinned).dropDuplicates([key])

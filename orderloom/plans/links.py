@@ -84,17 +84,23 @@ def with_category(rows: DataFrame, inputs: Inputs, how: str = "left") -> DataFra
 
 
 def located_points(inputs: Inputs) -> DataFrame:
-    """Geolocation rows with a zip and a possible latitude and longitude, repeats included."""
-    points = inputs.geolocation.selectExpr(
-        f"geolocation_zip_code_prefix AS {ZIP}", "geolocation_lat AS lat", "geolocation_lng AS lng"
+    """Geolocation rows as zip, `lat` and `lng`; the position is null unless all three are usable.
+
+    Unusable rows are blanked and not filtered, since Spark would parse the text once more for
+    each condition of a filter.
+    """
+    usable = "abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180"
+    usable += f" AND geolocation_{ZIP} IS NOT NULL"
+    return inputs.geolocation.selectExpr(
+        f"geolocation_{ZIP} AS {ZIP}",
+        *(f"if({usable}, geolocation_{axis}, NULL) AS {axis}" for axis in ("lat", "lng")),
     )
-    return points.where(f"{ZIP} IS NOT NULL AND abs(lat) <= 90 AND abs(lng) <= 180")
 
 
 def zip_centres(inputs: Inputs) -> DataFrame:
     """The mean `lat` and `lng` of each zip, stored so that joins are planned by its true size."""
-    points = located_points(inputs).groupBy(ZIP)
-    return materialize(points.agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng")))
+    means = F.avg("lat").alias("lat"), F.avg("lng").alias("lng")
+    return materialize(located_points(inputs).groupBy(ZIP).agg(*means).where("lat IS NOT NULL"))
 
 
 def with_centre(parties: DataFrame, centres: DataFrame, role: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH order_rows AS (
     SELECT update_id, changed_at, received_at, order_id, customer_id, order_status,
            CASE WHEN COLUMNS('^order_.*(stamp|_at|date)$') BETWEEN '1678' AND '2262'
-                 AND COLUMNS('^order_.*(stamp|_at|date)$') SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d'
+                 AND COLUMNS('^order_.*(stamp|_at|date)$')
+                     SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d'
                 THEN try_cast(COLUMNS('^order_.*(stamp|_at|date)$') AS TIMESTAMP) END AS "\0"
     FROM (FROM raw_orders UNION ALL BY NAME FROM raw_order_updates)
 ), timed_order_rows AS (
@@ -49,7 +50,8 @@ WITH order_rows AS (
     FROM payment_rows
 ), reviews AS (
     SELECT review_id, order_id,
-           CASE WHEN review_score SIMILAR TO ' *[-+.eE\d]*[.\d] *' AND try_cast(review_score AS DOUBLE) % 1 = 0
+           CASE WHEN review_score SIMILAR TO ' *[-+.eE\d]*[.\d] *'
+                 AND try_cast(review_score AS DOUBLE) % 1 = 0
                 THEN try_cast(try_cast(review_score AS DOUBLE) AS INT) END AS review_score,
            review_comment_title, review_comment_message,
            CASE WHEN COLUMNS('.*(stamp|date)$') BETWEEN '1678' AND '2262'

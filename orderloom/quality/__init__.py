@@ -6,6 +6,7 @@ from orderloom.quality.integrity import (
     foreign_key_check,
     order_consistency_check,
     primary_key_check,
+    repeated_rows_check,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "order_consistency_check",
     "primary_key_check",
     "raw_file_check",
+    "repeated_rows_check",
 ]

@@ -74,6 +74,7 @@ def csv_keyword_scan(
     """
     archive = open_inputs(spark, source).raw(schemas.CSV_ARCHIVE)
     unusable = check_archive(archive, [export]).where("status != 'ok'")
-    for status, folders in store(unusable, output, SCAN_PROBLEMS).groupBy("status").count().collect():
+    problems = store(unusable, output, SCAN_PROBLEMS)
+    for status, folders in problems.groupBy("status").count().collect():
         logger.warning("No %s from %d folders: %s", export.keyword, folders, status)
     return scan_archive(archive, export)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.functions.money import rounded_total
 from orderloom.operators.frames import union_all
 from orderloom.operators.keys import broken_keys, missing_keys
 from orderloom.schemas import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT, Input
@@ -82,6 +83,37 @@ def foreign_key_check(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(check(*link) for link in _LINKS)
 
 
+def repeated_rows_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders with identical item, payment or review rows, and the money that the copies add.
+
+    The build keeps repeated rows, so `surplus_amount` is in the reported revenues.
+    """
+    inputs = open_inputs(spark, source)
+
+    def check(table: Input, rows: DataFrame, amount: str) -> DataFrame:
+        copies = rows.groupBy(*rows.columns).count().where("count > 1")
+        return copies.selectExpr(
+            f"'{table.name}' AS table_name",
+            "order_id",
+            "count - 1 AS surplus_rows",
+            f"(count - 1) * {amount} AS surplus_amount",
+        )
+
+    surplus = [
+        check(schemas.ITEMS, inputs.items, "item_revenue"),
+        check(schemas.PAYMENTS, inputs.payments, "payment_value"),
+        check(schemas.REVIEWS, inputs.reviews, "0D"),
+    ]
+    return (
+        union_all(surplus)
+        .groupBy("table_name", "order_id")
+        .agg(
+            F.sum("surplus_rows").alias("surplus_rows"),
+            rounded_total("surplus_amount").alias("surplus_amount"),
+        )
+    )
+
+
 def order_consistency_check(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order and way in which its times, status or child rows contradict each other."""
     inputs = open_inputs(spark, source)

@@ -12,6 +12,7 @@ from orderloom.reports.dashboard import (
 from orderloom.reports.management import (
     monthly_report,
     report_backfill,
+    reporting_periods,
     top_products,
     top_sellers,
     trailing_kpis,
@@ -25,6 +26,7 @@ __all__ = [
     "order_trends",
     "product_performance",
     "report_backfill",
+    "reporting_periods",
     "revenue_analysis",
     "seller_performance",
     "top_products",

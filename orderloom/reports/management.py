@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import defaults, schemas
+from orderloom.functions.measures import is_canceled
 from orderloom.operators.frames import union_all
 from orderloom.plans import monthly
+from orderloom.plans.links import dated_orders
 from orderloom.plans.lookups import PRODUCT, SELLER, Entity, build_lookups, display_number
 from orderloom.plans.reports import (
     best_of_month,
@@ -42,6 +44,27 @@ REPORT_ARCHIVE = Table(
 )
 
 
+def reporting_periods(spark: SparkSession, source: Source) -> DataFrame:
+    """The months that can be reported, and how settled each one is.
+
+    The report defaults to the latest month, which may be only days old. `is_complete` tells
+    whether the data reaches a month's last day, and `open_orders` how many of its orders can
+    still change its delivery figures.
+    """
+    orders = dated_orders(open_inputs(spark, source))
+    months = orders.groupBy(MONTH).agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.isnull(schemas.DELIVERED_AT) & ~is_canceled()).alias("open_orders"),
+        F.count_distinct("purchase_date").alias("days_with_orders"),
+        F.max("purchase_date").alias("last_purchase_date"),
+    )
+    return months.selectExpr(
+        "*",
+        "last_purchase_date = max(last_purchase_date) OVER () AS is_latest",
+        "last_day(last_purchase_date) <= max(last_purchase_date) OVER () AS is_complete",
+    )
+
+
 def trailing_kpis(
     spark: SparkSession,
     source: Source,

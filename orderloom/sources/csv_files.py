@@ -80,7 +80,8 @@ def read_export(spark: SparkSession, path: str, export: Input) -> DataFrame:
     if is_large and not has_quoted_line_breaks(lines):
         fields = reader.csv(literal_path(path))
     elif is_large and (records := whole_records(lines)) is not None:
-        data = records.select(_bare_line().alias("text")).where(~F.col("text").isin("", first.header))
+        texts = records.select(_bare_line().alias("text"))
+        data = texts.where(~F.col("text").isin("", first.header))
         fields = data.select(F.from_csv("text", ddl, {"escape": '"'}).alias("row")).select("row.*")
     else:
         # Left to guess the line ending, Spark would turn CRLF inside quotes into LF.

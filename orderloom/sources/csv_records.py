@@ -45,8 +45,9 @@ def _placed(lines: DataFrame) -> DataFrame:
     """Each line's `record` number within its file, and whether it starts or ends inside quotes."""
 
     def before(value: str, groups: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*groups).orderBy(order)
-        return F.zeroifnull(F.sum(F.expr(value)).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        ordered = Window.partitionBy(*groups).orderBy(order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(F.expr(value)).over(earlier))
 
     block = ["file", "block"]
     counted = materialize(

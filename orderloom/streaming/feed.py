@@ -20,7 +20,7 @@ from orderloom.sources.versions import Versions
 
 REPLAY_BATCHES = 3
 
-_BYTES_PER_FILE = 32 * 2**20
+_BYTES_PER_FILE = 2 * 2**20
 _BYTES_PER_STATE_PARTITION = 2 * 2**20
 _STARTING = threading.Lock()
 
@@ -35,8 +35,8 @@ class Feed:
     files_per_batch: int = 1_000
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.table.raw_ddl)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(self.table.raw_ddl).parquet(literal_path(self.folder))
 
     def arrived(self) -> DataFrame:
         """The rows that are there now, as a batch."""
@@ -95,7 +95,7 @@ class Schedule:
 
 @contextmanager
 def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they change only for that moment."""
+    """A stream copies the session's settings as it starts, so they change only for that moment."""
     setting = "spark.sql.shuffle.partitions"
     with _STARTING:
         before = spark.conf.get(setting)

@@ -34,17 +34,18 @@ class ItemIngest:
         self.folder = child(folder, "item_ingest")
         typed = f"{schemas.ITEMS.ddl}, item_revenue double"
         self._accepted = Versions(spark, child(self.folder, "items"), typed)
-        self._rejected = Versions(spark, child(self.folder, "quarantine"), f"{typed}, outcome string")
+        quarantine = child(self.folder, "quarantine")
+        self._rejected = Versions(spark, quarantine, f"{typed}, outcome string")
 
     def start(self, feed: Feed, inputs: Inputs, schedule: Schedule = Schedule()) -> StreamingQuery:
         def write_batch(batch: DataFrame, number: int) -> None:
-            judged = _with_outcome(inputs.replacing(schemas.ITEMS, batch)).persist()
+            checked = _with_outcome(inputs.replacing(schemas.ITEMS, batch)).persist()
             try:
                 is_accepted = F.col("outcome") == ACCEPTED
-                self._accepted.write(judged.where(is_accepted).drop("outcome"), number)
-                self._rejected.write(judged.where(~is_accepted), number)
+                self._accepted.write(checked.where(is_accepted).drop("outcome"), number)
+                self._rejected.write(checked.where(~is_accepted), number)
             finally:
-                judged.unpersist()
+                checked.unpersist()
 
         return schedule.start(feed.stream(), self.folder, write_batch)
 

@@ -97,7 +97,7 @@ class StatusCounts:
 def stream_status_counts(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Stream the change feed; count its messages, and those over an hour late, per hour and status."""
+    """Stream the change feed; count its messages, and the late ones, per hour and status."""
     counts = StatusCounts(spark, output_folder(spark, output))
     feed = replay(open_inputs(spark, source), schemas.ORDER_UPDATES, counts.folder)
     counts.start(feed, Schedule.for_backlog(feed)).awaitTermination()

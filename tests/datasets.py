@@ -46,8 +46,12 @@ _ODD_TIMES = (
     "'2016-02-29 12:00:00', '', NULL]"
 )
 _ODD_IDS = "['10', '2', 'Z', 'é', '～', '😀', ' 2', 'a,\"b', NULL]"
-_ODD_PLACES = "['ALL', 'unknown', ' São  Tomé', 'sa' || chr(771) || 'o tome', ' ', 'a' || chr(10) || 'b']"
-_HOT_ORDER = "(SELECT min(order_id) FROM raw_orders WHERE order_delivered_customer_date LIKE '2018-08-2%')"
+_ODD_PLACES = (
+    "['ALL', 'unknown', ' São  Tomé', 'sa' || chr(771) || 'o tome', ' ', 'a' || chr(10) || 'b']"
+)
+_HOT_ORDER = (
+    "(SELECT min(order_id) FROM raw_orders WHERE order_delivered_customer_date LIKE '2018-08-2%')"
+)
 
 
 def _odd(column: str, values: str) -> str:

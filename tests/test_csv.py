@@ -22,7 +22,8 @@ from tests.datasets import write_inputs
 
 BOM = csv_files.BYTE_ORDER_MARK
 AWKWARD_TEXTS = ["a,b", 'say "hi"', '"', '""', "\\", 'a\\"b', "a\nb", "a\r\nb", "a\rb", "end\r"]
-AWKWARD_TEXTS += [" padded ", " ", "\n", "a\n\nb", "#x", "\x00", "😀 a\u0303", 'long, "x"\n' * 20_000]
+AWKWARD_TEXTS += [" padded ", " ", "\n", "a\n\nb", "#x", "\x00", "😀 a\N{COMBINING TILDE}"]
+AWKWARD_TEXTS += ['long, "x"\n' * 20_000]
 
 
 def typed(field: str | None, kind: str) -> object:
@@ -53,7 +54,8 @@ def scanned_by_hand(folder: str, export: schemas.Input) -> list[tuple]:
     for path, content in chosen.values():
         records = csv.DictReader(io.StringIO(content, newline=""))
         if set(export.columns) <= set(records.fieldnames or ()):
-            rows += [(path, *(typed(r[c], kind) for c, kind in export.types.items())) for r in records]
+            for record in records:
+                rows.append((path, *(typed(record[c], kind) for c, kind in export.types.items())))
     return rows
 
 
@@ -72,7 +74,7 @@ def as_csv(rows: list[list], ending: str) -> str:
 
 def test_odd_archived_files(spark, tmp_path, caplog):
     header = ["note", *reversed(schemas.REVIEWS.columns)]
-    records = [["x", "", "", text, "NA", "5.0", "o", f"r{n}"] for n, text in enumerate(AWKWARD_TEXTS)]
+    records = [["x", "", "", text, "NA", "5.0", "o", "r"] for text in AWKWARD_TEXTS]
     plain = ",".join(schemas.REVIEWS.columns)
     files = {
         "a/order_reviews (2).csv": BOM + "\r\n" + as_csv([header, *records], "\r\n"),
@@ -136,7 +138,11 @@ def test_an_export_is_found_by_keyword_and_read_by_header(spark, tmp_path, endin
     folder = tmp_path / "drop [1]"
     folder.mkdir()
     header = ["seller_state", "Seller_City", "seller_city", "seller_zip_code_prefix", "seller_id"]
-    records = [["NULL", "x", f"two{ending}lines", "01037", "s1"], [], ["AA", "", ' a\\"b ', "?", "s2"]]
+    records = [
+        ["NULL", "x", f"two{ending}lines", "01037", "s1"],
+        [],
+        ["AA", "", ' a\\"b ', "?", "s2"],
+    ]
     content = BOM + as_csv([header, *records], ending).rstrip()
     (folder / "shop_sellers (2).csv").write_bytes(content.encode())
     for rival in ("shop_sellers.csv", "a_sellers.csv.bak", "a_sellers.CSV"):
@@ -162,7 +168,9 @@ def read_as_large(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("cities", [['one, "line"'] * 3_000, AWKWARD_TEXTS[:-1] * 200 + AWKWARD_TEXTS])
+@pytest.mark.parametrize(
+    "cities", [['one, "line"'] * 3_000, AWKWARD_TEXTS[:-1] * 200 + AWKWARD_TEXTS]
+)
 def test_a_large_export_is_shared_between_tasks(read_as_large, cities, ending):
     rows = [(f"s{n:04}", str(n), city, city[:3]) for n, city in enumerate(cities)]
     sellers = read_as_large(BOM + as_csv([schemas.SELLERS.columns, [], *rows], ending))

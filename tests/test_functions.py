@@ -47,7 +47,8 @@ def test_parsing(spark, kind, ansi):
 
 def test_rounding_is_half_even_on_the_scaled_value(spark):
     rounded = spark.range(-20_000, 20_000).select(money.round2(F.col("id") / 1000))
-    assert [value for (value,) in rows_of(rounded)] == list((np.arange(-20_000, 20_000) / 1000).round(2))
+    expected = (np.arange(-20_000, 20_000) / 1000).round(2)
+    assert [value for (value,) in rows_of(rounded)] == list(expected)
 
 
 def test_totals_are_exact_and_zero_when_empty(spark):
@@ -56,7 +57,8 @@ def test_totals_are_exact_and_zero_when_empty(spark):
 
 
 def test_totals_keep_fractions_of_a_cent(spark):
-    assert rows_of(spark.range(10).selectExpr("0.004D AS x").agg(money.rounded_total("x"))) == [(0.04,)]
+    amounts = spark.range(10).selectExpr("0.004D AS x")
+    assert rows_of(amounts.agg(money.rounded_total("x"))) == [(0.04,)]
 
 
 def test_days_are_floored_even_across_a_daylight_saving_gap(strained):
@@ -105,6 +107,7 @@ def test_words_and_place_names(spark):
 
 def test_great_circle_distance(spark):
     places = [(0.0, 0.0, 0.0, 180.0), (12.3, 4.5, 12.3, 4.5), (0.0, 179.5, 0.0, -179.5)]
-    pairs = frame_of(spark, [*places, (None, 0.0, 0.0, 0.0)], "a double, b double, c double, d double")
+    places.append((None, 0.0, 0.0, 0.0))
+    pairs = frame_of(spark, places, "a double, b double, c double, d double")
     distances = [km for (km,) in rows_of(pairs.select(geo.great_circle_km(*"abcd")))]
     assert distances == [pytest.approx(np.pi * 6371), 0, pytest.approx(np.pi * 6371 / 180), None]

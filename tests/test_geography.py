@@ -43,8 +43,7 @@ def test_two_zips_in_one_place_and_no_sellers(spark, tmp_path):
             schemas.ORDERS: [{"order_id": z, "customer_id": z} for z in zips],
             schemas.CUSTOMERS: [{"customer_id": z, "customer_zip_code_prefix": z} for z in zips],
             schemas.GEOLOCATION: [
-                {"geolocation_zip_code_prefix": z, "geolocation_lat": "-5", "geolocation_lng": "1e-9"}
-                for z in zips
+                dict(zip(schemas.GEOLOCATION.columns, [z, "-5", "1e-9"])) for z in zips
             ],
         },
     )

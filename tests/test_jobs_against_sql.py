@@ -32,7 +32,8 @@ def check(session, folder: str, name: str) -> None:
 @pytest.fixture(scope="module")
 def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected cases side by side, since one small job leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["dataset"], case["name"]): pool.submit(

@@ -28,10 +28,8 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 
 def test_late_deliveries_get_higher_risks(spark, large, record_property):
     result = models.late_delivery_risk(spark, large)
-    assert_same_rows(
-        result.select("order_id", "is_late"),
-        query(large, f"SELECT order_id, (late_delivery_days > 0)::INT FROM orders WHERE NOT {PAST}"),
-    )
+    outcomes = f"SELECT order_id, (late_delivery_days > 0)::INT FROM orders WHERE NOT {PAST}"
+    assert_same_rows(result.select("order_id", "is_late"), query(large, outcomes))
     risks = result.toPandas()
     assert risks.late_probability.between(0, 1).all()
     area = area_under_roc(risks.is_late, risks.late_probability)
@@ -61,12 +59,14 @@ def test_predicted_days_beat_the_median(spark, large, record_property):
 def test_delivery_models_ignore_what_happens_after_a_purchase(spark, sample, job):
     inputs = Inputs.from_folder(spark, sample)
     is_past = F.col(schemas.PURCHASED_AT) < "2018-05-01"
-    later_facts = ("order_status", schemas.APPROVED_AT, schemas.HANDED_OVER_AT, schemas.DELIVERED_AT)
+    later_facts = ["order_status", schemas.APPROVED_AT, schemas.HANDED_OVER_AT]
+    later_facts.append(schemas.DELIVERED_AT)
     blinded = inputs.raw(schemas.ORDERS).withColumns(
         {column: F.when(is_past, F.col(column)) for column in later_facts}
     )
     informed = {row[0]: row[2] for row in rows_of(job(spark, inputs))}
-    blind = {row[0]: row[2] for row in rows_of(job(spark, inputs.replacing(schemas.ORDERS, blinded)))}
+    at_purchase = inputs.replacing(schemas.ORDERS, blinded)
+    blind = {row[0]: row[2] for row in rows_of(job(spark, at_purchase))}
     assert blind == pytest.approx(informed, abs=1e-6)
 
 
@@ -81,10 +81,20 @@ def test_a_stored_model_scores_without_training_again(spark, tiny, tmp_path):
     assert_same_rows(scored, trained)
 
 
+@pytest.mark.parametrize(("score", "is_unhappy"), [("5", 0), ("1", 1)])
+def test_a_classifier_that_saw_one_label_gives_even_odds(spark, tmp_path, score, is_unhappy):
+    review = {"review_score": score, "review_comment_message": "made up"}
+    reviews = [{"review_creation_date": f"2018-0{month}-06 00:00:00", **review} for month in "16"]
+    folder = write_inputs(tmp_path, {schemas.REVIEWS: reviews})
+    assert_same_rows(models.review_text_classifier(spark, folder), [(None, None, is_unhappy, 0.5)])
+
+
 def test_models_cope_with_a_single_example(spark, tmp_path):
-    times = {schemas.ESTIMATED_AT: "2018-01-09 00:00:00", schemas.DELIVERED_AT: "2018-01-05 09:00:00"}
+    times = {
+        schemas.ESTIMATED_AT: "2018-01-09 00:00:00",
+        schemas.DELIVERED_AT: "2018-01-05 09:00:00",
+    }
     line = {"product_id": "p", "seller_id": "s", "freight_value": "12"}
-    review = {"review_score": "5", "review_comment_message": "fine"}
     folder = write_inputs(
         tmp_path,
         {
@@ -93,16 +103,11 @@ def test_models_cope_with_a_single_example(spark, tmp_path):
                 {"order_id": "new", schemas.PURCHASED_AT: "2018-06-01 09:00:00"},
             ],
             schemas.ITEMS: [{"order_id": "old", **line}, {"order_id": "new", **line}],
-            schemas.REVIEWS: [
-                {"review_creation_date": "2018-01-06 00:00:00", **review},
-                {"review_creation_date": "2018-06-06 00:00:00", **review},
-            ],
         },
     )
     assert_same_rows(models.late_delivery_risk(spark, folder), [("new", None, 0.0)])
     assert_same_rows(models.delivery_days_prediction(spark, folder), [("new", None, 4.0)])
     assert_same_rows(models.freight_outliers(spark, folder), [("new", "p", "s", 12.0, 12.0, False)])
-    assert_same_rows(models.review_text_classifier(spark, folder), [(None, None, 0, 0.5)])
 
 
 def test_expected_freight_beats_the_median(spark, large, record_property):
@@ -253,7 +258,8 @@ def test_the_classifier_reads_whole_texts_in_any_case_and_unicode_form(spark, tm
         review("shouted", 6, None, unicodedata.normalize("NFD", "PÉSSIMO")),
         review("buried", 6, None, "produto " * 5_000 + "péssimo"),
     ]
-    result = models.review_text_classifier(spark, write_inputs(tmp_path, {schemas.REVIEWS: reviews}))
+    folder = write_inputs(tmp_path, {schemas.REVIEWS: reviews})
+    result = models.review_text_classifier(spark, folder)
     verdicts = dict(rows_of(result.select("review_id", "unhappy_probability")))
     assert verdicts["plain"] == verdicts["shouted"] == pytest.approx(verdicts["buried"])
     assert verdicts["plain"] > 0.8
@@ -276,8 +282,14 @@ def test_planted_topics_are_found_and_followed(spark, tmp_path):
     # Made-up comments: January is mostly about parcels, February mostly about colours.
     random = np.random.default_rng(0)
     letters = "abcdefgh"
-    themes = {stem: [stem + a + b for a in letters for b in letters] for stem in ("parcel", "colour")}
-    plan = {("01", "parcel"): 300, ("01", "colour"): 100, ("02", "parcel"): 100, ("02", "colour"): 300}
+    endings = [a + b for a in letters for b in letters]
+    themes = {stem: [stem + ending for ending in endings] for stem in ("parcel", "colour")}
+    plan = {
+        ("01", "parcel"): 300,
+        ("01", "colour"): 100,
+        ("02", "parcel"): 100,
+        ("02", "colour"): 300,
+    }
     reviews = [
         {
             "review_score": "1" if theme == "parcel" else "5",
@@ -287,7 +299,8 @@ def test_planted_topics_are_found_and_followed(spark, tmp_path):
         for (month, theme), count in plan.items()
         for _ in range(count)
     ]
-    result = models.review_topics(spark, write_inputs(tmp_path, {schemas.REVIEWS: reviews}), topics=2)
+    folder = write_inputs(tmp_path, {schemas.REVIEWS: reviews})
+    result = models.review_topics(spark, folder, topics=2)
     found = {
         (row.review_month[-2:], *{term[:-2] for term in row.top_terms.split()}): row
         for row in result.collect()

@@ -17,7 +17,7 @@ from orderloom.operators.cooccurrence import Baskets
 from orderloom.operators.ordering import number_rows, running_totals, sort_evenly, top_k
 from orderloom.operators.proximity import sites_around
 from orderloom.operators.runs import collapse_runs
-from orderloom.operators.skew import find_hot_keys, lookup_join
+from orderloom.operators.skew import lookup_join, salt_counts
 from tests.compare import assert_same_rows, frame_of, rows_of
 
 
@@ -53,8 +53,8 @@ def skewed_keys(session, hot: str):
 @pytest.mark.parametrize("hot", ["-1", "NULL"])
 def test_hot_keys_are_found(wide, hot):
     rows = skewed_keys(wide, hot)
-    assert rows.where(find_hot_keys(rows, ["key"])).count() == 30_000
-    assert find_hot_keys(wide.range(90_000), ["id"]) is None
+    assert rows.where(salt_counts(rows, ["key"]) > 1).count() == 30_000
+    assert salt_counts(wide.range(90_000), ["id"]) is None
 
 
 @pytest.mark.parametrize("hot", ["0", "NULL"])
@@ -83,7 +83,8 @@ def test_sorting_shares_a_hot_value_between_partitions(wide):
 
 
 def test_rows_are_numbered_in_code_point_order(session, chance):
-    ids = [f"{chance.getrandbits(32):x}" for _ in range(2_000)] + ["10", "2", "Z", "é", "～", "😀", ""]
+    ids = [f"{chance.getrandbits(32):x}" for _ in range(2_000)]
+    ids += ["10", "2", "Z", "é", "～", "😀", ""]
     ids += ["copy"] * 1_000
     numbered = number_rows(frame_of(session, [(i,) for i in ids], "id string"), ["id"], "n")
     assert_same_rows(numbered, [(text, n) for n, text in enumerate(sorted(ids), start=1)])
@@ -136,7 +137,9 @@ def test_daily_levels(spark, chance):
     def maybe():
         return chance.choice([None, *range(-5, 60, 3)])
 
-    spans = [(chance.randrange(0, 50, 7), maybe(), maybe(), chance.randint(1, 3)) for _ in range(80)]
+    spans = [
+        (chance.randrange(0, 50, 7), maybe(), maybe(), chance.randint(1, 3)) for _ in range(80)
+    ]
     frame = frame_of(
         spark,
         [(*map(day, span[:3]), span[3]) for span in spans],
@@ -199,10 +202,13 @@ def haversine_km(a, b) -> float:
 
 
 def test_sites_around_cities_the_pole_and_the_date_line(session, chance):
+    def wrapped(lng):
+        return (lng + 180) % 360 - 180
+
     def scatter(count):
         towns = [(-23.5, -46.6, 0.3), (89.7, 0, 180), (10, 180, 0.8), (-23.5, -46.6, 0.01)]
         return [
-            (lat + chance.uniform(-0.3, 0.3), (lng + chance.uniform(-width, width) + 180) % 360 - 180)
+            (lat + chance.uniform(-0.3, 0.3), wrapped(lng + chance.uniform(-width, width)))
             for lat, lng, width in towns
             for _ in range(count)
         ]
@@ -215,8 +221,9 @@ def test_sites_around_cities_the_pole_and_the_date_line(session, chance):
         distances = [(haversine_km(point, site[:2]), site[2]) for site in sites]
         expected.append((n, sum(weight for km, weight in distances if km <= 50), min(distances)[0]))
 
+    numbered = [(n, *point) for n, point in enumerate(points)]
     result = sites_around(
-        frame_of(session, [(n, *p) for n, p in enumerate(points)], "n bigint, lat double, lng double"),
+        frame_of(session, numbered, "n bigint, lat double, lng double"),
         "n",
         frame_of(session, sites, "lat double, lng double, weight bigint"),
         radius_km=50,

@@ -25,12 +25,13 @@ def test_the_trend_passes_over_months_without_orders(spark, sample):
 
 
 def test_ties_go_to_the_smaller_id_beyond_six_digits(spark):
+    winner = ("2018-08", "SELL-999999", 5.0)
     ranking = frame_of(
         spark,
-        [("2018-08", "SELL-1000000", 5.0), ("2018-08", "SELL-999999", 5.0), ("2018-07", "SELL-1", 9.0)],
+        [("2018-08", "SELL-1000000", 5.0), winner, ("2018-07", "SELL-000001", 9.0)],
         "purchase_year_month string, seller_display_id string, revenue double",
     )
-    assert rows_of(best_of_month(ranking, SELLER, "2018-08", 1)) == [("2018-08", "SELL-999999", 5.0)]
+    assert rows_of(best_of_month(ranking, SELLER, "2018-08", 1)) == [winner]
 
 
 def test_each_section_is_stored_for_its_month(spark, sample, tmp_path):

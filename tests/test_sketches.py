@@ -69,7 +69,8 @@ def assert_heavy_hitters(result: list[tuple], entity: str, counts: dict[str, int
 def test_heavy_hitters(spark, folder):
     result = rows_of(analytics.approx_heavy_hitters(spark, folder))
     for entity in ("product", "seller"):
-        counts = dict(query(folder, f"SELECT {entity}_id, count({entity}_id) FROM items GROUP BY 1"))
+        key = f"{entity}_id"
+        counts = dict(query(folder, f"SELECT {key}, count({key}) FROM items GROUP BY 1"))
         assert_heavy_hitters(result, entity, counts, sum(counts.values()))
 
 
@@ -78,9 +79,10 @@ def test_heavy_hitters_among_more_ids_than_the_sketch_holds(spark):
     items = spark.range(0, 1_000_000, 1, 8).selectExpr(
         """CASE WHEN id % 500 = 0 THEN 'just enough' WHEN id % 10 > 6 THEN 'bestseller'
                 WHEN id % 1000 = 1 AND id > 1 THEN 'too few' ELSE string(id) END AS product_id""",
-        *(f"string(NULL) AS {column}" for column in schemas.ITEMS.columns if column != "product_id"),
+        *(f"string(NULL) AS {name}" for name in schemas.ITEMS.columns if name != "product_id"),
     )
-    result = analytics.approx_heavy_hitters(spark, Inputs.from_frames(spark, {schemas.ITEMS: items}))
+    inputs = Inputs.from_frames(spark, {schemas.ITEMS: items})
+    result = analytics.approx_heavy_hitters(spark, inputs)
     assert_heavy_hitters(rows_of(result), "product", frequent, 1_000_000)
 
 

@@ -15,7 +15,7 @@ from tests.datasets import raw_table, write_inputs
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, sample, tmp_path, monkeypatch, name):
+def test_a_resumed_stream_loses_and_doubles_nothing(spark, sample, tmp_path, monkeypatch, name):
     job, start, batches = getattr(streaming, name), Schedule.start, []
 
     def start_and_stop_once(schedule, stream, folder, write_batch, *mode):

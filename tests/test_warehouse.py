@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom import Inputs, quality, reports, schemas
 from orderloom import warehouse as jobs
@@ -62,7 +61,7 @@ def loaded(spark, processed, tmp_path_factory) -> Warehouse:
 
 
 def test_order_facts(loaded):
-    """Order 1 arrives 17 hours after its estimate and is not late; order 4's customer is unknown."""
+    """Order 1 is 17 hours past its estimate, which is not late; order 4's customer is unknown."""
     facts = loaded.read(schemas.FACT_ORDERS)
     assert_same_rows(
         facts.select("order_display_id", "customer_display_id", *facts.columns[-4:]),
@@ -145,7 +144,7 @@ def test_all_tables_reach_a_database_unchanged(spark, loaded):
         assert_same_rows(database.read(spark, table), expected[table.name])
 
 
-def test_a_failed_dashboard_refresh_leaves_the_last_release(spark, shop, loaded, tmp_path, monkeypatch):
+def test_a_failed_dashboard_release_stays_hidden(spark, shop, loaded, tmp_path, monkeypatch):
     board = dashboard.Dashboard(spark, tmp_path)
     board.publish(loaded)
     monkeypatch.setitem(dashboard.DATASETS, "delivery", lambda *_: stop_at(None)(None))
@@ -194,7 +193,8 @@ def test_a_broken_primary_key_is_never_loaded(spark, processed, loaded, tmp_path
 
 def test_children_of_a_rejected_order_are_set_aside_too(spark, processed, tmp_path):
     frames = processed.read([schemas.DIM_CUSTOMER, schemas.FACT_ORDERS, schemas.FACT_PAYMENTS])
-    frames[schemas.DIM_CUSTOMER] = frames[schemas.DIM_CUSTOMER].where("original_customer_id != 'c1'")
+    customers = frames[schemas.DIM_CUSTOMER]
+    frames[schemas.DIM_CUSTOMER] = customers.where("original_customer_id != 'c1'")
     loads = load_tables(Warehouse(spark, tmp_path), frames, quarantine=True)
     assert [load.violating_rows for load in loads] == [0, 1, 2]
 
@@ -262,7 +262,7 @@ def test_a_missing_input_or_column_stops_the_build_before_it_writes(spark, tmp_p
         jobs.build_star_schema(spark, shop, tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
-    profile = quality.coerce_numeric(spark, shop).where(F.col("table_name") == schemas.PAYMENTS.name)
+    profile = quality.coerce_numeric(spark, shop).where("table_name = 'raw_order_payments'")
     assert rows_of(profile) == [("raw_order_payments", "payment_value", 0, 1, 0, None, None, None)]
 
 
