@@ -16,8 +16,8 @@ from orderloom.operators.calendar import daily_levels
 from orderloom.operators.ordering import running_totals
 from orderloom.plans.links import BUYER_ID, buyer_orders, dated_orders, with_buyer, with_paid
 from orderloom.schemas import MONTH, PURCHASED_AT
+from orderloom.scratch import materialize_observed
 from orderloom.sources.inputs import Inputs, Source, open_inputs
-from orderloom.sources.scratch import materialize_observed
 
 ACTIVE_PERIODS = (7, 30, 90)
 

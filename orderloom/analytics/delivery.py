@@ -13,8 +13,8 @@ from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders, shipments, with_centre, zip_centres
 from orderloom.schemas import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, MONTH, PURCHASED_AT
+from orderloom.scratch import materialize_observed
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize_observed
 
 STAGES = {
     "approval": (PURCHASED_AT, APPROVED_AT),

@@ -10,8 +10,8 @@ from orderloom.operators.frames import literal_frame, union_all
 from orderloom.operators.proximity import sites_around
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import ZIP, located_points, with_customer, zip_centres
+from orderloom.scratch import materialize, materialize_observed
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize, materialize_observed
 
 
 def _per_zip(rows: DataFrame, role: str, centres: DataFrame, name: str) -> DataFrame:

@@ -10,8 +10,8 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.cooccurrence import Baskets
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import lookup_join
+from orderloom.scratch import materialize
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize
 
 MIN_SHARED_ORDERS = 3
 

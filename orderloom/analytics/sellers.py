@@ -12,8 +12,8 @@ from orderloom.operators.ordering import running_totals
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders, shipments, with_month, with_paid
 from orderloom.schemas import DELIVERED_AT, HANDED_OVER_AT, MONTH
+from orderloom.scratch import materialize
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize
 
 
 def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,9 +17,9 @@ from orderloom.plans.links import (
     with_paid,
 )
 from orderloom.schemas import MONTH, Table
+from orderloom.scratch import materialize
 from orderloom.sources.inputs import Source, open_inputs
 from orderloom.sources.parquet_tables import store
-from orderloom.sources.scratch import materialize
 
 BUYER_SKETCHES = Table("monthly_buyer_sketches", f"{MONTH} string, orders bigint, buyers binary")
 

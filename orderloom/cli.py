@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import ConfigurationError, KeyViolationError, OrderloomError
+from orderloom.filesystem import child, literal_path
 from orderloom.jobs import JOBS
 from orderloom.reports.dashboard import Dashboard
 from orderloom.reports.management import warehouse_report
 from orderloom.session import build_session
-from orderloom.sources.filesystem import child, literal_path
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.jdbc import Database
 from orderloom.warehouse.build import ProcessedFolder, build_star_schema

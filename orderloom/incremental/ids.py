@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.filesystem import child
 from orderloom.plans.lookups import ORDER, Entity, distinct_ids, number_ids
-from orderloom.sources.filesystem import child
+from orderloom.scratch import output_folder
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.versions import Versions
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.filesystem import child
 from orderloom.incremental.order_store import OrderStore, with_changes
 from orderloom.plans.monthly import monthly_kpi_rows
 from orderloom.schemas import MONTH, Table
+from orderloom.scratch import materialize, output_folder
 from orderloom.session import concurrently
-from orderloom.sources.filesystem import child
 from orderloom.sources.inputs import Inputs, Source, open_inputs
 from orderloom.sources.parquet_tables import read_table, replace_partitions, write_table
-from orderloom.sources.scratch import materialize, output_folder
 
 KPIS_BY_MONTH = Table(
     "kpis_by_month", f"{schemas.MONTHLY_KPIS.ddl}, refreshed boolean", partition_by=(MONTH,)

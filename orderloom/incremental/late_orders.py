@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.filesystem import child
 from orderloom.operators.frames import union_all
 from orderloom.operators.skew import lookup_join
 from orderloom.schemas import Input
+from orderloom.scratch import output_folder
 from orderloom.session import concurrently
-from orderloom.sources.filesystem import child
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.versions import Versions
 
 LOADED, RELEASED, WAITING = "loaded", "released", "waiting"

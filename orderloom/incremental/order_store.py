@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults, schemas
 from orderloom.errors import MissingInputError
+from orderloom.filesystem import child
 from orderloom.functions.dates import month_of, wall_clock
 from orderloom.operators.ordering import first_per_group, sort_evenly
 from orderloom.schemas import MONTH, PURCHASED_AT, Schema
-from orderloom.sources.filesystem import child
+from orderloom.scratch import output_folder
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.versions import Versions
 
 _ROW = Schema(

@@ -24,9 +24,9 @@ from orderloom.models.store import ModelStore
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders
 from orderloom.schemas import DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT, Table
+from orderloom.scratch import materialize, materialize_observed, output_folder
 from orderloom.session import concurrently
 from orderloom.sources.inputs import Inputs, Source, open_inputs
-from orderloom.sources.scratch import materialize, materialize_observed, output_folder
 
 SELLER_RECORDS = Table("seller_records", "seller_id string, total double, orders bigint")
 STATE_RECORDS = Table("state_records", "customer_state string, total double, orders bigint")
@@ -158,7 +158,7 @@ def _order_facts(parcels: DataFrame, records: Callable[[Table], DataFrame]) -> D
     )
 
 
-def _train(parcels: DataFrame, store: ModelStore, estimator: Estimator, label: str) -> None:
+def _train(parcels: DataFrame, store: ModelStore, estimator: Estimator) -> None:
     past = parcels.where("label IS NOT NULL")
 
     def track_records(table: Table) -> DataFrame:

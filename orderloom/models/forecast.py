@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.operators.frames import literal_array
 from orderloom.plans.links import dated_orders, with_state
+from orderloom.scratch import materialize_observed
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize_observed
 
 _WEEK = 7
 _FITTED_WEEKS = 12

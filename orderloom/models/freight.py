@@ -14,8 +14,8 @@ from orderloom.models.store import ModelStore
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders
 from orderloom.schemas import PURCHASED_AT
+from orderloom.scratch import materialize, output_folder
 from orderloom.sources.inputs import Inputs, Source, open_inputs
-from orderloom.sources.scratch import materialize, output_folder
 
 # Carriers charge a bulky parcel as if this many cubic centimetres weighed a kilogram.
 _CUBIC_CM_PER_KG = 6_000

@@ -18,8 +18,8 @@ from orderloom.operators.ordering import running_totals, top_k
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import BUYER_ID, buyer_orders
 from orderloom.schemas import PURCHASED_AT
+from orderloom.scratch import materialize, materialize_counted
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize, materialize_counted
 
 # The shelf that holds every product. Sellers' shelves are prefixed, so no id can be taken for it.
 _MARKETPLACE = "'marketplace'"

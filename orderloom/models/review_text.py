@@ -17,8 +17,8 @@ from orderloom.models.features import positive_probability
 from orderloom.models.store import ModelStore
 from orderloom.operators.frames import literal_frame
 from orderloom.schemas import UNKNOWN
+from orderloom.scratch import materialize_counted, output_folder
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize_counted, output_folder
 
 _HASHED_WORDS = 2**16
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import buyer_profiles
 from orderloom.models.features import with_features
+from orderloom.scratch import materialize_counted
 from orderloom.session import concurrently
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import materialize_counted
 
 _TRAITS = ("recency_days", "orders", "revenue")
 _CELLS_PER_DEVIATION = 10

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from orderloom import filesystem
+from orderloom.filesystem import child
 from orderloom.schemas import Table
-from orderloom.sources import filesystem
-from orderloom.sources.filesystem import child
 from orderloom.sources.parquet_tables import read_table, write_table
 from orderloom.sources.releases import Releases
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import lookup_join
-from orderloom.sources.scratch import materialize, materialize_counted
+from orderloom.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import top_k
 from orderloom.operators.skew import lookup_join
+from orderloom.scratch import materialize, materialize_counted
 from orderloom.session import shuffle_partitions
-from orderloom.sources.scratch import materialize, materialize_counted
 
 _ITEMS_PER_BLOCK = 256
 

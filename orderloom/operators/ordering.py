@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize, materialize_observed
+from orderloom.scratch import materialize, materialize_observed
 
 Order = Sequence[str | Column]
 

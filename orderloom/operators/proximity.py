@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.geo import EARTH_RADIUS_KM, arc_km, unit_vector
 from orderloom.operators.skew import is_small, lookup_join
+from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
-from orderloom.sources.scratch import materialize
 
 _AXES = "xyz"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import SLICE, in_slices
 from orderloom.operators.skew import salt_counts
-from orderloom.sources.scratch import materialize
+from orderloom.scratch import materialize
 
 
 def collapse_runs(

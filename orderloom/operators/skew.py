@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
@@ -23,10 +23,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether a frame is under the size up to which Spark copies a table to every task."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
 
 
 def salt_counts(frame: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -53,8 +56,10 @@ def salt_counts(frame: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
-    """Salt by source partition: unlike a hash that spreads exact copies, and unlike a random
-    number it repeats when a task is retried."""
+    """Salt rows with the partition they come from.
+
+    A hash would keep exact copies together, and a random number would change on a retry.
+    """
     return rows.withColumn(_SALT, F.spark_partition_id() % salts)
 
 
@@ -78,7 +83,14 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     keys_from = rows if keys_from is None else keys_from
-    salts = None if is_small(keys_from) or is_small(lookup) else salt_counts(keys_from, keys)
+    if is_small(keys_from) or is_small(lookup):
+        return rows.join(lookup, keys, how)
+
+    spark = rows.sparkSession
+    if estimated_bytes(lookup) <= _broadcast_limit(spark) * shuffle_partitions(spark):
+        # Each task's part of the lookup is small, so hashing it saves sorting the rows.
+        lookup = lookup.hint("shuffle_hash")
+    salts = salt_counts(keys_from, keys)
     if salts is None:
         return rows.join(lookup, keys, how)
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

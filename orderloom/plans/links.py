@@ -13,8 +13,8 @@ from orderloom.functions.measures import or_unknown
 from orderloom.functions.money import total
 from orderloom.operators.skew import lookup_join
 from orderloom.schemas import MONTH, PURCHASED_AT
+from orderloom.scratch import materialize
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.scratch import materialize
 
 BUYER_ID = "customer_unique_id"
 ZIP = "zip_code_prefix"

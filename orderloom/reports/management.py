@@ -22,9 +22,9 @@ from orderloom.plans.reports import (
     trend_section,
 )
 from orderloom.schemas import MONTH, Table
+from orderloom.scratch import output_folder
 from orderloom.sources.inputs import Inputs, Source, open_inputs
 from orderloom.sources.parquet_tables import empty_table, read_table, replace_partitions, store
-from orderloom.sources.scratch import output_folder
 from orderloom.warehouse.catalog import Warehouse
 from orderloom.warehouse.tables import monthly_kpis, top_products_monthly, top_sellers_monthly
 

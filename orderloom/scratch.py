@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
+from orderloom.filesystem import child, literal_path, make_temporary_folder
 from orderloom.session import is_local
-from orderloom.sources.filesystem import child, literal_path, make_temporary_folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

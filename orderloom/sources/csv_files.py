@@ -7,12 +7,12 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom import filesystem
 from orderloom.errors import MissingInputError
+from orderloom.filesystem import child, literal_path
 from orderloom.functions.parsing import blank_missing_marks
 from orderloom.schemas import Input, Schema, as_ddl
-from orderloom.sources import filesystem
 from orderloom.sources.csv_records import has_quoted_line_breaks, whole_records
-from orderloom.sources.filesystem import child, literal_path
 
 BYTE_ORDER_MARK = "\ufeff"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.sources.scratch import materialize
+from orderloom.scratch import materialize
 
 _ODD_QUOTES = """(length(value) - length(replace(value, '"', ''))) % 2"""
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'

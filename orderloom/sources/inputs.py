@@ -8,17 +8,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom import schemas
+from orderloom import filesystem, schemas
 from orderloom.errors import MissingColumnError, MissingInputError
+from orderloom.filesystem import child, literal_path
 from orderloom.functions.measures import order_timeline
 from orderloom.functions.money import item_revenue
 from orderloom.functions.parsing import parse_columns
 from orderloom.schemas import Input
+from orderloom.scratch import materialize
 from orderloom.session import concurrently
-from orderloom.sources import filesystem
 from orderloom.sources.csv_files import find_export, read_export
-from orderloom.sources.filesystem import child, literal_path
-from orderloom.sources.scratch import materialize
 
 
 class Inputs:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from orderloom.sources import filesystem
-from orderloom.sources.filesystem import child
+from orderloom import filesystem
+from orderloom.filesystem import child
 
 _STARTED = "started"
 

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom import filesystem
 from orderloom.errors import MissingInputError
+from orderloom.filesystem import child, literal_path
 from orderloom.functions.dates import checked_month
 from orderloom.operators.frames import literal_frame
 from orderloom.operators.ordering import number_rows, sort_evenly
 from orderloom.schemas import Table
-from orderloom.sources import filesystem
-from orderloom.sources.filesystem import child, literal_path
-from orderloom.sources.scratch import output_folder
+from orderloom.scratch import output_folder
 
 
 def _sort_order(table: Table) -> list[Column]:

@@ -6,9 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom import filesystem
+from orderloom.filesystem import child, literal_path
 from orderloom.operators.frames import literal_frame
-from orderloom.sources import filesystem
-from orderloom.sources.filesystem import child, literal_path
 
 _MARKER = "_COMMITTED"
 

@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.filesystem import child, literal_path
 from orderloom.operators.skew import estimated_bytes
 from orderloom.schemas import Input
 from orderloom.session import shuffle_partitions
-from orderloom.sources.filesystem import child, literal_path
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.versions import Versions
 

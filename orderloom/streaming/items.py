@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import defaults, schemas
+from orderloom.filesystem import child
 from orderloom.functions.money import rounded_total
 from orderloom.operators.ordering import top_k
 from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders
 from orderloom.schemas import MONTH
-from orderloom.sources.filesystem import child
+from orderloom.scratch import output_folder
 from orderloom.sources.inputs import Inputs, Source, open_inputs
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.versions import Versions
 from orderloom.streaming.feed import Feed, Schedule, replay
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import schemas
+from orderloom.filesystem import child
 from orderloom.functions.parsing import parse_columns
 from orderloom.operators.skew import lookup_join
 from orderloom.schemas import DELIVERED_AT
+from orderloom.scratch import output_folder
 from orderloom.session import concurrently
-from orderloom.sources.filesystem import child
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.scratch import output_folder
 from orderloom.sources.versions import Versions
 from orderloom.streaming.feed import Feed, Schedule, replay
 

@@ -9,10 +9,10 @@ from orderloom import defaults, schemas
 from orderloom.functions.dates import checked_month
 from orderloom.operators.frames import union_all
 from orderloom.schemas import MONTH, Table
+from orderloom.scratch import output_folder
 from orderloom.session import concurrently
 from orderloom.sources.inputs import Inputs, Source, open_inputs
 from orderloom.sources.parquet_tables import read_table, write_table
-from orderloom.sources.scratch import output_folder
 
 ORDERS_BY_MONTH = Table(
     "orders",

@@ -13,10 +13,10 @@ from orderloom.operators.frames import union_all
 from orderloom.plans.lookups import ENTITIES, Entity, build_lookups
 from orderloom.plans.star import plan_tables
 from orderloom.schemas import Table
+from orderloom.scratch import output_folder
 from orderloom.session import concurrently
 from orderloom.sources.inputs import Source, open_inputs
 from orderloom.sources.parquet_tables import store
-from orderloom.sources.scratch import output_folder
 
 
 def as_built(table: Table) -> Table:

@@ -6,10 +6,9 @@ from datetime import datetime
 
 import pytest
 
-from orderloom import Inputs, incremental, schemas
+from orderloom import Inputs, filesystem, incremental, schemas
 from orderloom.incremental.kpis import MaintainedKpis
 from orderloom.incremental.order_store import OrderStore, batches_by_receipt
-from orderloom.sources import filesystem
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import write_inputs
 from tests.shop import data_files

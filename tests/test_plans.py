@@ -10,12 +10,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from orderloom import Inputs, analytics, reports, schemas, warehouse
+from orderloom import Inputs, analytics, reports, schemas, scratch, warehouse
 from orderloom.errors import ConfigurationError
 from orderloom.operators.ordering import top_k
 from orderloom.plans.star import plan_tables
 from orderloom.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
-from orderloom.sources import scratch
 
 # The JVM does not compile a method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8_000
