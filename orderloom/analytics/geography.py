@@ -99,7 +99,7 @@ def seller_coverage(spark: SparkSession, source: Source, radius_km: int = 50) ->
     """
     inputs = open_inputs(spark, source)
     centres = zip_centres(inputs)
-    customers = _per_zip(inputs.customers, "customer", centres, "customers")
+    customers = materialize(_per_zip(inputs.customers, "customer", centres, "customers"))
     sellers = _per_zip(inputs.sellers, "seller", centres, "weight")
     return customers.join(sites_around(customers, ZIP, sellers, radius_km), ZIP, "left").select(
         ZIP,

@@ -6,7 +6,6 @@ import argparse
 import inspect
 import json
 import logging
-import os
 import sys
 from collections.abc import Sequence
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.errors import ConfigurationError, KeyViolationError, OrderloomError
 from orderloom.filesystem import child, literal_path
 from orderloom.jobs import JOBS
+from orderloom.plans.reports import latest_month
 from orderloom.reports.dashboard import Dashboard
 from orderloom.reports.management import warehouse_report
 from orderloom.session import build_session
@@ -24,20 +24,20 @@ from orderloom.warehouse.build import ProcessedFolder, build_star_schema
 from orderloom.warehouse.catalog import Warehouse
 from orderloom.warehouse.database import publish_warehouse
 from orderloom.warehouse.load import FAILED, load_processed, load_report
-from orderloom.warehouse.refresh import refresh_warehouse
+from orderloom.warehouse.refresh import headline_figures, refresh_warehouse
 
 _ROWS_SHOWN = 30
 
-# JDBC properties that are read from the environment, to keep them off the command line.
-_CREDENTIALS = {"user": "ORDERLOOM_JDBC_USER", "password": "ORDERLOOM_JDBC_PASSWORD"}
-
 
 def _show(frame: DataFrame) -> None:
     frame.show(_ROWS_SHOWN, truncate=60)
 
 
-def _show_report(report: DataFrame) -> None:
+def _write_report(warehouse: Warehouse, output: str, month: str | None) -> None:
+    report = warehouse_report(warehouse, output, month)
     _show(report.orderBy(report.section.desc(), "position"))
+    if month := month or latest_month(report):
+        _show(headline_figures(warehouse, month))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,7 +58,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a month's management report from the warehouse."""
-    _show_report(warehouse_report(Warehouse(spark, args.warehouse), args.output, args.month))
+    _write_report(Warehouse(spark, args.warehouse), args.output, args.month)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,14 +70,13 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the warehouse's twelve tables to a relational database."""
-    properties = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    publish_warehouse(Warehouse(spark, args.warehouse), Database(args.jdbc_url, properties))
+    publish_warehouse(Warehouse(spark, args.warehouse), Database.at(args.jdbc_url))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, load with orphans set aside, and write the management report."""
     warehouse = refresh_warehouse(spark, args.input, args.output)
-    _show_report(warehouse_report(warehouse, child(args.output, "reports"), args.month))
+    _write_report(warehouse, child(args.output, "reports"), args.month)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.functions.dates import wall_clock
 from orderloom.operators.ordering import running_totals, top_k
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import lookup_join, on_all_cores
 from orderloom.plans.links import BUYER_ID, buyer_orders
 from orderloom.schemas import PURCHASED_AT
 from orderloom.scratch import materialize, materialize_counted
+from orderloom.session import concurrently
 from orderloom.sources.inputs import Source, open_inputs
 
 # The shelf that holds every product. Sellers' shelves are prefixed, so no id can be taken for it.
@@ -42,9 +43,10 @@ def product_recommendations(
         .agg(F.min("seller_id").alias("seller_id"))
     )
     products = materialize(_products(history))
-    places = materialize(_places(history, products, size))
+    plans = [_places(history, products, size), _shelves(products)]
+    places, shelves = concurrently(spark, materialize, plans).values()
     offers = (
-        lookup_join(places, materialize(_shelves(products)), ["shelf", "place"])
+        lookup_join(on_all_cores(places), shelves, ["shelf", "place"])
         .groupBy(BUYER_ID, "product_id")
         .agg(F.max(F.expr(f"affinity * shelf_share + buyers / {sales or 1}")).alias("score"))
         .join(history, [BUYER_ID, "product_id"], "left_anti")

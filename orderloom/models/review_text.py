@@ -16,6 +16,7 @@ from orderloom.functions.text import words
 from orderloom.models.features import positive_probability
 from orderloom.models.store import ModelStore
 from orderloom.operators.frames import literal_frame
+from orderloom.operators.skew import on_all_cores
 from orderloom.schemas import UNKNOWN
 from orderloom.scratch import materialize_counted, output_folder
 from orderloom.sources.inputs import Source, open_inputs
@@ -98,8 +99,9 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 8) -> DataF
         return literal_frame(spark, [], _TOPIC_COLUMNS)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    known_words = F.split(F.lit(" ".join(vocabulary)), " ")
-    documents = vectorizer.transform(comments.where(F.arrays_overlap("words", known_words)))
+    is_known = ", ".join(f"'{word}'" for word in vocabulary)
+    with_theme = comments.where(f"exists(words, word -> word IN ({is_known}))")
+    documents = vectorizer.transform(on_all_cores(with_theme))
     model = LDA(
         k=topics,
         seed=0,

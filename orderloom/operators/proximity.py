@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.geo import EARTH_RADIUS_KM, arc_km, unit_vector
-from orderloom.operators.skew import is_small, lookup_join
+from orderloom.operators.skew import is_small, lookup_join, on_all_cores
 from orderloom.scratch import materialize
-from orderloom.session import shuffle_partitions
 
 _AXES = "xyz"
 
@@ -38,7 +37,7 @@ def sites_around(points: DataFrame, key: str, sites: DataFrame, radius_km: float
     reach = (2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)) ** 2
     sites = _on_grid(sites)
     frontier = (
-        points.repartition(shuffle_partitions(points.sparkSession), key)
+        on_all_cores(points, key)
         .withColumns(unit_vector("lat", "lng"))
         .selectExpr(key, *_AXES, "false AS decided", "0L AS within")
         .withColumn("parent", F.expr(_cell(_grid_code(), 0)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
+_FEWEST_SAMPLED_ROWS = 5
 _SALT = "_salt"
 
 # Salts land on partitions by hash, so several small pieces per partition even out best.
@@ -32,6 +33,12 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
 
 
+def on_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Share out a small frame whose rows take much work each; Spark sizes tasks by bytes alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys) if is_small(frame) else frame
+
+
 def salt_counts(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces each row's key should be cut, or None if no key is hot.
 
@@ -48,7 +55,7 @@ def salt_counts(frame: DataFrame, keys: Sequence[str]) -> Column | None:
 
     tiers = defaultdict(list)
     for key, rows in counts.items():
-        if rows > max(rows_per_partition / 2, 1):
+        if rows > rows_per_partition / 2 and rows >= _FEWEST_SAMPLED_ROWS:
             pieces = _SALTS_PER_PARTITION * rows / rows_per_partition
             tiers[2 ** math.ceil(math.log2(pieces))].append(f"{key}L")
     cases = [f"WHEN {digest} IN ({', '.join(hot)}) THEN {pieces}" for pieces, hot in tiers.items()]

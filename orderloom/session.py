@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -22,17 +22,22 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A build compiles more than Spark's default 100 classes, and builds many column expressions.
+_START_UP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _CONCURRENT_ACTIONS = 8
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults; `settings` and spark-submit options win over them."""
+    """A session with `settings`, and with `DEFAULT_SETTINGS` where nothing else sets them."""
     builder = SparkSession.builder.appName("orderloom")
-    builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    spark = builder.config(map={**_START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.conf.getAll
     for key, value in DEFAULT_SETTINGS.items():
-        if not given.contains(key):
+        if key not in given:
             spark.conf.set(key, value)
     return spark
 

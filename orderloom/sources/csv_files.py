@@ -63,7 +63,10 @@ def find_export(spark: SparkSession, folder: str, keyword: str) -> str | None:
 
 
 def read_export(spark: SparkSession, path: str, export: Input) -> DataFrame:
-    """Read those of an export's columns that a file (or a folder of parts) has, by header name."""
+    """Read those of an export's columns that a file has, by header name.
+
+    `path` may also be a folder of parts that all have the same header and line ending.
+    """
     lines = spark.read.text(literal_path(path), lineSep="\n")
     first = lines.select("value", _bare_line().alias("header")).where("header != ''").first()
     if first is None:
