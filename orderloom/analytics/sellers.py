@@ -62,7 +62,7 @@ def seller_settlement(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("orders"),
             F.count_if(F.expr("paid < order_billed")).alias("underpaid_orders"),
             rounded_total("billed").alias("billed"),
-            F.sum(F.expr("paid * billed / order_billed")).alias("paid"),
+            F.sum(F.expr("paid * (billed / order_billed)")).alias("paid"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""The command line. Every command exits with 1, after a plain message, when its work fails."""
+"""The command line. Every command exits with 1 when its work fails."""
 
 from __future__ import annotations
 

@@ -15,6 +15,10 @@ from orderloom.errors import ConfigurationError
 
 SECONDS_PER_DAY = 86_400
 
+# The English names that the date dimension shows.
+_MONTHS = "January February March April May June July August September October November December"
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+
 
 def day_of(time: str) -> Column:
     return F.expr(f"cast(`{time}` AS date)")
@@ -63,10 +67,10 @@ def calendar_attributes(day: str) -> dict[str, Column]:
         "year": F.year(day),
         "quarter": F.format_string("Q%d", F.quarter(day)),
         "month": F.month(day),
-        "month_name": F.date_format(day, "MMMM"),
+        "month_name": F.lit(_MONTHS.split())[F.month(day) - 1],
         "year_month": month_of(day),
         "day": F.dayofmonth(day),
-        "day_name": F.date_format(day, "EEEE"),
+        "day_name": F.lit(_WEEKDAYS.split())[F.weekday(day)],
         "week_of_year": F.weekofyear(day),
         "is_weekend": F.weekday(day) >= 5,
     }
@@ -74,6 +78,6 @@ def calendar_attributes(day: str) -> dict[str, Column]:
 
 def checked_month(month: str) -> str:
     """Months are compared as text, where "2018-8" would silently select the wrong rows."""
-    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", str(month)):
         raise ConfigurationError(f"A month is written like 2018-08, not {month!r}")
     return month

@@ -81,8 +81,8 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 8) -> DataF
     """Find recurring themes in the comments with LDA, and follow their share month by month.
 
     A comment counts towards the theme that is strongest in it, in the month in which its review
-    was created. Comments made only of filler words and rare words have no theme. Each theme is
-    shown with its leading terms and the mean score of its reviews.
+    was created. Comments made only of filler words and rare words fall under topic 0. Each theme
+    is shown with its leading terms and the mean score of its reviews.
     """
     reviews = open_inputs(spark, source).reviews
     comments, count = materialize_counted(
@@ -99,9 +99,7 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 8) -> DataF
         return literal_frame(spark, [], _TOPIC_COLUMNS)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    is_known = ", ".join(f"'{word}'" for word in vocabulary)
-    with_theme = comments.where(f"exists(words, word -> word IN ({is_known}))")
-    documents = vectorizer.transform(on_all_cores(with_theme))
+    documents = vectorizer.transform(on_all_cores(comments))
     model = LDA(
         k=topics,
         seed=0,
@@ -114,16 +112,17 @@ def review_topics(spark: SparkSession, source: Source, topics: int = 8) -> DataF
         " ".join(vocabulary[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())
     ]
+    strongest = "if(array_max(mix) > 0, int(array_position(mix, array_max(mix))), 0)"
     in_month = F.sum("reviews").over(Window.partitionBy("review_month"))
     return (
         model.transform(documents)
         .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .groupBy("review_month", F.expr("int(array_position(mix, array_max(mix))) AS topic"))
+        .groupBy("review_month", F.expr(strongest).alias("topic"))
         .agg(F.count("*").alias("reviews"), F.avg("score").alias("avg_score"))
         .select(
             "review_month",
             "topic",
-            F.element_at(F.lit(terms), F.col("topic")).alias("top_terms"),
+            F.get(F.lit(terms), F.col("topic") - 1).alias("top_terms"),
             "reviews",
             (F.col("reviews") * 100 / in_month).alias("share_pct"),
             "avg_score",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import defaults, schemas
+from orderloom.functions.dates import checked_month
 from orderloom.functions.measures import is_canceled
 from orderloom.operators.frames import union_all
 from orderloom.plans import monthly
@@ -73,6 +74,7 @@ def trailing_kpis(
     limit: int = defaults.TREND_MONTHS,
 ) -> DataFrame:
     """Store the monthly KPIs and read the last months with orders up to `month`, oldest first."""
+    checked_month(month)
     return recent_months(monthly_kpis(spark, source, output), month, limit).select(
         MONTH, "revenue", "orders", "unique_customers", "late_delivery_pct", "avg_delivery_days"
     )
@@ -86,6 +88,7 @@ def top_sellers(
     limit: int = defaults.RANKING_SIZE,
 ) -> DataFrame:
     """Store the monthly seller table and read one month's best sellers by revenue from it."""
+    checked_month(month)
     return best_of_month(top_sellers_monthly(spark, source, output), SELLER, month, limit)
 
 
@@ -97,6 +100,7 @@ def top_products(
     limit: int = defaults.RANKING_SIZE,
 ) -> DataFrame:
     """Store the monthly product table and read one month's best products by revenue from it."""
+    checked_month(month)
     return best_of_month(top_products_monthly(spark, source, output), PRODUCT, month, limit)
 
 
@@ -109,12 +113,12 @@ def monthly_report(
     `monthly_report_<month>`.
     """
     inputs = open_inputs(spark, source)
+    month = checked_month(month) if month else latest_month(inputs.orders)
     lookups = build_lookups(inputs, [SELLER, PRODUCT])
     rankings = {
         entity: monthly.with_display_id(sales, lookups, entity)
         for entity, sales in _sales(inputs).items()
     }
-    month = month or latest_month(inputs.orders)
     return _write_report(monthly.monthly_order_totals(inputs), rankings, month, output)
 
 

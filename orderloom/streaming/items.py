@@ -10,7 +10,7 @@ from orderloom import defaults, schemas
 from orderloom.filesystem import child
 from orderloom.functions.money import rounded_total
 from orderloom.operators.ordering import top_k
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import is_small, lookup_join
 from orderloom.plans.links import dated_orders
 from orderloom.schemas import MONTH
 from orderloom.scratch import output_folder
@@ -59,8 +59,12 @@ class ItemIngest:
 def _with_outcome(inputs: Inputs) -> DataFrame:
     marked = inputs.items
     for name, parent in _PARENTS.items():
-        ids = inputs.raw(parent).selectExpr(f"{name}_id", f"true AS has_{name}")
-        marked = lookup_join(marked, ids, f"{name}_id", "left", keys_from=inputs.items)
+        key = f"{name}_id"
+        ids = inputs.raw(parent).selectExpr(key, f"true AS has_{name}")
+        if is_small(inputs.items) and not is_small(ids):
+            # An outer join cannot broadcast the batch, and would shuffle the whole parent table.
+            ids = ids.join(inputs.items, key, "left_semi")
+        marked = lookup_join(marked, ids, key, "left", keys_from=inputs.items)
     reasons = (
         f"WHEN {name}_id IS NOT NULL AND has_{name} IS NULL THEN 'unknown_{name}'"
         for name in _PARENTS

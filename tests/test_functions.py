@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -45,6 +47,14 @@ def test_parsing(spark, kind, ansi):
     assert dict(rows_of(parse_columns(values, {"value": kind, "absent": kind}))) == PARSED[kind]
 
 
+def test_every_short_text_is_a_number_exactly_if_it_fits_the_grammar(spark):
+    grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ["".join(chars) for size in range(6) for chars in product("01.e+- \txpdN", repeat=size)]
+    values = frame_of(spark, zip(texts, texts), "raw string, value string")
+    numbers = parse_columns(values, {"value": "double"}).dropna()
+    assert dict(rows_of(numbers)) == {raw: float(raw) for raw in texts if grammar.fullmatch(raw)}
+
+
 def test_rounding_is_half_even_on_the_scaled_value(spark):
     rounded = spark.range(-20_000, 20_000).select(money.round2(F.col("id") / 1000))
     expected = (np.arange(-20_000, 20_000) / 1000).round(2)
@@ -73,10 +83,13 @@ def test_days_are_floored_even_across_a_daylight_saving_gap(strained):
     assert rows_of(spans.select(dates.hour_of("a")).distinct()) == [(datetime(2017, 10, 15),)]
 
 
-def test_calendar_attributes(strained):
-    day = frame_of(strained, [(date(2017, 1, 1),)], "date date")
-    assert rows_of(day.withColumns(dates.calendar_attributes("date")).drop("date")) == [
-        (20170101, 2017, "Q1", 1, "January", "2017-01", 1, "Sunday", 52, True)
+def test_calendar_attributes_even_of_a_day_that_the_zone_skipped(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+    days = frame_of(session, [(date(2017, 1, 1),), (date(2011, 12, 30),)], "date date")
+    assert rows_of(days.withColumns(dates.calendar_attributes("date")).drop("date")) == [
+        (20170101, 2017, "Q1", 1, "January", "2017-01", 1, "Sunday", 52, True),
+        (20111230, 2011, "Q4", 12, "December", "2011-12", 30, "Friday", 52, False),
     ]
 
 

@@ -299,11 +299,12 @@ def test_planted_topics_are_found_and_followed(spark, tmp_path):
         for (month, theme), count in plan.items()
         for _ in range(count)
     ]
-    folder = write_inputs(tmp_path, {schemas.REVIEWS: reviews})
-    result = models.review_topics(spark, folder, topics=2)
+    folder = write_inputs(tmp_path, {schemas.REVIEWS: [*reviews, {"review_comment_title": "The"}]})
+    *themed, themeless = sorted(models.review_topics(spark, folder, topics=2).collect())
+    assert tuple(themeless) == ("unknown", 0, None, 1, 100, None)
     found = {
         (row.review_month[-2:], *{term[:-2] for term in row.top_terms.split()}): row
-        for row in result.collect()
+        for row in themed
     }
     assert {key: row.reviews for key, row in found.items()} == plan
     assert (found["01", "parcel"].share_pct, found["01", "parcel"].avg_score) == (75, 1)

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom import Inputs, schemas, streaming
 from orderloom.streaming.feed import REPLAY_BATCHES, Feed, Schedule
-from orderloom.streaming.items import SellerLeaderboard
+from orderloom.streaming.items import ItemIngest, SellerLeaderboard
 from orderloom.streaming.review_matches import DeliveryReviews
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import raw_table, write_inputs
 
 
@@ -35,6 +35,20 @@ def test_a_resumed_stream_loses_and_doubles_nothing(spark, sample, tmp_path, mon
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_batches_that_are_small_beside_their_parent_tables(spark, sample, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "25k")
+    inputs = Inputs.from_folder(session, sample)
+    order, _, product, seller, *_ = inputs.items.join(inputs.orders, "order_id", "semi").first()
+    sound = {"order_id": order, "product_id": product, "seller_id": seller, "price": "1"}
+    feed = new_feed(session, schemas.ITEMS, tmp_path)
+    deliver(feed, tmp_path, "items", sound, sound, {}, {**sound, "order_id": "never placed"})
+    ingest = ItemIngest(session, tmp_path)
+    ingest.start(feed, inputs).awaitTermination()
+    assert_same_rows(ingest.accepted().select("order_id"), [(order,), (order,), (None,)])
+    assert rows_of(ingest.quarantine().select("price", "outcome")) == [(1.0, "unknown_order")]
+
+
 def new_feed(spark, table, tmp_path) -> Feed:
     (tmp_path / table.keyword).mkdir()
     return Feed(spark, table, str(tmp_path / table.keyword))

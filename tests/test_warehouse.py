@@ -7,7 +7,12 @@ import pytest
 
 from orderloom import Inputs, quality, reports, schemas
 from orderloom import warehouse as jobs
-from orderloom.errors import KeyViolationError, MissingColumnError, MissingInputError
+from orderloom.errors import (
+    ConfigurationError,
+    KeyViolationError,
+    MissingColumnError,
+    MissingInputError,
+)
 from orderloom.reports import dashboard
 from orderloom.reports.management import warehouse_report
 from orderloom.schemas import MONTH
@@ -120,6 +125,17 @@ def test_the_tables_answer_sql_also_when_registered_later(spark, loaded):
         assert spark.table(f"{database}.fact_payments").count() == 5
 
 
+def test_an_unusable_folder_or_database_is_refused_at_once(spark, tmp_path):
+    with pytest.raises(ConfigurationError, match="pattern"):
+        Warehouse(spark, tmp_path / "bi [1]")
+    with pytest.raises(ConfigurationError, match="not a valid"):
+        Warehouse(spark, tmp_path, "my-shop")
+    spark.sql(f"CREATE DATABASE taken LOCATION '{tmp_path}/taken'")
+    spark.range(1).write.saveAsTable("taken.fact_orders")
+    with pytest.raises(ConfigurationError, match="taken.fact_orders"):
+        Warehouse(spark, tmp_path, "taken")
+
+
 def test_the_report_from_the_warehouse_equals_the_one_from_raw_inputs(spark, shop, loaded):
     for month in (None, "2018-01", "2018-02"):
         expected = rows_of(reports.monthly_report(spark, shop, month=month))
