@@ -68,6 +68,15 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(dashboard.control_totals())
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables and show its first rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.completed_load()
+    warehouse.register()
+    spark.catalog.setCurrentDatabase(warehouse.database)
+    _show(spark.sql(args.query))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the warehouse's twelve tables to a relational database."""
     publish_warehouse(Warehouse(spark, args.warehouse), Database.at(args.jdbc_url))
@@ -131,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--database", help="the catalog database to register the tables in")
     command(_report, "warehouse", "output").add_argument("--month", **month)
     command(_dashboard, "warehouse", "output")
+    command(_sql, "warehouse").add_argument("query", metavar="QUERY")
     command(_publish, "warehouse").add_argument("--jdbc-url", required=True)
     command(_refresh, "input", "output").add_argument("--month", **month)
     run = command(_run, "input", "output")

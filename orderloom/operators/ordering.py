@@ -80,9 +80,8 @@ def running_totals(
         )
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(carried, piece).withColumns(
-        {f"running_{m}": F.col(f"running_{m}") + F.sum(m).over(so_far) for m in measures}
-    ).drop(SLICE)
+    running = {f"running_{m}": F.col(f"running_{m}") + F.sum(m).over(so_far) for m in measures}
+    return sliced.join(carried, piece).withColumns(running).drop(SLICE)
 
 
 def top_k(

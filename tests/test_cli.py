@@ -43,6 +43,10 @@ def test_a_refresh_stops_at_the_stage_that_fails(run, tmp_path, capsys):
     assert (tmp_path / "out" / "reports" / "monthly_report_2018-03").exists()
     assert run("load --processed @out/processed --warehouse @out/warehouse") == 0
 
+    question = "SELECT sum(revenue) AS all_time FROM monthly_kpis"
+    assert main(["sql", "--warehouse", f"{tmp_path}/out/warehouse", question]) == 0
+    assert "180.75" in capsys.readouterr().out.partition("all_time")[2]
+
 
 def test_a_job_runs_with_parameters(spark, run, tmp_path, capsys):
     write_shop(tmp_path / "raw")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom import Inputs, schemas, streaming
 from orderloom.streaming.feed import REPLAY_BATCHES, Feed, Schedule
 from orderloom.streaming.items import ItemIngest, SellerLeaderboard
+from orderloom.streaming.order_changes import StatusCounts
 from orderloom.streaming.review_matches import DeliveryReviews
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import raw_table, write_inputs
@@ -78,6 +81,19 @@ def test_a_seller_who_drops_out_of_a_running_leaderboard_can_return(spark, tmp_p
     assert leaders == [("a", 5), ("b", 7), ("a", 8), ("b", 7)]
 
 
+def test_a_key_that_turns_hot_between_restarts_is_still_counted_once(strained, tmp_path):
+    def message(update_id: int) -> dict:
+        moment = datetime(2018, 9, 3, 10, 30)
+        return {"update_id": update_id, "changed_at": moment, "received_at": moment}
+
+    feed = new_feed(strained, schemas.ORDER_UPDATES, tmp_path)
+    counts = StatusCounts(strained, tmp_path)
+    for name, ids in {"calm": [1, 2], "storm": [1] * 5_000 + [2, 3]}.items():
+        deliver(feed, tmp_path, name, *map(message, ids))
+        counts.start(feed).awaitTermination()
+    assert rows_of(counts.read()) == [(datetime(2018, 9, 3, 10), "unknown", 3, 0)]
+
+
 def test_a_review_matches_whichever_side_arrives_first(spark, tmp_path):
     orders, reviews = (new_feed(spark, t, tmp_path) for t in (schemas.ORDERS, schemas.REVIEWS))
     matcher = DeliveryReviews(spark, tmp_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom import Inputs, quality, reports, schemas
 from orderloom import warehouse as jobs
@@ -160,6 +161,20 @@ def test_all_tables_reach_a_database_unchanged(spark, loaded):
         assert_same_rows(database.read(spark, table), expected[table.name])
 
 
+def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(spark, loaded, monkeypatch):
+    jdbc, calls = DataFrameWriter.jdbc, []
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        jdbc(writer, url, table, mode, properties)
+        if not calls:
+            jdbc(writer, url, table, "append", properties)
+        calls.append(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database, table = Database.embedded(spark), schemas.FACT_PAYMENTS
+    assert database.replace(loaded.read(table), table) == database.read(spark, table).count() == 5
+
+
 def test_a_failed_dashboard_release_stays_hidden(spark, shop, loaded, tmp_path, monkeypatch):
     board = dashboard.Dashboard(spark, tmp_path)
     board.publish(loaded)
