@@ -46,11 +46,6 @@ def mean_file_bytes(spark: SparkSession, path: str) -> int:
     return content.getLength() // max(content.getFileCount(), 1)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folders if need be."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
+from orderloom.errors import ConfigurationError
 from orderloom.schemas import Input, Table
 from orderloom.sources.csv_archive import (
     BEFORE_HEADER,
@@ -65,13 +66,22 @@ def raw_file_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def csv_keyword_scan(
-    spark: SparkSession, source: Source, output: str | None = None, export: Input = schemas.REVIEWS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    export: Input | str = schemas.REVIEWS,
 ) -> DataFrame:
     """Read one input from every export folder as typed rows, without counting copies twice.
 
-    `export` gives the keyword and the schema. Folders that give no rows, because they have no
-    such file or it lacks a column, are listed in the table `scan_problems`.
+    `export` gives the keyword and the schema; for the nine usual inputs the keyword is enough.
+    Folders that give no rows, because they have no such file or it lacks a column, are listed in
+    the table `scan_problems`.
     """
+    if isinstance(export, str):
+        known = {table.keyword: table for table in schemas.EXPORTS}
+        if export not in known:
+            raise ConfigurationError(f"{export!r} is none of {', '.join(known)}")
+        export = known[export]
     archive = open_inputs(spark, source).raw(schemas.CSV_ARCHIVE)
     unusable = check_archive(archive, [export]).where("status != 'ok'")
     problems = store(unusable, output, SCAN_PROBLEMS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,7 @@ class Inputs:
         self.spark = spark
         self._read = read
         self._opened: dict[Input, DataFrame] = {}
+        self._opening: dict[Input, Lock] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, *, inspect: bool = True) -> Inputs:
@@ -54,8 +56,9 @@ class Inputs:
 
     def as_found(self, table: Input) -> DataFrame:
         """An input before typing, with whichever columns it has."""
-        if table not in self._opened:
-            self._opened[table] = self._read(table)
+        with self._opening.setdefault(table, Lock()):
+            if table not in self._opened:
+                self._opened[table] = self._read(table)
         return self._opened[table]
 
     def raw(self, table: Input) -> DataFrame:

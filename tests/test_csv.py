@@ -61,7 +61,7 @@ def scanned_by_hand(folder: str, export: schemas.Input) -> list[tuple]:
 
 @pytest.mark.parametrize("export", schemas.EXPORTS, ids=lambda export: export.keyword)
 def test_every_export_is_scanned_from_the_archive(spark, large, export):
-    scanned = quality.csv_keyword_scan(spark, large, export=export)
+    scanned = quality.csv_keyword_scan(spark, large, export=export.keyword)
     assert scanned.dtypes == [("file_path", "string"), *export.types.items()]
     assert_same_rows(scanned, scanned_by_hand(large, export))
 
