@@ -11,7 +11,7 @@ from orderloom.incremental.order_store import OrderStore, with_changes
 from orderloom.plans.monthly import monthly_kpi_rows
 from orderloom.schemas import MONTH, Table
 from orderloom.scratch import materialize, output_folder
-from orderloom.session import concurrently
+from orderloom.session import side_by_side
 from orderloom.sources.inputs import Inputs, Source, open_inputs
 from orderloom.sources.parquet_tables import read_table, replace_partitions, write_table
 
@@ -30,11 +30,11 @@ class MaintainedKpis:
 
     def rebuild(self, inputs: Inputs) -> None:
         kpis = monthly_kpi_rows(inputs).withColumn("refreshed", F.lit(False))
-        steps = [
+        side_by_side(
+            self.spark,
             lambda: write_table(kpis, self.folder, KPIS_BY_MONTH),
             lambda: self.orders.start_from(inputs.orders),
-        ]
-        concurrently(self.spark, lambda step: step(), steps)
+        )
 
     def apply(self, updates: DataFrame, inputs: Inputs) -> list[str]:
         """Take in typed order updates, and return the months that were rewritten.

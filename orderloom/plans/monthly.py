@@ -20,8 +20,9 @@ from orderloom.plans.links import (
     with_month,
     with_paid,
 )
-from orderloom.plans.lookups import PRODUCT, SELLER, Entity, Lookups
+from orderloom.plans.lookups import PRODUCT, Entity, Lookups
 from orderloom.schemas import MONTH
+from orderloom.scratch import materialize
 from orderloom.sources.inputs import Inputs
 
 
@@ -41,15 +42,27 @@ def monthly_kpi_rows(inputs: Inputs) -> DataFrame:
     return orders.groupBy(MONTH).agg(buyers, *_order_measures())
 
 
-def monthly_sales(inputs: Inputs, key: str) -> DataFrame:
-    """Revenue, orders and units per month and non-null value of an item column."""
-    items = inputs.items.where(f"{key} IS NOT NULL")
-    return with_month(items, inputs).groupBy(MONTH, key).agg(*sales_measures())
+def monthly_sales(inputs: Inputs, *entities: Entity) -> dict[Entity, DataFrame]:
+    """For sellers, products or both: revenue, orders and units per month and non-null id.
 
+    Both together share one join of items to orders, whose sums are stored.
+    """
+    keys = ", ".join(f"'{entity.name}', {entity.id_column}" for entity in entities)
+    sales = (
+        with_month(inputs.items, inputs)
+        .selectExpr("*", f"stack({len(entities)}, {keys}) AS (entity, id)")
+        .where("id IS NOT NULL")
+        .groupBy("entity", MONTH, "id")
+        .agg(*sales_measures())
+    )
+    if len(entities) > 1:
+        sales = materialize(sales)
+
+    def of(entity: Entity) -> DataFrame:
+        own = sales.where(F.col("entity") == entity.name).drop("entity")
+        return own.withColumnRenamed("id", entity.id_column)
 
-def monthly_product_sales(inputs: Inputs) -> DataFrame:
-    """Monthly sales of the products that are in the catalogue."""
-    return monthly_sales(inputs, "product_id").join(inputs.products, "product_id", "left_semi")
+    return {entity: of(entity) for entity in entities}
 
 
 def with_display_id(sales: DataFrame, lookups: Lookups, entity: Entity) -> DataFrame:
@@ -58,13 +71,9 @@ def with_display_id(sales: DataFrame, lookups: Lookups, entity: Entity) -> DataF
     return sales.join(lookup, entity.id_column)
 
 
-def seller_ranking_rows(inputs: Inputs, lookups: Lookups) -> DataFrame:
-    return with_display_id(monthly_sales(inputs, "seller_id"), lookups, SELLER)
-
-
-def product_ranking_rows(inputs: Inputs, lookups: Lookups) -> DataFrame:
-    catalogue = translated_products(inputs).select(
-        "product_id", or_unknown("category").alias("product_category_name_english")
-    )
-    sales = monthly_sales(inputs, "product_id").join(catalogue, "product_id")
-    return with_display_id(sales, lookups, PRODUCT)
+def ranking_rows(inputs: Inputs, lookups: Lookups, entity: Entity, sales: DataFrame) -> DataFrame:
+    """A ranking table's rows. Any seller is ranked, but only products in the catalogue."""
+    if entity == PRODUCT:
+        english = or_unknown("category").alias("product_category_name_english")
+        sales = sales.join(translated_products(inputs).select("product_id", english), "product_id")
+    return with_display_id(sales, lookups, entity)

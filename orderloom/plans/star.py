@@ -1,61 +1,58 @@
-"""Planning any set of the star schema's tables, with each lookup they need built once."""
+"""Planning any set of the star schema's tables, with what they share computed once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from orderloom import schemas
 from orderloom.plans import dimensions, facts, monthly
-from orderloom.plans.lookups import (
-    BUYER,
-    CUSTOMER,
-    ENTITIES,
-    ORDER,
-    PRODUCT,
-    REVIEW,
-    SELLER,
-    Entity,
-    build_lookups,
-)
+from orderloom.plans.lookups import ENTITIES, PRODUCT, SELLER, build_lookups
 from orderloom.schemas import Table
-from orderloom.session import concurrently
+from orderloom.session import concurrently, side_by_side
 from orderloom.sources.inputs import Inputs
 
-LOOKUP_TABLES = tuple(entity.lookup_table for entity in ENTITIES)
-
-
-def _lookup_of(entity: Entity) -> Callable[..., DataFrame]:
-    return lambda inputs, lookups: lookups[entity]
-
-
-# For each table, the function that plans it and the entities whose display ids it shows.
-_PLANS: dict[Table, tuple[Callable[..., DataFrame], tuple[Entity, ...]]] = {
-    **{entity.lookup_table: (_lookup_of(entity), (entity,)) for entity in ENTITIES},
-    schemas.DIM_CUSTOMER: (dimensions.customer_dimension, (CUSTOMER, BUYER)),
-    schemas.DIM_PRODUCT: (dimensions.product_dimension, (PRODUCT,)),
-    schemas.DIM_SELLER: (dimensions.seller_dimension, (SELLER,)),
-    schemas.DIM_GEOLOCATION: (dimensions.geolocation_dimension, ()),
-    schemas.DIM_DATE: (dimensions.date_dimension, ()),
-    schemas.FACT_ORDERS: (facts.order_facts, (ORDER, CUSTOMER)),
-    schemas.FACT_ORDER_ITEMS: (facts.item_facts, (ORDER, PRODUCT, SELLER)),
-    schemas.FACT_PAYMENTS: (facts.payment_facts, (ORDER,)),
-    schemas.FACT_REVIEWS: (facts.review_facts, (ORDER, REVIEW)),
-    schemas.MONTHLY_KPIS: (monthly.monthly_kpi_rows, ()),
-    schemas.TOP_SELLERS_MONTHLY: (monthly.seller_ranking_rows, (SELLER,)),
-    schemas.TOP_PRODUCTS_MONTHLY: (monthly.product_ranking_rows, (PRODUCT,)),
+_LOOKUPS = {entity.lookup_table: entity for entity in ENTITIES}
+_RANKINGS = {schemas.TOP_SELLERS_MONTHLY: SELLER, schemas.TOP_PRODUCTS_MONTHLY: PRODUCT}
+_WITH_DISPLAY_IDS = {
+    schemas.DIM_CUSTOMER: dimensions.customer_dimension,
+    schemas.DIM_PRODUCT: dimensions.product_dimension,
+    schemas.DIM_SELLER: dimensions.seller_dimension,
+    schemas.FACT_ORDERS: facts.order_facts,
+    schemas.FACT_ORDER_ITEMS: facts.item_facts,
+    schemas.FACT_PAYMENTS: facts.payment_facts,
+    schemas.FACT_REVIEWS: facts.review_facts,
+}
+_WITHOUT_DISPLAY_IDS = {
+    schemas.DIM_GEOLOCATION: dimensions.geolocation_dimension,
+    schemas.DIM_DATE: dimensions.date_dimension,
+    schemas.MONTHLY_KPIS: monthly.monthly_kpi_rows,
 }
 
+LOOKUP_TABLES = tuple(_LOOKUPS)
+
 
 def plan_tables(inputs: Inputs, tables: Sequence[Table]) -> dict[Table, DataFrame]:
     """A lazy frame per table, with its declared columns except a key generated at load time."""
-    needed = [e for e in ENTITIES if any(e in _PLANS[table][1] for table in tables)]
-    lookups = build_lookups(inputs, needed)
+    shown = {column for table in tables for column in table.columns}
+    numbered = [e for e in ENTITIES if e.display_column in shown or e.lookup_table in tables]
+    ranked = [entity for table, entity in _RANKINGS.items() if table in tables]
+    lookups, sales = side_by_side(
+        inputs.spark,
+        lambda: build_lookups(inputs, numbered),
+        lambda: monthly.monthly_sales(inputs, *ranked) if ranked else {},
+    )
 
     def plan(table: Table) -> DataFrame:
-        planner, entities = _PLANS[table]
-        frame = planner(inputs, lookups) if entities else planner(inputs)
+        if table in _LOOKUPS:
+            frame = lookups[_LOOKUPS[table]]
+        elif entity := _RANKINGS.get(table):
+            frame = monthly.ranking_rows(inputs, lookups, entity, sales[entity])
+        elif table in _WITH_DISPLAY_IDS:
+            frame = _WITH_DISPLAY_IDS[table](inputs, lookups)
+        else:
+            frame = _WITHOUT_DISPLAY_IDS[table](inputs)
         return frame.selectExpr(*table.without_generated_key().columns)
 
     return concurrently(inputs.spark, plan, tables)

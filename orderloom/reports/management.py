@@ -24,6 +24,7 @@ from orderloom.plans.reports import (
 )
 from orderloom.schemas import MONTH, Table
 from orderloom.scratch import output_folder
+from orderloom.session import side_by_side
 from orderloom.sources.inputs import Inputs, Source, open_inputs
 from orderloom.sources.parquet_tables import empty_table, read_table, replace_partitions, store
 from orderloom.warehouse.catalog import Warehouse
@@ -114,11 +115,11 @@ def monthly_report(
     """
     inputs = open_inputs(spark, source)
     month = checked_month(month) if month else latest_month(inputs.orders)
-    lookups = build_lookups(inputs, [SELLER, PRODUCT])
-    rankings = {
-        entity: monthly.with_display_id(sales, lookups, entity)
-        for entity, sales in _sales(inputs).items()
-    }
+    of_month = inputs.replacing(schemas.ORDERS, inputs.orders.where(F.col(MONTH) == month))
+    lookups, sales = side_by_side(
+        spark, lambda: build_lookups(inputs, [SELLER, PRODUCT]), lambda: _sales(of_month)
+    )
+    rankings = {entity: monthly.with_display_id(sales[entity], lookups, entity) for entity in sales}
     return _write_report(monthly.monthly_order_totals(inputs), rankings, month, output)
 
 
@@ -161,10 +162,8 @@ def report_backfill(
 
 
 def _sales(inputs: Inputs) -> dict[Entity, DataFrame]:
-    return {
-        SELLER: monthly.monthly_sales(inputs, SELLER.id_column),
-        PRODUCT: monthly.monthly_product_sales(inputs),
-    }
+    sales = monthly.monthly_sales(inputs, SELLER, PRODUCT)
+    return sales | {PRODUCT: sales[PRODUCT].join(inputs.products, "product_id", "left_semi")}
 
 
 def _write_report(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -64,3 +64,8 @@ def concurrently(
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: run.result() for item, run in runs.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions at once, and return their results in order."""
+    return list(concurrently(spark, lambda action: action(), actions).values())
