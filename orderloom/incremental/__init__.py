@@ -6,13 +6,14 @@ from orderloom.incremental.history import (
     price_history,
 )
 from orderloom.incremental.ids import stable_id_extension
-from orderloom.incremental.kpis import incremental_monthly_kpis
+from orderloom.incremental.kpis import incremental_monthly_kpis, kpi_restatements
 from orderloom.incremental.late_orders import quarantine_replay
 from orderloom.incremental.order_store import order_upsert
 
 __all__ = [
     "customer_address_history",
     "incremental_monthly_kpis",
+    "kpi_restatements",
     "order_status_history",
     "order_upsert",
     "price_history",

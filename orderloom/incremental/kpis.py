@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.filesystem import child
-from orderloom.incremental.order_store import OrderStore, with_changes
+from orderloom.incremental.order_store import OrderStore, winning_updates, with_changes
 from orderloom.plans.monthly import monthly_kpi_rows
 from orderloom.schemas import MONTH, Table
 from orderloom.scratch import materialize, output_folder
@@ -20,6 +20,17 @@ KPIS_BY_MONTH = Table(
 )
 
 
+def _touched_months(orders: DataFrame, changes: DataFrame) -> list[str]:
+    """The months that a changed order leaves or enters."""
+    touched = orders.join(changes, "order_id", "left_semi").unionByName(changes)
+    return sorted(month for (month,) in touched.select(MONTH).dropna().distinct().collect())
+
+
+def _kpis_of(months: list[str], orders: DataFrame, inputs: Inputs) -> DataFrame:
+    chosen = orders.where(F.col(MONTH).isin(months))
+    return monthly_kpi_rows(inputs.replacing(schemas.ORDERS, chosen))
+
+
 class MaintainedKpis:
     """The KPI table, one partition per month, beside the order table that it describes."""
 
@@ -39,16 +50,14 @@ class MaintainedKpis:
     def apply(self, updates: DataFrame, inputs: Inputs) -> list[str]:
         """Take in typed order updates, and return the months that were rewritten.
 
-        Those are the months that a changed order leaves or enters. The changes are committed to
-        the order table last, so that after a stop the same batch finds the same months again.
+        The changes are committed to the order table last, so that after a stop the same batch
+        finds the same months again.
         """
         stored = self.orders.read()
         changes = materialize(self.orders.changes_from(updates))
-        touched = stored.join(changes, "order_id", "left_semi").unionByName(changes)
-        months = sorted(month for (month,) in touched.select(MONTH).dropna().distinct().collect())
+        months = _touched_months(stored, changes)
         if months:
-            current = with_changes(stored, changes).where(F.col(MONTH).isin(months))
-            kpis = monthly_kpi_rows(inputs.replacing(schemas.ORDERS, current))
+            kpis = _kpis_of(months, with_changes(stored, changes), inputs)
             replace_partitions(
                 kpis.withColumn("refreshed", F.lit(True)), self.folder, KPIS_BY_MONTH, months
             )
@@ -71,3 +80,23 @@ def incremental_monthly_kpis(
     kpis.rebuild(inputs)
     kpis.apply(inputs.order_updates, inputs)
     return kpis.read()
+
+
+def kpi_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """The monthly figures that the change feed would alter, as reported and as restated.
+
+    Nothing is stored, so this shows before an update which reports will have to be corrected. A
+    month that appears or disappears has nulls on one side.
+    """
+    inputs = open_inputs(spark, source)
+    columns = [*schemas.ORDERS.columns, MONTH]
+    orders = inputs.orders.select(*columns)
+    changes = materialize(winning_updates(inputs.order_updates).select(*columns))
+    months = _touched_months(orders, changes)
+
+    def figures(version: DataFrame, name: str) -> DataFrame:
+        return _kpis_of(months, version, inputs).unpivot(MONTH, None, "kpi", name)
+
+    restated = figures(with_changes(orders, changes), "restated")
+    both = figures(orders, "reported").join(restated, [MONTH, "kpi"], "full")
+    return both.where("reported IS DISTINCT FROM restated")

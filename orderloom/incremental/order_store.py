@@ -29,6 +29,12 @@ def _newest(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, ["order_id"], [F.desc("changed_at"), F.desc("last_update_id")])
 
 
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """Each order's typed update with the latest `changed_at`, then the highest id."""
+    newest = _newest(updates.withColumnRenamed("update_id", "last_update_id"))
+    return newest.withColumn(MONTH, month_of(PURCHASED_AT))
+
+
 def with_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace or add whole orders; `changes` has one row per order."""
     return orders.join(changes, "order_id", "left_anti").unionByName(changes)
@@ -73,8 +79,8 @@ class OrderStore:
     def changes_from(self, updates: DataFrame) -> DataFrame:
         """The rows that typed updates would replace or add.
 
-        Of an order's updates the latest `changed_at` wins, then the highest id. One that is not
-        newer than the stored row is left out, so repeats and the order of batches do not matter.
+        An update that is not newer than the stored row is left out, so repeats and the order of
+        batches do not matter.
         """
         stored = self.read().selectExpr(
             "order_id",
@@ -84,10 +90,10 @@ class OrderStore:
         named = updates.select("order_id").distinct()
         action = "if(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"
         return (
-            _newest(updates.withColumnRenamed("update_id", "last_update_id"))
+            winning_updates(updates)
             .join(stored.join(named, "order_id", "left_semi"), "order_id", "left")
             .where("stored_version IS NULL OR struct(changed_at, last_update_id) > stored_version")
-            .withColumns({MONTH: month_of(PURCHASED_AT), "action": F.expr(action)})
+            .withColumn("action", F.expr(action))
             .selectExpr(*_ROW.columns)
         )
 

@@ -137,9 +137,9 @@ class ForeignKey:
 class Table(Schema):
     """A stored table.
 
-    `generated_key` marks a primary key that is a row number given at load time. `partition_by`
-    and `sort_by` lay the files out for the lookups a database would serve from an index; a sort
-    column may end in " desc".
+    `partition_by` and `sort_by` lay the files out for the lookups a database would serve from an
+    index; a sort term is an SQL expression and may end in " desc". `generated_key` marks a primary
+    key that is the row's number in that order, given at load time.
     """
 
     primary_key: str | None = None
@@ -231,7 +231,16 @@ FACT_REVIEWS = Table(
     primary_key="review_row_id",
     generated_key=True,
     foreign_keys=(_TO_ORDER,),
-    sort_by=("order_display_id",),
+    # Spark gathers a sample of the sort keys in one place, so the texts enter as digests.
+    sort_by=(
+        "order_display_id",
+        "review_display_id",
+        "review_score",
+        "review_creation_date",
+        "review_answer_timestamp",
+        "md5(review_comment_title)",
+        "md5(review_comment_message)",
+    ),
 )
 MONTHLY_KPIS = Table(
     "monthly_kpis",

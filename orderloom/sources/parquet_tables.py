@@ -19,7 +19,7 @@ from orderloom.scratch import output_folder
 
 def _sort_order(table: Table) -> list[Column]:
     return [
-        F.desc(term.removesuffix(" desc")) if term.endswith(" desc") else F.asc(term)
+        F.expr(term.removesuffix(" desc")).desc() if term.endswith(" desc") else F.expr(term)
         for term in (*table.partition_by, *table.sort_by)
     ]
 
@@ -28,11 +28,11 @@ def arranged(frame: DataFrame, table: Table) -> DataFrame:
     """The table's columns in its row order, with a generated key if it declares one.
 
     Sorting gives each task few partitions to write, and each file a narrow range of keys that
-    readers can skip by its statistics. Generated keys follow content, so reruns repeat them.
+    readers can skip by its statistics.
     """
     order = _sort_order(table)
     if table.generated_key and table.primary_key not in frame.columns:
-        frame = number_rows(frame, [*order, *frame.columns], table.primary_key)
+        frame = number_rows(frame, order, table.primary_key)
     elif order:
         frame = sort_evenly(frame, order)
     return frame.selectExpr(*table.columns)
