@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import ConfigurationError, KeyViolationError, OrderloomError
 from orderloom.filesystem import child, literal_path
+from orderloom.functions.dates import checked_month
 from orderloom.jobs import JOBS
 from orderloom.plans.reports import latest_month
 from orderloom.reports.dashboard import Dashboard
@@ -159,6 +160,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
+        if getattr(args, "month", None) is not None:
+            checked_month(args.month)
         args.handler(build_session(dict(args.conf)), args)
     except OrderloomError as error:
         print(f"orderloom: {error}", file=sys.stderr)

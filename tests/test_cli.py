@@ -39,6 +39,9 @@ def test_a_refresh_stops_at_the_stage_that_fails(run, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
     write_shop(tmp_path / "raw", orphans=False)
+    assert run("refresh --input @raw --output @out --month 2018-8") == 1
+    assert not (tmp_path / "out").exists()
+
     assert run("refresh --input @raw --output @out") == 0
     assert (tmp_path / "out" / "reports" / "monthly_report_2018-03").exists()
     assert run("load --processed @out/processed --warehouse @out/warehouse") == 0
