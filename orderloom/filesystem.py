@@ -52,6 +52,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application exits."""
     file_system, location = _locate(spark, path)
