@@ -23,25 +23,33 @@ from orderloom.operators.ordering import top_k
 
 UNDETERMINED = "und"
 
-_LEVEL = 3
+_LEVEL = 8
 _SHORTEST_MATCH = 4
 _EXCERPT_CHARACTERS = 400
 _LETTER = regex.compile(r"\p{L}")
 
+# A long text would soon learn its own words, so it meets the dictionary afresh in parts this long.
+_PART_BYTES = 2048
+
+# Zstandard stores a very short input as it is, unless something in it is sure to compress.
+_FILLER = bytes(32)
+
 # Digits, signs and line breaks tell nothing about a language, and become spaces.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """One dictionary per language, the commonest language first."""
+
     dictionaries: dict[str, bytes]
 
     def identify(self, documents: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """Add `lang_pred`, `margin`, `score` and `rejected`, from the whole of `text` alone.
 
-        `lang_pred` is the language under which the text compresses smallest; ties go to the first
-        name. `margin` is the share of bytes that it saves over the next best, or over using no
-        dictionary. The text is `rejected` if that is under `min_margin`, as happens to mixed and
+        `lang_pred` is the language under which the text compresses smallest; ties go to the
+        commoner one. `margin` is the share of bytes that it saves over the next best, or over using
+        no dictionary. The text is `rejected` if that is under `min_margin`, as happens to mixed and
         unknown languages. `score` rises from 0 to 1 with the margin, and is 0.5 at `min_margin`.
 
         A text that is null or has no letter is "und", rejected, with score 0, and so is every text
@@ -58,7 +66,7 @@ class LanguageModel:
         )
 
     def _compare(self, texts: pa.Array) -> pa.Array:
-        names = np.array([*sorted(self.dictionaries), UNDETERMINED], object)
+        names = np.array([*self.dictionaries, UNDETERMINED], object)
         best, margins = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         lettered = [_LETTER.search(text) is not None for text in texts.to_pylist()]
         if self.dictionaries and any(lettered):
@@ -82,22 +90,21 @@ def fit_languages(
     one short excerpt. Rows without a language or a letter are ignored, and equal excerpts count
     once. More than `max_languages` languages are an error, which bounds the model's size.
     """
-    known = (
-        documents.select("doc_id", F.col("lang").cast("string"), whole_text())
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("doc_id", "text"))
-    )
+    named = documents.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
+    usage = named.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    languages = [lang for lang, _ in usage.take(max_languages + 1)]
+    if len(languages) > max_languages:
+        raise ConfigurationError(f"The documents name more than {max_languages} languages")
+
+    known = named.select("lang", F.xxhash64("doc_id", "text").alias("draw"), whole_text())
     spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
     excerpt = F.substring("text", F.pmod("draw", spare + 1).cast("int") + 1, _EXCERPT_CHARACTERS)
-    excerpts = known.select("lang", "draw", excerpt.alias("excerpt"))
+    excerpts = known.where(F.col("text").rlike(r"\p{L}")).withColumn("text", excerpt)
     drawn = top_k(excerpts, ["lang"], ["draw"], examples_per_language)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "excerpt")))["excerpt"]
-    languages = drawn.groupBy("lang").agg(F.array_distinct(in_order)).take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise ConfigurationError(f"The documents name more than {max_languages} languages")
-    return LanguageModel(
-        {lang: b" ".join(_plain(pa.array(texts)))[:dictionary_bytes] for lang, texts in languages}
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    texts = dict(drawn.groupBy("lang").agg(F.array_distinct(in_order)).collect())
+    joined = {lang: b" ".join(_plain(pa.array(texts[lang]))) for lang in languages if lang in texts}
+    return LanguageModel({lang: content[:dictionary_bytes] for lang, content in joined.items()})
 
 
 def _plain(texts: pa.Array) -> list[bytes]:
@@ -116,4 +123,10 @@ def _sizes(texts: list[bytes], dictionary: bytes) -> list[int]:
         write_content_size=False,
     )
     compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
-    return [len(compressor.compress(text)) for text in texts]
+    overhead = len(compressor.compress(_FILLER))
+
+    def size(text: bytes) -> int:
+        parts = (text[start : start + _PART_BYTES] for start in range(0, len(text), _PART_BYTES))
+        return sum(max(len(compressor.compress(part + _FILLER)) - overhead, 1) for part in parts)
+
+    return list(map(size, texts))

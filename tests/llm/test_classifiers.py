@@ -97,7 +97,8 @@ def test_junk_scores_low_and_odd_rows_get_a_score(strained):
     texts = [corpus.prose(n, 40 + n) for n in range(240)]
     rows = [(n, spoil[n % 3](text) if n % 4 == 0 else text) for n, text in enumerate(texts)]
     marks = [(n, int(n % 4 > 0)) for n in range(180)]
-    labels = corpus.labels(strained, "quality", [*marks, marks[1], (None, 0), (10_000, 0), (3, None)])
+    marks += [marks[1], (None, 0), (10_000, 0), (3, None)]
+    labels = corpus.labels(strained, "quality", marks)
     given = corpus.documents(strained, [*rows, *corpus.odd_rows()])
     given = corpus.with_columns(given, "score", "label", "statistics")
     scored = fit_quality(given, labels).score(given).collect()
@@ -114,7 +115,8 @@ def test_held_out_quality_is_predicted(spark, large):
 
 @pytest.mark.parametrize(("fit", "name"), [(fit_toxicity, "toxic"), (fit_quality, "quality")])
 def test_too_few_labels_give_a_constant_score(spark, fit, name):
-    nothing, rows = corpus.documents(spark, []), corpus.documents(spark, enumerate(corpus.ODD_TEXTS))
+    nothing = corpus.documents(spark, [])
+    rows = corpus.documents(spark, enumerate(corpus.ODD_TEXTS))
     untrained = fit(nothing, corpus.labels(spark, name, []))
     assert untrained.score(nothing).collect() == []
     assert {row.score for row in untrained.score(rows).collect()} == {0.5}
@@ -126,10 +128,8 @@ def test_too_few_labels_give_a_constant_score(spark, fit, name):
 def test_the_training_sample_is_bounded_and_ignores_partitioning(spark):
     rows = corpus.documents(spark, [(n, "text") for n in range(900)])
     labels = corpus.labels(spark, "toxic", [(n, n % 2) for n in range(900)])
-    first, second = (
-        sorted(labelled_examples(rows, labels.repartition(n), "toxic", 50).collect()) for n in (1, 7)
-    )
-    assert first == second and len(first) == 50
+    first, second = (labelled_examples(rows, labels.repartition(n), "toxic", 50) for n in (1, 7))
+    assert sorted(first.collect()) == sorted(second.collect()) and first.count() == 50
 
 
 def test_languages_are_named_and_doubtful_texts_rejected(spark):
@@ -150,10 +150,10 @@ def test_languages_are_named_and_doubtful_texts_rejected(spark):
     assert {(row.lang_pred, row.score) for row in found[5:8]} == {("und", 0)}
 
 
-def test_languages_that_tie_go_to_the_first_name(spark):
-    rows = corpus.documents(spark, [(1, corpus.prose(1, 50), name) for name in "ba"])
+def test_a_tie_goes_to_the_commoner_language(spark):
+    rows = corpus.documents(spark, [(1, corpus.prose(1, 50), name) for name in "abb"])
     found = fit_languages(rows).identify(rows).collect()
-    assert {(row.lang_pred, row.rejected) for row in found} == {("a", True)}
+    assert {(row.lang_pred, row.rejected) for row in found} == {("b", True)}
     with pytest.raises(ConfigurationError):
         fit_languages(rows, max_languages=1)
 
