@@ -225,7 +225,8 @@ def _count_words(examples: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sightings = np.sort(kinds.astype(np.int64) << 32 | words.rows)
     kinds, rows = np.divmod(sightings[changes(sightings)], 1 << 32)
     classes = (examples["label"].to_numpy() * _FOLDS + examples["fold"].to_numpy())[rows]
-    counts = [np.bincount(kinds[classes == n], minlength=len(vocabulary)) for n in range(2 * _FOLDS)]
+    counts = np.zeros((2 * _FOLDS, len(vocabulary)), np.int64)
+    np.add.at(counts.ravel(), classes * len(vocabulary) + kinds, 1)
     yield pa.record_batch([vocabulary, *counts], ["term", *_columns("clean"), *_columns("toxic")])
 
 
@@ -275,7 +276,7 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
 
 def _lexicon(counts: pa.Table, all_toxic: int, all_clean: int) -> Lexicon:
     """Posterior log-odds for sorted terms, given the sightings of all words in each class."""
-    toxic, clean = counts["toxic"].to_numpy(), counts["clean"].to_numpy()
+    toxic, clean = _own_sightings(counts)
     share = all_toxic / (all_toxic + all_clean)
     priors = (_NEUTRAL_STRENGTH * share, _NEUTRAL_STRENGTH * (1 - share)), _TOXIC_PSEUDO_COUNTS
     fits = np.array([_log_beta(toxic + a, clean + b) - _log_beta(a, b) for a, b in priors])
@@ -287,7 +288,7 @@ def _lexicon(counts: pa.Table, all_toxic: int, all_clean: int) -> Lexicon:
     strong = scores >= _WEAKEST_SCORE
     terms = counts["term"].filter(strong).combine_chunks().cast(pa.binary())
     covered, stem = 0, None
-    for term, sightings in zip(terms.to_pylist(), toxic[strong].tolist()):
+    for term, sightings in zip(terms.to_pylist(), counts["toxic"].filter(strong).to_pylist()):
         if stem is None or not term.startswith(stem):
             covered, stem = covered + sightings, term
     # The other words are rarer in toxic text by the share that the lexicon takes up there.
@@ -295,6 +296,19 @@ def _lexicon(counts: pa.Table, all_toxic: int, all_clean: int) -> Lexicon:
     return Lexicon(terms, scores[strong], background)
 
 
+def _own_sightings(counts: pa.Table) -> np.ndarray:
+    """Each term's toxic and clean sightings, less those of its most toxic longer stem.
+
+    The first letters of an insult would otherwise incriminate every word that begins with them.
+    """
+    terms, toxic, clean = (counts[name].to_pylist() for name in ("term", "toxic", "clean"))
+    borrowed: dict[bytes, tuple[int, int]] = {}
+    for term, sightings in zip(terms, zip(toxic, clean)):
+        if not term.endswith(b" "):
+            borrowed[term[:-1]] = max(borrowed.get(term[:-1], sightings), sightings)
+    return [toxic, clean] - np.reshape([borrowed.get(term, (0, 0)) for term in terms], (-1, 2)).T
+
+
 @partial(np.vectorize, otypes=[float])
 def _log_beta(a: float, b: float) -> float:
     return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
