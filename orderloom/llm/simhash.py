@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import ConfigurationError
 from orderloom.llm.arrays import bounds_of, ranges, run_sums, unite
 from orderloom.llm.words import Words
-from orderloom.llm.workers import map_batches, text_function, unused_name
+from orderloom.llm.workers import map_batches, text_function
 from orderloom.operators.components import connected_components
 from orderloom.operators.ordering import first_per_group, number_rows
 from orderloom.operators.skew import lookup_join
@@ -61,18 +61,18 @@ def near_duplicate_groups(
     other than `doc_id` and `text` are ignored.
     """
     grouped = _with_leaders(documents, shingle, max_distance, block_size)
-    return grouped.select("member.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    return grouped.selectExpr("member.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle: int = 3, max_distance: int = 2, block_size: int = 16_384
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, unchanged: its smallest id."""
-    key = unused_name(documents, "member")
     grouped = _with_leaders(documents, shingle, max_distance, block_size)
-    leaders = grouped.select(F.col("leader").alias(key)).distinct()
-    distinct_rows = first_per_group(documents.withColumn(key, _member()), [key], [key])
-    return distinct_rows.join(leaders, key, "left_semi").drop(key)
+    leaders = grouped.select("leader").distinct()
+    boxed = documents.select(_member().alias("leader"), F.struct("*").alias("row"))
+    distinct_rows = first_per_group(boxed, ["leader"], ["leader"])
+    return distinct_rows.join(leaders, "leader", "left_semi").select("row.*")
 
 
 def _member() -> Column:
@@ -151,7 +151,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int, block_size: int)
     leading = 2**64 - 2 ** (64 - width)
     pairs = _block_pairs(blocks.drop("codes"), seen["last"] or 0, max_distance, leading)
     for end in "ab":
-        codes = blocks.select("band", F.col("node").alias(end), F.col("codes").alias(f"codes_{end}"))
+        codes = blocks.selectExpr("band", f"node AS {end}", f"codes AS codes_{end}")
         pairs = pairs.join(codes, ["band", end])
     link = partial(_link_blocks, max_distance, width, np.uint64(leading))
     return map_batches(pairs.repartition("band", "a", "b"), link, "a long, b long")

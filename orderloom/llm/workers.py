@@ -75,19 +75,14 @@ def text_function(
 
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add a struct's fields as columns. They replace columns of the same names."""
-    name = unused_name(frame, "record")
+    name = "record"
+    while name in map(str.lower, frame.columns):
+        name += "_"
     frame = frame.withColumn(name, record)
     fields = frame.schema[name].dataType.names
     return frame.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def map_batches(
     frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -105,9 +100,7 @@ def map_batches(
     return frame.mapInArrow(over_batches, schema)
 
 
-def in_shards(
-    documents: DataFrame, shard_bytes: int, *carried: Column
-) -> tuple[DataFrame, int]:
+def in_shards(documents: DataFrame, shard_bytes: int, *carried: Column) -> tuple[DataFrame, int]:
     """Deal (`doc_id`, `text`, *carried) into shards of about `shard_bytes`, and count the shards.
 
     A row's `shard` follows from its content, so a repeated task deals it the same way, and copies
