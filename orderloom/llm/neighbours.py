@@ -108,12 +108,14 @@ def nearest_neighbours(
     # Equal vectors tie, so the smallest ids stand for all: k of them, besides the query's own.
     rows = top_k(rows, ["embedding"], ["vec_id"], k + 1).drop("position")
     figures = {"count": F.count("*"), "dimensions": F.max(F.size("embedding"))}
-    (rows, indexed), (queries, asked) = (materialize_observed(f, **figures) for f in (rows, queries))
+    rows, indexed = materialize_observed(rows, **figures)
+    queries, asked = materialize_observed(queries, **figures)
     dimensions = max(indexed["dimensions"] or 1, asked["dimensions"] or 1)
 
     bits = max((indexed["count"] // _ROWS_PER_BUCKET).bit_length(), _FEWEST_BITS)
     truth = _true_pairs(rows, bounded_sample(queries, "vec_id", audit_queries), k, dimensions)
-    index, probes, recall = _tune(CrossPolytopeTables(dimensions, tables, bits), truth, target_recall)
+    finest = CrossPolytopeTables(dimensions, tables, bits)
+    index, probes, recall = _tune(finest, truth, target_recall)
 
     def located(side: DataFrame, count: int) -> DataFrame:
         buckets = vectors.cells_column(spark, partial(index.buckets, probes=count), dimensions)
@@ -157,7 +159,7 @@ def _true_pairs(
 def _tune(
     index: CrossPolytopeTables, truth: tuple[np.ndarray, np.ndarray], target: float
 ) -> tuple[CrossPolytopeTables, int, float]:
-    """Add probes, then coarsen the buckets, until enough true pairs meet. At last all of them do."""
+    """Add probes, then coarsen the buckets, until enough true pairs meet. In the end all do."""
     queries, neighbours = truth
     if not len(queries):
         return index, 1, 1.0

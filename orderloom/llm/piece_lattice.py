@@ -43,7 +43,7 @@ _READERS_PER_COPY = 1024
 _VITERBI = """
 aggregate(
   edges,
-  array(struct(0D AS score, CAST(array() AS array<int>) AS ids, CAST(array() AS array<int>) AS tail)),
+  array(struct(0D AS score, array()::array<int> AS ids, array()::array<int> AS tail)),
   (paths, edge) -> IF(
     (size(paths) = edge.stop OR paths[edge.start].score + edge.score > paths[edge.stop].score)
     AND (edge.start = 0 OR exists(edges, cross ->
@@ -102,7 +102,7 @@ def encode(
     answers = segment_words(rare, pieces, model, ["word", "copy"]).select(
         "word", "ids", F.explode("shards").alias("shard")
     )
-    packed = rows.select("doc_id", text_function(spark, _compress, "binary").alias("packed"), "shard")
+    packed = rows.withColumn("packed", text_function(spark, _compress, "binary")).drop("text")
     return (
         packed.groupBy("shard")
         .cogroup(answers.groupBy("shard"))
@@ -181,12 +181,13 @@ def segment_words(
         .selectExpr("*", "explode(sequence(1, length(rest))) AS size")
         .withColumn("piece", F.expr("substring(rest, 1, size)"))
     )
-    edge = "struct(start + size AS stop, start, start + split AS joint, id, score, rank, head, tail)"
+    places = "start + size AS stop, start, start + split AS joint"
+    edge = F.expr(f"struct({places}, id, score, rank, head, tail) AS edge")
     # Only a word's first edge carries its other columns.
-    is_first = F.expr("start = 0 AND size = 1")
+    carried = (F.when(F.expr("start + size = 1"), F.col(name)).alias(name) for name in others)
     lattices = (
         substrings.join(F.broadcast(pieces), "piece")
-        .select(*keys, F.expr(edge).alias("edge"), *(F.when(is_first, F.col(n)).alias(n) for n in others))
+        .select(*keys, edge, *carried)
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list("edge")).alias("edges"),

@@ -47,7 +47,8 @@ def build(points: np.ndarray, beam: int) -> np.ndarray:
     waiting, size = np.random.default_rng(len(points)).permutation(waiting), len(entries)
     while len(waiting):
         batch, waiting, size = waiting[:size], waiting[size:], min(2 * size, _LARGEST_BATCH)
-        visited = greedy_search(points, graph, points[batch], np.tile(entries, (len(batch), 1)), beam)
+        starts = np.tile(entries, (len(batch), 1))
+        visited = greedy_search(points, graph, points[batch], starts, beam)
         graph[batch, :_DEGREE] = robust_prune(points, batch, visited)
         _link_back(points, graph, batch)
     return graph

@@ -106,7 +106,7 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every vector's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    """Every vector's links at a cosine of 0.9 or more, its group, and whether it is kept."""
     found = near_duplicate_vectors(read_table(spark, folder, "embeddings"))
     return found.groups.withColumn("audited_recall", F.lit(found.recall))
 
@@ -114,8 +114,8 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    kept = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

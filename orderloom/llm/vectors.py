@@ -1,4 +1,4 @@
-"""What the two embedding operators share: clean vectors, exact cosines, and cells of bounded size."""
+"""What the embedding operators share: clean vectors, exact cosines and cells of bounded size."""
 
 from __future__ import annotations
 

@@ -65,12 +65,12 @@ def test_counts_equal_the_librarys(spark, model_path, rows):
     assert corpus.in_order(found) == corpus.in_order(expected)
 
 
-@pytest.mark.parametrize("blank_rows", [[], [(1, None), (2, "")]])
-def test_nothing_to_encode(spark, blank_rows):
+@pytest.mark.parametrize("blanks", [[], [(1, None), (2, "")]])
+def test_nothing_to_encode(spark, blanks):
     model = PieceModel.load(queries.tokenizer_file(queries.PIECE_MODEL))
-    given = corpus.documents(spark, blank_rows)
-    assert [row.ids for row in piece_lattice.encode(given, model).collect()] == [[]] * len(blank_rows)
-    assert [row.n_tokens for row in count_tokens(given, model).collect()] == [0] * len(blank_rows)
+    given = corpus.documents(spark, blanks)
+    assert [row.ids for row in piece_lattice.encode(given, model).collect()] == [[]] * len(blanks)
+    assert [row.n_tokens for row in count_tokens(given, model).collect()] == [0] * len(blanks)
 
 
 def test_odd_ids_decode_to_stand_ins(spark):

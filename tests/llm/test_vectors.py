@@ -89,7 +89,8 @@ def test_copies_chains_and_a_crowd_match_brute_force(strained):
     angles = np.radians(np.arange(0, 200, 14))[:, None]
     chain = np.cos(angles) * np.eye(48)[0] + np.sin(angles) * np.eye(48)[1]
     crowd, twins = cloud(5, 300, singles[0], 0.1), cloud(6, 50, singles[1:51], 0.15)
-    points = np.vstack([singles, chain, crowd, twins, np.tile(singles[1], (40, 1)), 3 * singles[:9]])
+    copies, multiples = np.tile(singles[1], (40, 1)), 3 * singles[:9]
+    points = np.vstack([singles, chain, crowd, twins, copies, multiples])
     rows = list(enumerate([*np.random.default_rng(0).permutation(points).tolist(), *UNUSABLE]))
     given = corpus.with_columns(corpus.embeddings(strained, [*rows, rows[0]]), "cell", "kept")
     found = near_duplicate_vectors(given, shard_rows=200)
