@@ -13,6 +13,10 @@ class MissingColumnError(OrderloomError):
     """An input lacks a column that the job needs."""
 
 
+class MalformedInputError(OrderloomError):
+    """A file cannot be read without losing part of it."""
+
+
 class KeyViolationError(OrderloomError):
     """A table breaks a primary or foreign key."""
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +41,6 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or the mean size of the files in a folder."""
-    file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    return content.getLength() // max(content.getFileCount(), 1)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folders if need be."""
     file_system, location = _locate(spark, path)
@@ -73,3 +68,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if file_system.exists(location) or not file_system.mkdirs(location):
         raise OSError(f"Cannot create a new folder at {path}")
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder, and remove it when the block ends."""
+    make_temporary_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

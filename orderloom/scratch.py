@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
-from orderloom.filesystem import child, literal_path, make_temporary_folder
+from orderloom.filesystem import child, literal_path, make_temporary_folder, temporary_folder
 from orderloom.session import is_local
 
+# A property of the current thread, which the threads that it starts inherit.
+_PARENT = "orderloom.scratch.parent"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,13 +29,38 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_path(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    parent = spark.sparkContext.getLocalProperty(_PARENT) or shared
+    return child(parent, f"orderloom-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts until the application exits."""
-    folder = child(_shared_folder(spark), f"orderloom-{uuid.uuid4().hex}")
+    folder = _new_path(spark)
     make_temporary_folder(spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_under(spark: SparkSession, parent: str | None) -> Iterator[None]:
+    """Make this block's scratch folders in `parent`, or without one in the shared folder."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(_PARENT)
+    context.setLocalProperty(_PARENT, parent)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_PARENT, before)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block makes as it ends. Its frames must not outlive it."""
+    with temporary_folder(spark, _new_path(spark)) as folder, scratch_under(spark, folder):
+        yield
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder a job writes to: the caller's, or a scratch folder if none was given."""
     return str(output) if output else scratch_folder(spark)

@@ -55,15 +55,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    then: Callable[[Item], None] = lambda item: None,
 ) -> dict[Item, Result]:
     """Run `action` for every item at once, so that small tables fill the gaps large ones leave.
 
-    Waits for all of them, then raises the first failure in the order of `items`.
+    `then` is called for an item as soon as it and all before it have succeeded. The first failure
+    in the order of `items` is raised once all actions have ended.
     """
+    results = {}
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-    return {item: run.result() for item, run in runs.items()}
+        for item, run in runs.items():
+            results[item] = run.result()
+            then(item)
+    return results
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
