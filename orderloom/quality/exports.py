@@ -15,9 +15,9 @@ from orderloom.sources.csv_archive import (
     BEFORE_HEADER,
     name_matches,
     scan_archive,
-    unquoted,
     with_folder_and_name,
 )
+from orderloom.sources.csv_records import unquoted
 from orderloom.sources.inputs import Source, open_inputs
 from orderloom.sources.parquet_tables import store
 

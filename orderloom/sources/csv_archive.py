@@ -14,10 +14,9 @@ from orderloom.functions.parsing import blank_missing_marks, parse_columns
 from orderloom.operators.ordering import first_per_group
 from orderloom.schemas import Input
 from orderloom.sources.csv_files import BYTE_ORDER_MARK
+from orderloom.sources.csv_records import FIELD, fields_of
 
-# Possessive quantifiers keep matching linear, and free of recursion on long texts.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 BEFORE_HEADER = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+"
 
 
@@ -36,16 +35,6 @@ def name_matches(keyword: str | Column) -> Column:
     return F.col("file_name").endswith(".csv") & stem.contains(keyword)
 
 
-def unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.transform(raw, unquoted)
-
-
 def scan_archive(archive: DataFrame, export: Input) -> DataFrame:
     """The typed records, with their `file_path`, of each folder's first file for an export.
 
@@ -54,7 +43,7 @@ def scan_archive(archive: DataFrame, export: Input) -> DataFrame:
     """
     candidates = with_folder_and_name(archive).where(name_matches(export.keyword))
     chosen = first_per_group(candidates, ["folder"], ["file_name"])
-    header = _fields(F.regexp_extract("file_text", BEFORE_HEADER + _RECORD, 1))
+    header = fields_of(F.regexp_extract("file_text", BEFORE_HEADER + _RECORD, 1))
     places = ", ".join(f"int(array_position(header, '{column}'))" for column in export.columns)
     complete = (
         chosen.withColumn("header", header)
@@ -67,7 +56,7 @@ def scan_archive(archive: DataFrame, export: Input) -> DataFrame:
         "places",
         F.explode(F.regexp_extract_all(body, F.lit(_RECORD), 1)).alias("record"),
     ).where("record != ''")
-    text = records.withColumn("fields", _fields(F.col("record"))).selectExpr(
+    text = records.withColumn("fields", fields_of(F.col("record"))).selectExpr(
         "file_path",
         *(f"get(fields, places[{n}] - 1) AS {column}" for n, column in enumerate(export.columns)),
     )

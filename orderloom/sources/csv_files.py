@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import csv
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
-from orderloom.errors import MissingInputError
+from orderloom.errors import MalformedInputError, MissingInputError
 from orderloom.filesystem import child, literal_path
 from orderloom.functions.parsing import blank_missing_marks
-from orderloom.schemas import Input, Schema, as_ddl
-from orderloom.sources.csv_records import has_quoted_line_breaks, whole_records
+from orderloom.schemas import Input, Schema
+from orderloom.scratch import materialize_observed
+from orderloom.sources.csv_records import fields_of, whole_records
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Up to this size a file is read by one task, which needs no search for its record boundaries.
-SINGLE_TASK_BYTES = 256 * 2**20
+# The headers of up to so many files are sent to every task.
+_BROADCAST_HEADERS = 200_000
 
 # Keeps every written part small enough for the one task that will read it back.
 _ROWS_PER_PART = 1_000_000
@@ -63,40 +62,39 @@ def find_export(spark: SparkSession, folder: str, keyword: str) -> str | None:
 
 
 def read_export(spark: SparkSession, path: str, export: Input) -> DataFrame:
-    """Read those of an export's columns that a file has, by header name.
+    """Parse and store those of an export's columns that a file has, by header name.
 
-    `path` may also be a folder of parts that all have the same header and line ending.
+    `path` may be a folder of parts. Each is bound by its own header, and a column counts only if
+    all have it. Empty lines are skipped and short records end in nulls. A record with more values
+    than its header has names is an error.
     """
-    lines = spark.read.text(literal_path(path), lineSep="\n")
-    first = lines.select("value", _bare_line().alias("header")).where("header != ''").first()
-    if first is None:
-        return lines.limit(0).select()
-    header = next(csv.reader([first.header]))
-    names = [
-        name if name in export.types and name not in header[:position] else f"_extra{position}"
-        for position, name in enumerate(header)
-    ]
-    ddl = as_ddl(dict.fromkeys(names, "string"))
-
-    reader = spark.read.options(**_DIALECT).schema(ddl)
-    is_large = filesystem.mean_file_bytes(spark, path) > SINGLE_TASK_BYTES
-    if is_large and not has_quoted_line_breaks(lines):
-        fields = reader.csv(literal_path(path))
-    elif is_large and (records := whole_records(lines)) is not None:
-        texts = records.select(_bare_line().alias("text"))
-        data = texts.where(~F.col("text").isin("", first.header))
-        fields = data.select(F.from_csv("text", ddl, {"escape": '"'}).alias("row")).select("row.*")
-    else:
-        # Left to guess the line ending, Spark would turn CRLF inside quotes into LF.
-        ending = "\r\n" if first.value.endswith("\r") else "\n"
-        fields = reader.csv(literal_path(path), multiLine=True, lineSep=ending)
-
-    present = [column for column in export.columns if column in names]
-    text = blank_missing_marks(fields.select(*present), present)
+    records = whole_records(spark.read.text(literal_path(path), lineSep="\n"))
+    places = (f"int(nullif(array_position(names, '{c}'), 0)) AS {c}" for c in export.columns)
+    headers, having = materialize_observed(
+        records.groupBy("file")
+        .agg(F.min(F.struct("place", "record")).alias("first"))
+        .withColumn("names", fields_of(F.col("first.record")))
+        .selectExpr("file", "first.place AS header_place", "size(names) AS width", *places),
+        **{column: F.count(column) for column in ("file", *export.columns)},
+    )
+    present = [column for column in export.columns if having[column] == having["file"] > 0]
+    if having["file"] <= _BROADCAST_HEADERS:
+        headers = F.broadcast(headers)
+
+    surplus = "concat_ws('', slice(fields, width + 1, size(fields))) != ''"
+    rows, seen = materialize_observed(
+        records.join(headers, "file")
+        .where("place > header_place")
+        .withColumn("fields", fields_of(F.col("record")))
+        .selectExpr(
+            f"if({surplus}, file, NULL) AS overlong",
+            *(f"get(fields, {column} - 1) AS {column}" for column in present),
+        ),
+        overlong=F.max("overlong"),
+    )
+    if seen["overlong"]:
+        raise MalformedInputError(f"{seen['overlong']} has a record that is longer than its header")
+    text = blank_missing_marks(rows.select(*present), present)
     return text.withColumns(
         {c: F.col(c).cast(export.types[c]) for c in export.pretyped if c in present}
     )
-
-
-def _bare_line() -> Column:
-    return F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}|\r\z", "")

@@ -1,79 +1,94 @@
-"""Cutting a large CSV file with quoted line breaks into records, in parallel.
+"""The one rule by which exported CSV is read, whatever a file's size.
 
-Spark's reader gives such a file to a single task, because a task that starts in the middle cannot
-tell whether it is inside quotes. But that follows from whether an odd number of quotes comes
-before, which is a running total over the file's blocks.
+A record ends at LF or CRLF outside quotes. A quote opens a field only as its first character, and
+is ordinary text elsewhere. Spark's own reader gives a file with quoted line breaks to one task,
+since a task that starts in the middle cannot tell whether it is inside quotes. But each line
+either keeps, flips or settles that state, so it follows from a running total over a file's blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.scratch import materialize
+from orderloom.errors import MalformedInputError
+from orderloom.scratch import materialize, materialize_observed
 
-_ODD_QUOTES = """(length(value) - length(replace(value, '"', ''))) % 2"""
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_FORMED = rf"\A\ufeff?+{_FIELD}(?:,{_FIELD})*+\r?\z"
+# Possessive quantifiers keep matching linear, and free of recursion on long texts.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
 
-def has_quoted_line_breaks(lines: DataFrame) -> bool:
-    """A field that spans lines leaves an odd number of quotes on the line where it opens."""
-    return not lines.where(f"{_ODD_QUOTES} = 1").isEmpty()
+def unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def whole_records(lines: DataFrame) -> DataFrame | None:
-    """Join a text scan's lines into one `value` per record.
+def fields_of(record: Column) -> Column:
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(raw, unquoted)).otherwise(F.split(record, ","))
 
-    Returns None if a quote stands in the middle of a field, since counting quotes then misleads.
-    """
-    placed = _placed(lines)
-    completed = F.expr("""if(starts_inside, '"', '') || value || if(ends_inside, '"', '')""")
-    if not placed.where(~completed.rlike(_WELL_FORMED)).isEmpty():
-        return None
-    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    rejoined = (
-        placed.where("starts_inside OR ends_inside")
-        .groupBy("file", "record")
-        .agg(F.array_join(in_order, "\n").alias("value"))
+
+def whole_records(text_scan: DataFrame) -> DataFrame:
+    """Every `record` that is not empty, with its `file` and its `place` there."""
+    lines = text_scan.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value",
     )
-    single = placed.where("NOT (starts_inside OR ends_inside)")
-    return single.select("value").union(rejoined.select("value"))
-
-
-def _placed(lines: DataFrame) -> DataFrame:
-    """Each line's `record` number within its file, and whether it starts or ends inside quotes."""
-
-    def before(value: str, groups: list[str], order: str) -> Column:
-        ordered = Window.partitionBy(*groups).orderBy(order)
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum(F.expr(value)).over(earlier))
-
-    block = ["file", "block"]
-    counted = materialize(
-        lines.selectExpr(
-            "value",
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            f"{_ODD_QUOTES} AS flip",
-        )
-        .withColumn("odd", (before("flip", block, "line") + F.col("flip")) % 2)
-        .withColumn("odd_before", before("odd", block, "line"))
-        .withColumn("even_before", before("1 - odd", block, "line"))
+    if not text_scan.where(_ends_inside(F.col("value"))).isEmpty():
+        lines = _rejoined(lines)
+    record = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return lines.where(record != "").select(
+        "file", F.struct("block", "line").alias("place"), record.alias("record")
     )
-    # Records end on a block's odd lines if it begins inside quotes, and else on its even lines.
-    blocks = (
-        counted.groupBy(*block)
-        .agg(*map(F.expr, ("sum(flip) AS flips", "sum(odd) AS odds", "sum(1 - odd) AS evens")))
-        .withColumn("open", before("flips", ["file"], "block") % 2)
-        .withColumn("records_before", before("if(open = 1, odds, evens)", ["file"], "block"))
+
+
+def _ends_inside(line: Column) -> Column:
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+
+
+def _states(steps: WindowSpec) -> dict[str, Column]:
+    """Chain rows that end inside quotes (1) or not (0), `from_0` and `from_1` at their start."""
+    flips = F.sum(F.expr("int(from_0 > from_1)")).over(steps)
+    settled = F.last(F.when(F.expr("from_0 = from_1"), F.col("from_0") + flips), True).over(steps)
+    return {f"from_{start}": (flips + F.coalesce(settled, F.lit(start))) % 2 for start in (0, 1)}
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has several."""
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    openings = {"from_0": F.col("value"), "from_1": F.concat(F.lit('"'), "value")}
+    traced = materialize(
+        lines.withColumns({name: _ends_inside(line).cast("int") for name, line in openings.items()})
+        .withColumns(_states(in_block))
+        .withColumns({f"began_{n}": F.lag(f"from_{n}", 1, n).over(in_block) for n in (0, 1)})
+        .withColumns({f"ended_{n}": F.sum(1 - F.col(f"from_{n}")).over(in_block) for n in (0, 1)})
     )
-    return counted.join(blocks, block).selectExpr(
-        "file",
-        "line",
-        "value",
-        "records_before + if(open = 1, odd_before, even_before) AS record",
-        "(odd + flip) % 2 != open AS starts_inside",
-        "odd != open AS ends_inside",
+    in_file = Window.partitionBy("file").orderBy("block")
+    ended = F.expr("if(open = 1, ended_1, ended_0)")
+    blocks, seen = materialize_observed(
+        traced.groupBy("file", "block")
+        .agg(*(F.max_by(c, "line").alias(c) for c in (*openings, "ended_0", "ended_1")))
+        .withColumn("closing", _states(in_file)["from_0"])
+        .withColumn("open", F.lag("closing", 1, 0).over(in_file))
+        .withColumn("before", F.sum(ended).over(in_file) - ended)
+        .withColumn("unclosed", F.isnull(F.lead("block").over(in_file)) & F.expr("closing = 1"))
+        .select("file", "block", "open", "before", "unclosed"),
+        unclosed=F.max(F.when(F.col("unclosed"), F.col("file"))),
+    )
+    if seen["unclosed"]:
+        raise MalformedInputError(f"{seen['unclosed']} ends inside a quoted field")
+
+    inside = F.expr("if(open = 1, from_1, from_0)")
+    is_part = inside + F.expr("if(open = 1, began_1, began_0)") > 0
+    placed = traced.join(blocks, ["file", "block"])
+    joined = (
+        placed.where(is_part)
+        .groupBy("file", F.col("before") + ended + inside)
+        .agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
+        .selectExpr("file", "parts[0].block", "parts[0].line", r"array_join(parts.value, '\n')")
     )
+    return placed.where(~is_part).select(*lines.columns).union(joined)

@@ -16,7 +16,7 @@ from orderloom.functions.measures import order_timeline
 from orderloom.functions.money import item_revenue
 from orderloom.functions.parsing import parse_columns
 from orderloom.schemas import Input
-from orderloom.scratch import materialize
+from orderloom.scratch import scratch_under
 from orderloom.session import concurrently
 from orderloom.sources.csv_files import find_export, read_export
 
@@ -31,13 +31,9 @@ class Inputs:
         self._opening: dict[Input, Lock] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, *, inspect: bool = True) -> Inputs:
-        """Read `<table name>.parquet` where it exists, or else a CSV file found by keyword.
-
-        Without `inspect`, Parquet files are trusted to have the declared columns, which saves
-        one Spark job per table.
-        """
-        return cls(spark, lambda table: _read_input(spark, str(folder), table, inspect))
+    def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
+        """Read `<table name>.parquet` where it exists, or else a CSV file found by keyword."""
+        return cls(spark, lambda table: _read_input(spark, str(folder), table))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[Input, DataFrame]) -> Inputs:
@@ -58,7 +54,9 @@ class Inputs:
         """An input before typing, with whichever columns it has."""
         with self._opening.setdefault(table, Lock()):
             if table not in self._opened:
-                self._opened[table] = self._read(table)
+                # A parsed CSV file must outlast the job that happens to open it first.
+                with scratch_under(self.spark, None):
+                    self._opened[table] = self._read(table)
         return self._opened[table]
 
     def raw(self, table: Input) -> DataFrame:
@@ -126,23 +124,20 @@ class Inputs:
 Source = str | os.PathLike | Inputs
 
 
-def open_inputs(spark: SparkSession, source: Source, *, inspect: bool = False) -> Inputs:
+def open_inputs(spark: SparkSession, source: Source) -> Inputs:
     """Accept either a folder or inputs that are open already."""
     if isinstance(source, Inputs):
         return source
-    return Inputs.from_folder(spark, source, inspect=inspect)
+    return Inputs.from_folder(spark, source)
 
 
-def _read_input(spark: SparkSession, folder: str, table: Input, inspect: bool) -> DataFrame:
+def _read_input(spark: SparkSession, folder: str, table: Input) -> DataFrame:
     parquet = child(folder, f"{table.name}.parquet")
     if filesystem.exists(spark, parquet):
-        reader = spark.read if inspect else spark.read.schema(table.raw_ddl)
-        return reader.parquet(literal_path(parquet))
+        return spark.read.parquet(literal_path(parquet))
     export = find_export(spark, folder, table.keyword)
     if export is None:
         raise MissingInputError(
             f"{folder} holds neither {table.name}.parquet nor a file like *{table.keyword}*.csv"
         )
-    # Jobs scan an input several times, for a few columns each; CSV is parsed only once.
-    fields = read_export(spark, export, table)
-    return materialize(fields) if fields.columns else fields
+    return read_export(spark, export, table)

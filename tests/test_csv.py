@@ -12,7 +12,7 @@ from fnmatch import fnmatchcase
 import pytest
 
 from orderloom import Inputs, quality, schemas, warehouse
-from orderloom.errors import MissingColumnError, MissingInputError
+from orderloom.errors import MalformedInputError, MissingColumnError, MissingInputError
 from orderloom.functions.parsing import MISSING_MARKS
 from orderloom.quality.exports import SCAN_PROBLEMS
 from orderloom.sources import csv_files
@@ -154,8 +154,7 @@ def test_an_export_is_found_by_keyword_and_read_by_header(spark, tmp_path, endin
 
 
 @pytest.fixture
-def read_as_large(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "SINGLE_TASK_BYTES", 10_000)
+def read_as_large(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10000")
@@ -183,6 +182,48 @@ def test_a_stray_quote_does_not_derail_a_large_export(read_as_large):
     header = ",".join(schemas.SELLERS.columns)
     sellers = read_as_large(f'{header}\na,1,5" disk,AA\n' + as_csv(rows, "\n"))
     assert sorted(rows_of(sellers)) == [("a", "1", '5" disk', "AA"), *rows]
+    assert sellers.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+HEADER = ",".join(schemas.SELLERS.columns)
+
+
+@pytest.mark.parametrize("block_bytes", ["7", "1g"])
+@pytest.mark.parametrize("city", ["one line", 'three\n""\nlines'])
+def test_the_same_rows_come_whatever_the_size_of_a_task(spark, tmp_path, block_bytes, city):
+    parts = tmp_path / "sellers.csv"
+    parts.mkdir()
+    (parts / "crlf_header").write_bytes(f'{HEADER}\r\na,1,"a\rb",AA\nb,2,"{city}",BB\n'.encode())
+    (parts / "lf_header").write_bytes(f'{HEADER}\nc,3,5" disk,CC\r\n{HEADER}\r\n  \r\n'.encode())
+    (parts / "reordered").write_text(",".join(reversed(schemas.SELLERS.columns)) + "\nDD,x,4,d,")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    assert_same_rows(
+        csv_files.read_export(session, str(parts), schemas.SELLERS),
+        [
+            ("a", "1", "a\rb", "AA"),
+            ("b", "2", city.replace('""', '"'), "BB"),
+            ("c", "3", '5" disk', "CC"),
+            tuple(schemas.SELLERS.columns),
+            ("  ", None, None, None),
+            ("d", "4", "x", "DD"),
+        ],
+    )
+
+
+def test_a_header_does_not_set_the_line_ending_of_the_records(spark, tmp_path):
+    records = "".join(f"s{n},{n},city,AA\n" for n in range(1_000))
+    (tmp_path / "sellers.csv").write_bytes(f"{HEADER}\r\n{records}".encode())
+    assert len(sellers_in(spark, tmp_path)) == 1_000
+
+
+@pytest.mark.parametrize(
+    ("records", "problem"), [("a,1,x,AA,lost", "longer than"), ('a,1,"x,AA\nb,2', "ends inside")]
+)
+def test_a_file_that_would_lose_values_is_refused_by_name(spark, tmp_path, records, problem):
+    (tmp_path / "sellers.csv").write_text(f"{HEADER}\n{records}\n")
+    with pytest.raises(MalformedInputError, match=f"sellers.csv .*{problem}"):
+        sellers_in(spark, tmp_path)
 
 
 @pytest.mark.parametrize("content", ["", "seller_id,seller_city\ns1,alpha\n"])
