@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import SECONDS_PER_DAY, seconds_between, wall_clock
-from orderloom.models.features import clamped, positive_probability, with_features
+from orderloom.models.features import positive_probability, with_features
 from orderloom.models.routes import ROUTE_FEATURES, Routes
 from orderloom.models.store import ModelStore
 from orderloom.operators.skew import lookup_join
@@ -37,8 +37,6 @@ _OUTCOMES = {SELLER_RECORDS: "handover", STATE_RECORDS: "transit"}
 # A track record is diluted with this many average orders, so that a short one counts for little.
 _PRIOR_ORDERS = 2
 
-_LONGEST_DAYS = 365
-
 _IS_LATE = "nvl2(late_delivery_days, is_late_delivery, NULL)"
 _LOG_DAYS_TAKEN = "if(delivery_days >= 0, ln(1 + delivery_days), NULL)"
 
@@ -95,13 +93,13 @@ def delivery_days_prediction(
     model = store.current()
     orders = _new_orders(parcels, model.table)
     scored = model.predict(LinearRegressionModel, orders, F.col("prediction"), F.col("promise"))
-    days = clamped("exp(predicted) - 1", 0, _LONGEST_DAYS)
+    days = "greatest(exp(predicted) - 1, 0)"
     return scored.selectExpr("order_id", "delivery_days", f"{days} AS predicted_days")
 
 
 def _log_days(start: str, end: str) -> Column:
     days = seconds_between(start, end) / SECONDS_PER_DAY
-    return F.when(days.between(0, _LONGEST_DAYS), F.log1p(days))
+    return F.when(days >= 0, F.log1p(days))
 
 
 def _parcels(inputs: Inputs, cutoff: str, label: str) -> DataFrame:

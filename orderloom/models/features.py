@@ -18,8 +18,3 @@ def with_features(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
 def positive_probability() -> Column:
     """A classifier's probability for the label 1; even odds if it does not know that label."""
     return F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.5))
-
-
-def clamped(value: str, low: float, high: float) -> str:
-    """SQL that limits a value, so that one absurd row cannot dominate a fit; null becomes `low`."""
-    return f"least(greatest({value}, {low}), {high})"

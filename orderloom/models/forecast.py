@@ -6,9 +6,10 @@ fitted to the whole marketplace, and the result is shared out by each state's re
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
-from statistics import fmean, median
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,36 +20,45 @@ from orderloom.scratch import materialize_observed
 from orderloom.sources.inputs import Source, open_inputs
 
 _WEEK = 7
-_FITTED_WEEKS = 12
 
 # In a state's share, an order of this many days ago counts half as much as one of today.
 _HALF_WEIGHT_AGE = 120
 
 
-def extend_series(history: list[float], horizon: int) -> list[float]:
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    running = np.cumsum(weights[order])
+    return float(values[order][np.searchsorted(running, running[-1] / 2)]) if len(order) else 0.0
+
+
+def extend_series(history: list[float], horizon: int, half_life_weeks: float = 6) -> list[float]:
     """Continue whole weeks of daily counts by a straight trend times a factor per weekday.
 
-    Slope (Theil-Sen), level and factors are medians, so that a peak day bends none of them.
+    Slope (Theil-Sen), level and factors are weighted medians, so that a peak day bends none of
+    them. Every week counts, with a weight that halves every `half_life_weeks` into the past.
     """
-    weeks = [history[start : start + _WEEK] for start in range(0, len(history), _WEEK)]
-    levels = [fmean(week) for week in weeks]
-    if not any(levels):
+    weeks = np.reshape(history, (-1, _WEEK))
+    levels, ages = weeks.mean(axis=1), np.arange(len(weeks), 0, -1)
+    if not levels.any():
         return [0.0] * horizon
-    slopes = [(levels[b] - levels[a]) / (b - a) for b in range(len(levels)) for a in range(b)]
-    slope = median(slopes or [0.0])
-    first_level = median(level - slope * week for week, level in enumerate(levels))
-    factors = [
-        median(week[day] / level for week, level in zip(weeks, levels) if level)
-        for day in range(_WEEK)
-    ]
-    return [
-        max(first_level + slope * (len(weeks) + day // _WEEK), 0.0) * factors[day % _WEEK]
-        for day in range(horizon)
-    ]
+    weights = 0.5 ** (ages / half_life_weeks)
+    # Pairing the weeks that lie a power of two apart keeps a long history cheap.
+    earlier, power = np.nonzero(ages[:, None] > 2 ** np.arange(len(weeks).bit_length()))
+    later = earlier + 2**power
+    slopes = (levels[later] - levels[earlier]) / (later - earlier)
+    slope = _weighted_median(slopes, weights[earlier] * (later - earlier))
+    level = _weighted_median(levels + slope * ages, weights)
+    busy = levels > 0
+    factors = [_weighted_median(day[busy] / levels[busy], weights[busy]) for day in weeks.T]
+    return [max(level + slope * (n // _WEEK), 0.0) * factors[n % _WEEK] for n in range(horizon)]
 
 
 def daily_order_forecast(
-    spark: SparkSession, source: Source, start: str = defaults.FORECAST_START, days: int = 28
+    spark: SparkSession,
+    source: Source,
+    start: str = defaults.FORECAST_START,
+    days: int = 28,
+    half_life_weeks: float = 6,
 ) -> DataFrame:
     """Forecast and actual orders for `days` days from `start`, per state with earlier orders."""
     inputs = open_inputs(spark, source)
@@ -62,12 +72,11 @@ def daily_order_forecast(
         .withColumn("age", age)
         .withColumn("weight", weight),
         weight=F.sum("weight"),
-        oldest=F.max("age"),
     )
-    fitted_days = _WEEK * min(max((seen["oldest"] or 0) // _WEEK, 1), _FITTED_WEEKS)
-    recent = daily.where(F.col("age").between(1, fitted_days)).groupBy("age").sum("actual_orders")
-    totals = dict(recent.collect())
-    outlook = extend_series([totals.get(ago, 0) for ago in range(fitted_days, 0, -1)], days)
+    totals = dict(daily.where("age > 0").groupBy("age").sum("actual_orders").collect())
+    fitted_days = _WEEK * math.ceil(max(totals, default=1) / _WEEK)
+    history = [totals.get(ago, 0) for ago in range(fitted_days, 0, -1)]
+    outlook = extend_series(history, days, half_life_weeks)
     marketplace = literal_array(
         [{"date": str(first_day + timedelta(n)), "orders": x} for n, x in enumerate(outlook)],
         "date date, orders double",

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import wall_clock
-from orderloom.models.features import clamped, with_features
+from orderloom.models.features import with_features
 from orderloom.models.routes import ROUTE_FEATURES, Routes
 from orderloom.models.store import ModelStore
 from orderloom.operators.skew import lookup_join
@@ -19,19 +19,22 @@ from orderloom.sources.inputs import Inputs, Source, open_inputs
 
 # Carriers charge a bulky parcel as if this many cubic centimetres weighed a kilogram.
 _CUBIC_CM_PER_KG = 6_000
-_HEAVIEST_KG = 100
 
 _LINE = ("order_id", "product_id", "seller_id")
 _FEATURES = (
     *ROUTE_FEATURES,
     "ln(1 + billed_kg)",
-    "sqrt(billed_kg)",
+    "ln(10 + billed_kg)",
     "ln(1 + kg)",
     "int(billed_kg = 0)",
     "ln(1 + billed_kg) * sqrt(coalesce(km, 0) / 1000)",
 )
 
 
+def _known_or_zero(weight: str) -> Column:
+    return F.expr(f"if({weight} > 0 AND {weight} < double('inf'), {weight}, 0)")
+
+
 def _charged_lines(inputs: Inputs, cutoff: str) -> DataFrame:
     routes = Routes(inputs)
     charged = inputs.items.where("freight_value > 0").dropna(subset=_LINE)
@@ -51,7 +54,7 @@ def _charged_lines(inputs: Inputs, cutoff: str) -> DataFrame:
             "freight",
             "km",
             "leaves_state",
-            *(F.expr(clamped(kg, 0, _HEAVIEST_KG)).alias(kg) for kg in ("kg", "billed_kg")),
+            *(_known_or_zero(kg).alias(kg) for kg in ("kg", "billed_kg")),
             (F.col(PURCHASED_AT) < wall_clock(cutoff)).alias("is_past"),
         )
     )
@@ -79,7 +82,8 @@ def freight_outliers(
     scored = store.current().predict(
         LinearRegressionModel, lines.where("NOT is_past"), F.col("prediction"), F.lit(0.0)
     )
-    expected = f"exp({clamped('predicted', -50, 50)}) AS expected_freight"
+    # Beyond these powers a double is zero or infinite.
+    expected = "exp(least(greatest(predicted, -700), 700)) AS expected_freight"
     return scored.selectExpr(*_LINE, "freight", expected).withColumn(
         "is_outlier", F.col("freight") > F.col("expected_freight") * factor
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,19 +16,16 @@ from orderloom.functions.text import words
 from orderloom.models.features import positive_probability
 from orderloom.models.store import ModelStore
 from orderloom.operators.frames import literal_frame
-from orderloom.operators.skew import on_all_cores
+from orderloom.operators.skew import lookup_join, on_all_cores
 from orderloom.schemas import UNKNOWN
-from orderloom.scratch import materialize_counted, output_folder
+from orderloom.scratch import materialize, materialize_counted, output_folder
 from orderloom.sources.inputs import Source, open_inputs
 
 _HASHED_WORDS = 2**16
 
-_VOCABULARY = 5_000
 _FEWEST_REVIEWS = 3
 # Words in more than this share of the comments are taken for fillers, in whatever language.
 _FILLER_SHARE = 0.1
-_TOPIC_UPDATES = 20
-_COMMENTS_PER_UPDATE = 5_000
 _TERMS_SHOWN = 8
 _TOPIC_COLUMNS = (
     "review_month string, topic int, top_terms string, reviews bigint, share_pct double, "
@@ -77,41 +74,60 @@ def review_text_classifier(
     )
 
 
-def review_topics(spark: SparkSession, source: Source, topics: int = 8) -> DataFrame:
+def review_topics(
+    spark: SparkSession, source: Source, topics: int = 8, passes: int = 15, features: int = 2**15
+) -> DataFrame:
     """Find recurring themes in the comments with LDA, and follow their share month by month.
 
     A comment counts towards the theme that is strongest in it, in the month in which its review
     was created. Comments made only of filler words and rare words fall under topic 0. Each theme
     is shown with its leading terms and the mean score of its reviews.
+
+    Each of the `passes` reads every comment. All other words are hashed into `features` columns,
+    so none is left out; a column is named after its commonest word.
     """
     reviews = open_inputs(spark, source).reviews
     comments, count = materialize_counted(
         reviews.where("coalesce(review_comment_title, review_comment_message) IS NOT NULL").select(
+            F.monotonically_increasing_id().alias("comment"),
             F.coalesce(month_of("review_creation_date"), F.lit(UNKNOWN)).alias("review_month"),
             F.when(is_scored(), F.col("review_score")).alias("score"),
             F.array_distinct(_comment_words()).alias("words"),
         )
     )
-    usage = comments.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(_FEWEST_REVIEWS, _FILLER_SHARE * count))
-    vocabulary = [row.word for row in telling.orderBy(F.desc("count"), "word").take(_VOCABULARY)]
-    if not vocabulary:
+    uses = comments.select("comment", F.explode("words").alias("word"))
+    usage = uses.groupBy("word").count()
+    telling, vocabulary_size = materialize_counted(
+        usage.where(F.col("count").between(_FEWEST_REVIEWS, _FILLER_SHARE * count))
+    )
+    if not vocabulary_size:
         return literal_frame(spark, [], _TOPIC_COLUMNS)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = vectorizer.transform(on_all_cores(comments))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features)
+    kept = lookup_join(uses, telling.select("word"), "word", "left_semi").groupBy("comment")
+    worded = comments.drop("words").join(
+        kept.agg(F.collect_list("word").alias("words")), "comment", "left"
+    )
+    worded = materialize(worded.withColumn("words", F.coalesce("words", F.array())))
+    documents = hashing.transform(on_all_cores(worded, "comment"))
     model = LDA(
         k=topics,
         seed=0,
-        maxIter=_TOPIC_UPDATES,
-        learningOffset=1.0,
-        subsamplingRate=min(max(_COMMENTS_PER_UPDATE / count, 1 / _TOPIC_UPDATES), 1.0),
+        maxIter=passes,
+        learningOffset=0.01,
+        subsamplingRate=1.0,
         optimizeDocConcentration=False,
     ).fit(documents)
-    terms = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())
-    ]
+    leading = [topic.termIndices for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())]
+    names = dict(
+        hashing.transform(telling.withColumn("words", F.array("word")))
+        .withColumn("column", F.unwrap_udt("features")["indices"][0])
+        .where(F.col("column").isin([column for columns in leading for column in columns]))
+        .groupBy("column")
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .collect()
+    )
+    terms = [" ".join(names[n] for n in columns if n in names) for columns in leading]
     strongest = "if(array_max(mix) > 0, int(array_position(mix, array_max(mix))), 0)"
     in_month = F.sum("reviews").over(Window.partitionBy("review_month"))
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -308,3 +309,43 @@ def test_planted_topics_are_found_and_followed(spark, tmp_path):
     }
     assert {key: row.reviews for key, row in found.items()} == plan
     assert (found["01", "parcel"].share_pct, found["01", "parcel"].avg_score) == (75, 1)
+
+
+def test_the_forecast_learns_its_rhythm_from_weeks_long_past():
+    mondays = [70, 0, 0, 0, 0, 0, 0]
+    history = mondays * 40 + [10] * 7 * 12
+    assert extend_series(history, 7, half_life_weeks=1_000) == pytest.approx(mondays)
+    assert extend_series(history, 7, half_life_weeks=2) == pytest.approx([10] * 7)
+
+
+def test_a_theme_in_the_rarest_of_many_words_gets_a_topic(spark, tmp_path):
+    # The words are made up: 5,832 in four comments each, and a theme in only three.
+    common = ["".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    messages = [("01", " ".join(common[n::36])) for n in range(36)] * 4
+    messages += [("02", "zipper zigzag zone")] * 3
+    reviews = [
+        {"review_comment_message": text, "review_creation_date": f"2018-{month}-01 00:00:00"}
+        for month, text in messages
+    ]
+    folder = write_inputs(tmp_path, {schemas.REVIEWS: reviews})
+    topics = models.review_topics(spark, folder, passes=3).toPandas()
+    assert (topics.topic > 0).all() and topics.reviews.sum() == len(messages)
+
+
+def test_slow_deliveries_and_heavy_goods_are_learned_as_they_are(spark, tmp_path):
+    kilos = [5, 20, 50, 100, 200, 400, 800]
+    old = {schemas.PURCHASED_AT: "2016-01-01 00:00:00", schemas.DELIVERED_AT: "2017-05-15 00:00:00"}
+    new = {schemas.PURCHASED_AT: "2018-06-01 00:00:00"}
+    line = {"seller_id": "s", "price": "1"}
+    tables = {
+        schemas.ORDERS: [{"order_id": "old", **old}, {"order_id": "new", **new}],
+        schemas.PRODUCTS: [{"product_id": f"{kg}", "product_weight_g": f"{kg}e3"} for kg in kilos],
+        schemas.ITEMS: [
+            {"order_id": order, "product_id": f"{kg}", "freight_value": f"{10 + kg}", **line}
+            for order, kg in product(["old", "new"], kilos)
+        ],
+    }
+    folder = write_inputs(tmp_path, tables)
+    assert_same_rows(models.delivery_days_prediction(spark, folder), [("new", None, 500.0)])
+    charges = models.freight_outliers(spark, folder).toPandas()
+    assert list(charges.expected_freight) == pytest.approx(list(charges.freight), rel=0.05)
