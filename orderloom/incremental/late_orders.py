@@ -10,9 +10,9 @@ from orderloom.filesystem import child
 from orderloom.operators.frames import union_all
 from orderloom.operators.skew import lookup_join
 from orderloom.schemas import Input
-from orderloom.scratch import output_folder
 from orderloom.session import concurrently
 from orderloom.sources.inputs import Source, open_inputs
+from orderloom.sources.provenance import resumable_folder
 from orderloom.sources.versions import Versions
 
 LOADED, RELEASED, WAITING = "loaded", "released", "waiting"
@@ -53,10 +53,12 @@ class GatedTable:
 def quarantine_replay(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the child tables, then release the rows whose orders the change feed brings.
 
-    Reports the stored rows and orders that were loaded at once, released later or still wait.
+    Reports the stored rows and orders that were loaded at once, released later or still wait. A
+    later run on the same output may bring other updates, but no other first load.
     """
     inputs = open_inputs(spark, source)
-    folder = output_folder(spark, output)
+    children = (schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS)
+    folder = resumable_folder(inputs, output, "quarantine_replay", *children, schemas.ORDERS)
 
     def load_and_replay(table: Input) -> DataFrame:
         gated = GatedTable(spark, folder, table)
@@ -65,7 +67,6 @@ def quarantine_replay(spark: SparkSession, source: Source, output: str | None =
         stored = gated.admitted().unionByName(gated.quarantine())
         return stored.selectExpr(f"'{table.name}' AS table_name", "outcome", "order_id")
 
-    children = (schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS)
     return (
         union_all(concurrently(spark, load_and_replay, children).values())
         .groupBy("table_name", "outcome")

@@ -12,10 +12,11 @@ from orderloom import defaults, schemas
 from orderloom.errors import MissingInputError
 from orderloom.filesystem import child
 from orderloom.functions.dates import month_of, wall_clock
+from orderloom.operators.keys import narrowed
 from orderloom.operators.ordering import first_per_group, sort_evenly
 from orderloom.schemas import MONTH, PURCHASED_AT, Schema
-from orderloom.scratch import output_folder
 from orderloom.sources.inputs import Source, open_inputs
+from orderloom.sources.provenance import resumable_folder
 from orderloom.sources.versions import Versions
 
 _ROW = Schema(
@@ -80,18 +81,20 @@ class OrderStore:
         """The rows that typed updates would replace or add.
 
         An update that is not newer than the stored row is left out, so repeats and the order of
-        batches do not matter.
+        batches do not matter. Only the named orders' versions are read, from files sorted by order.
         """
-        stored = self.read().selectExpr(
+        number, merges = self._current()
+        versions = self._snapshots.read([number]).unionByName(merges.read())
+        versions = versions.select("order_id", "action", "changed_at", "last_update_id")
+        stored = _newest(narrowed(versions, updates, "order_id")).selectExpr(
             "order_id",
             "action AS stored_action",
             "struct(changed_at, last_update_id) AS stored_version",
         )
-        named = updates.select("order_id").distinct()
         action = "if(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"
         return (
             winning_updates(updates)
-            .join(stored.join(named, "order_id", "left_semi"), "order_id", "left")
+            .join(stored, "order_id", "left")
             .where("stored_version IS NULL OR struct(changed_at, last_update_id) > stored_version")
             .withColumn("action", F.expr(action))
             .selectExpr(*_ROW.columns)
@@ -132,11 +135,12 @@ def order_upsert(
 ) -> DataFrame:
     """Merge the change feed, batch by batch, into the stored order table, and return that table.
 
-    The table is started from the raw orders if it does not exist yet. `action` tells whether an
-    order was kept, updated or inserted.
+    The table is started from the raw orders if it does not exist yet. A later run may bring other
+    updates, but not other orders. `action` tells whether an order was kept, updated or inserted.
     """
     inputs = open_inputs(spark, source)
-    table = OrderStore(spark, child(output_folder(spark, output), "orders"))
+    folder = resumable_folder(inputs, output, "order_upsert", schemas.ORDERS)
+    table = OrderStore(spark, child(folder, "orders"))
     if not table.exists():
         table.start_from(inputs.orders)
     for batch in batches_by_receipt(inputs.order_updates, boundaries):

@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import is_small
+
+# Up to so many keys go into a scan's filter, where they skip files and pages, or to every task.
+_FILTER_KEYS = 1_000
+_BROADCAST_KEYS = 1_000_000
+
 
 def _counted(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     return frame.groupBy(*key).agg(F.count("*").alias("row_count"))
@@ -22,3 +28,18 @@ def missing_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     """Non-null values of `key` that no parent has, with their `row_count` among the children."""
     counted = _counted(children.where(f"{key} IS NOT NULL"), [key])
     return counted.join(parents.select(key), key, "left_anti")
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A table ready to be joined to a batch: cut to the batch's keys without being shuffled.
+
+    An outer join cannot broadcast the batch, and would shuffle the whole table. The table is left
+    whole if it is small, or if the batch has too many keys to send around.
+    """
+    if is_small(table):
+        return table
+    keys = batch.select(key).dropna().distinct()
+    count = keys.count()
+    if count <= _FILTER_KEYS:
+        return table.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    return table.join(F.broadcast(keys), key, "left_semi") if count <= _BROADCAST_KEYS else table

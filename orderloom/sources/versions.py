@@ -25,6 +25,7 @@ class Versions:
         self.spark = spark
         self.folder = folder
         self.ddl = ddl
+        self._next = 0
 
     def path(self, number: int) -> str:
         return child(self.folder, f"version={number}")
@@ -34,7 +35,11 @@ class Versions:
         return sorted(int(marker.split("/")[0].removeprefix("version=")) for marker in markers)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+        """The folder is listed once. After that, only newer versions are looked for."""
+        self._next = self._next or max(self.numbers(), default=-1) + 1
+        while self.has(self._next):
+            self._next += 1
+        return self._next
 
     def has(self, number: int) -> bool:
         return filesystem.exists(self.spark, child(self.path(number), _MARKER))
@@ -60,4 +65,4 @@ class Versions:
         return self.spark.read.schema(ddl).option("basePath", self.folder).parquet(*paths)
 
     def latest(self) -> DataFrame:
-        return self.read(self.numbers()[-1:]).drop("version")
+        return self.read(range(self.next_number())[-1:]).drop("version")

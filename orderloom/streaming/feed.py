@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,8 +20,6 @@ from orderloom.sources.versions import Versions
 REPLAY_BATCHES = 3
 
 _BYTES_PER_FILE = 2 * 2**20
-_BYTES_PER_STATE_PARTITION = 2 * 2**20
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,10 +35,6 @@ class Feed:
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.schema(self.table.raw_ddl).parquet(literal_path(self.folder))
 
-    def arrived(self) -> DataFrame:
-        """The rows that are there now, as a batch."""
-        return self.spark.read.schema(self.table.raw_ddl).parquet(literal_path(self.folder))
-
 
 def replay(inputs: Inputs, table: Input, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
     """Deal an input's rows out over files, so that a stream can be backfilled in `batches` steps.
@@ -61,46 +54,23 @@ class Schedule:
     """How a stream runs.
 
     Without an `interval`, such as "1 minute", it works through what has arrived and stops.
-    `state_partitions` defaults to the session's shuffle partitions, and is fixed for good by the
-    stream's first batch.
     """
 
     interval: str | None = None
-    state_partitions: int | None = None
-
-    @classmethod
-    def for_backlog(cls, feed: Feed) -> Schedule:
-        """Every state partition writes files in every batch, so a small backlog gets few."""
-        needed = math.ceil(estimated_bytes(feed.arrived()) / _BYTES_PER_STATE_PARTITION)
-        return cls(state_partitions=max(min(needed, shuffle_partitions(feed.spark)), 1))
 
     def start(
-        self,
-        stream: DataFrame,
-        folder: str,
-        write_batch: Callable[[DataFrame, int], None],
-        mode: str = "append",
+        self, stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start a stream that keeps its progress under `folder`, or resume it from there."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", child(folder, "progress"))
-            .trigger(**trigger)
-            .foreachBatch(write_batch)
-        )
-        with _shuffling_into(stream.sparkSession, self.state_partitions):
-            return writer.start()
+        writer = stream.writeStream.option("checkpointLocation", child(folder, "progress"))
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
 @contextmanager
-def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they change only for that moment."""
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, partitions or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame that one batch uses several times, and free it when the batch is done."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

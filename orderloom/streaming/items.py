@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import defaults, schemas
 from orderloom.filesystem import child
-from orderloom.functions.money import rounded_total
+from orderloom.functions.money import round2, rounded_total, total
+from orderloom.operators.keys import narrowed
 from orderloom.operators.ordering import top_k
-from orderloom.operators.skew import is_small, lookup_join
+from orderloom.operators.skew import lookup_join
 from orderloom.plans.links import dated_orders
 from orderloom.schemas import MONTH
-from orderloom.scratch import output_folder
+from orderloom.sources.batch_log import BatchLog
 from orderloom.sources.inputs import Inputs, Source, open_inputs
+from orderloom.sources.provenance import resumable_folder
 from orderloom.sources.versions import Versions
-from orderloom.streaming.feed import Feed, Schedule, replay
+from orderloom.streaming.feed import Feed, Schedule, cached, replay
 
 ACCEPTED = "accepted"
 
@@ -39,13 +41,10 @@ class ItemIngest:
 
     def start(self, feed: Feed, inputs: Inputs, schedule: Schedule = Schedule()) -> StreamingQuery:
         def write_batch(batch: DataFrame, number: int) -> None:
-            checked = _with_outcome(inputs.replacing(schemas.ITEMS, batch)).persist()
-            try:
+            with cached(_with_outcome(inputs.replacing(schemas.ITEMS, batch))) as checked:
                 is_accepted = F.col("outcome") == ACCEPTED
                 self._accepted.write(checked.where(is_accepted).drop("outcome"), number)
                 self._rejected.write(checked.where(~is_accepted), number)
-            finally:
-                checked.unpersist()
 
         return schedule.start(feed.stream(), self.folder, write_batch)
 
@@ -60,10 +59,7 @@ def _with_outcome(inputs: Inputs) -> DataFrame:
     marked = inputs.items
     for name, parent in _PARENTS.items():
         key = f"{name}_id"
-        ids = inputs.raw(parent).selectExpr(key, f"true AS has_{name}")
-        if is_small(inputs.items) and not is_small(ids):
-            # An outer join cannot broadcast the batch, and would shuffle the whole parent table.
-            ids = ids.join(inputs.items, key, "left_semi")
+        ids = narrowed(inputs.raw(parent).selectExpr(key, f"true AS has_{name}"), inputs.items, key)
         marked = lookup_join(marked, ids, key, "left", keys_from=inputs.items)
     reasons = (
         f"WHEN {name}_id IS NOT NULL AND has_{name} IS NULL THEN 'unknown_{name}'"
@@ -76,7 +72,8 @@ def _with_outcome(inputs: Inputs) -> DataFrame:
 def stream_item_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Stream the raw items through the ingest; report the stored rows, orders and revenue."""
     inputs = open_inputs(spark, source)
-    ingest = ItemIngest(spark, output_folder(spark, output))
+    tables = schemas.ITEMS, *_PARENTS.values()
+    ingest = ItemIngest(spark, resumable_folder(inputs, output, "stream_item_ingest", *tables))
     ingest.start(replay(inputs, schemas.ITEMS, ingest.folder), inputs).awaitTermination()
     return (
         ingest.accepted()
@@ -92,41 +89,52 @@ def stream_item_ingest(spark: SparkSession, source: Source, output: str | None =
 
 
 class SellerLeaderboard:
-    """Publishes each month's best sellers after every batch of items.
+    """Publishes the best sellers of the months that each batch of items touches.
 
-    The state holds every seller's monthly total, so one who drops out of the ranking can return,
-    and no item is too late.
+    A log holds every seller's monthly total, so one who drops out of the ranking can return, and
+    no item is too late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, size: int = defaults.RANKING_SIZE):
         self.folder = child(folder, "seller_leaderboard")
         self.size = size
-        self._rankings = Versions(
-            spark,
-            child(self.folder, "rankings"),
-            f"{MONTH} string, position int, seller_id string, revenue double, units_sold bigint",
+        sales = "seller_id string, revenue double, units_sold bigint"
+        self._totals = BatchLog(
+            spark, child(self.folder, "totals"), f"{MONTH} string, {sales}", MONTH, _seller_totals
         )
+        ranked = f"{MONTH} string, position int, {sales}, batch bigint"
+        self._rankings = BatchLog(spark, child(self.folder, "rankings"), ranked, MONTH, _newest)
 
     def start(self, feed: Feed, inputs: Inputs, schedule: Schedule = Schedule()) -> StreamingQuery:
-        items = inputs.replacing(schemas.ITEMS, feed.stream()).items.where("seller_id IS NOT NULL")
         months = dated_orders(inputs).select("order_id", MONTH)
-        totals = (
-            lookup_join(items, months, "order_id", keys_from=feed.arrived())
-            .groupBy(MONTH, "seller_id")
-            .agg(
-                rounded_total("item_revenue").alias("revenue"),
-                F.count("order_item_id").alias("units_sold"),
-            )
-        )
 
-        def publish(batch: DataFrame, _: int) -> None:
-            best_first = [F.desc("revenue"), "seller_id"]
-            self._rankings.append(top_k(batch, [MONTH], best_first, self.size))
+        def publish(batch: DataFrame, number: int) -> None:
+            dated = lookup_join(batch, narrowed(months, batch, "order_id"), "order_id")
+            with cached(_seller_totals(dated)) as added:
+                self._totals.add(added, number)
+                touched = [month for (month,) in added.select(MONTH).distinct().collect()]
+            totals = self._totals.read(number).where(F.col(MONTH).isin(touched))
+            totals = totals.withColumn("revenue", round2(F.col("revenue")))
+            best = top_k(totals, [MONTH], [F.desc("revenue"), "seller_id"], self.size)
+            self._rankings.add(best.withColumn("batch", F.lit(number).cast("bigint")), number)
 
-        return schedule.start(totals, self.folder, publish, "complete")
+        items = inputs.replacing(schemas.ITEMS, feed.stream()).items.where("seller_id IS NOT NULL")
+        units = "int(order_item_id IS NOT NULL) AS units_sold"
+        sales = items.selectExpr("order_id", "seller_id", "item_revenue AS revenue", units)
+        return schedule.start(sales, self.folder, publish)
 
     def read(self) -> DataFrame:
-        return self._rankings.latest()
+        return self._rankings.read().drop("batch")
+
+
+def _seller_totals(sales: DataFrame) -> DataFrame:
+    sums = total("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold")
+    return sales.groupBy(MONTH, "seller_id").agg(*sums)
+
+
+def _newest(rankings: DataFrame) -> DataFrame:
+    latest = F.max("batch").over(Window.partitionBy(MONTH))
+    return rankings.withColumn("latest", latest).where("batch = latest").drop("latest")
 
 
 def stream_seller_leaderboard(
@@ -134,7 +142,9 @@ def stream_seller_leaderboard(
 ) -> DataFrame:
     """Stream the raw items through the leaderboard, and return each month's ten best sellers."""
     inputs = open_inputs(spark, source)
-    board = SellerLeaderboard(spark, output_folder(spark, output))
-    feed = replay(inputs, schemas.ITEMS, board.folder)
-    board.start(feed, inputs, Schedule.for_backlog(feed)).awaitTermination()
+    folder = resumable_folder(
+        inputs, output, "stream_seller_leaderboard", schemas.ITEMS, schemas.ORDERS
+    )
+    board = SellerLeaderboard(spark, folder)
+    board.start(replay(inputs, schemas.ITEMS, board.folder), inputs).awaitTermination()
     return board.read()

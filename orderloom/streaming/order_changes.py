@@ -11,12 +11,12 @@ from orderloom.filesystem import child
 from orderloom.functions.dates import hour_of
 from orderloom.functions.measures import or_unknown, order_timeline
 from orderloom.incremental.order_store import OrderStore
-from orderloom.operators.skew import first_arrivals
+from orderloom.operators.keys import narrowed
 from orderloom.schemas import MONTH
-from orderloom.scratch import output_folder
+from orderloom.sources.batch_log import BatchLog
 from orderloom.sources.inputs import Inputs, Source, open_inputs
-from orderloom.sources.versions import Versions
-from orderloom.streaming.feed import Feed, Schedule, replay
+from orderloom.sources.provenance import resumable_folder
+from orderloom.streaming.feed import Feed, Schedule, cached, replay
 
 
 class CurrentOrders:
@@ -46,7 +46,8 @@ def stream_order_upsert(
 ) -> DataFrame:
     """Stream the change feed into the raw orders; return each order's status and lateness."""
     inputs = open_inputs(spark, source)
-    orders = CurrentOrders(spark, output_folder(spark, output))
+    tables = schemas.ORDER_UPDATES, schemas.ORDERS
+    orders = CurrentOrders(spark, resumable_folder(inputs, output, "stream_order_upsert", *tables))
     orders.start(replay(inputs, schemas.ORDER_UPDATES, orders.folder), inputs).awaitTermination()
     return orders.read().select(
         "order_id",
@@ -60,18 +61,21 @@ def stream_order_upsert(
 
 
 class StatusCounts:
-    """Publishes the number of status changes per hour after every batch.
+    """Keeps the number of status changes per hour. A batch writes only the hours it adds to.
 
     A watermark would drop late messages and forget ids whose repeat is still to come, so there is
-    none: the state keeps every update id.
+    none: a log keeps every update id.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = child(folder, "status_counts")
-        self._counts = Versions(
+        self._seen = BatchLog(spark, child(self.folder, "seen"), "update_id bigint", "update_id")
+        self._counts = BatchLog(
             spark,
             child(self.folder, "counts"),
             "hour_start timestamp_ntz, order_status string, updates bigint, late_updates bigint",
+            "hour_start",
+            _hourly_sums,
         )
 
     def start(self, feed: Feed, schedule: Schedule = Schedule()) -> StreamingQuery:
@@ -79,26 +83,36 @@ class StatusCounts:
             "update_id",
             hour_of("changed_at").alias("hour_start"),
             or_unknown("order_status").alias("order_status"),
-            F.expr("received_at > changed_at + INTERVAL 1 HOUR AS is_late"),
-        )
-        counts = (
-            first_arrivals(messages, "update_id", feed.arrived())
-            .groupBy("hour_start", "order_status")
-            .agg(F.count("*").alias("updates"), F.count_if("is_late").alias("late_updates"))
-        )
-        return schedule.start(
-            counts, self.folder, lambda batch, _: self._counts.append(batch), "complete"
+            F.lit(1).alias("updates"),
+            F.expr("if(received_at > changed_at + INTERVAL 1 HOUR, 1, 0) AS late_updates"),
         )
+        return schedule.start(messages, self.folder, self._write_batch)
 
     def read(self) -> DataFrame:
-        return self._counts.latest()
+        return self._counts.read()
+
+    def _write_batch(self, batch: DataFrame, number: int) -> None:
+        seen = narrowed(self._seen.read(number - 1), batch, "update_id")
+        # An anti join would be moved in front of the deduplication, and so meet every repeat.
+        marked = batch.dropDuplicates(["update_id"]).join(
+            seen.withColumn("is_seen", F.lit(True)), "update_id", "left"
+        )
+        with cached(marked.where("is_seen IS NULL")) as new:
+            self._seen.add(new.select("update_id"), number)
+            self._counts.add(_hourly_sums(new), number)
+
+
+def _hourly_sums(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("updates", "late_updates"))
+    return counts.groupBy("hour_start", "order_status").agg(*sums)
 
 
 def stream_status_counts(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Stream the change feed; count its messages, and the late ones, per hour and status."""
-    counts = StatusCounts(spark, output_folder(spark, output))
-    feed = replay(open_inputs(spark, source), schemas.ORDER_UPDATES, counts.folder)
-    counts.start(feed, Schedule.for_backlog(feed)).awaitTermination()
+    inputs = open_inputs(spark, source)
+    folder = resumable_folder(inputs, output, "stream_status_counts", schemas.ORDER_UPDATES)
+    counts = StatusCounts(spark, folder)
+    counts.start(replay(inputs, schemas.ORDER_UPDATES, counts.folder)).awaitTermination()
     return counts.read()

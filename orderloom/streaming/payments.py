@@ -9,24 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom import schemas
 from orderloom.filesystem import child
 from orderloom.functions.measures import or_unknown
-from orderloom.functions.money import rounded_total
-from orderloom.operators.skew import first_arrivals, lookup_join
+from orderloom.functions.money import round2, total
+from orderloom.operators.keys import narrowed
 from orderloom.schemas import MONTH
-from orderloom.scratch import output_folder
+from orderloom.sources.batch_log import BatchLog
 from orderloom.sources.inputs import Inputs, Source, open_inputs
+from orderloom.sources.provenance import resumable_folder
 from orderloom.sources.versions import Versions
-from orderloom.streaming.feed import Feed, Schedule, replay
+from orderloom.streaming.feed import Feed, Schedule, cached, replay
 
 
 class MonthlyRevenue:
     """Publishes payments, paying orders and revenue per purchase month after every batch.
 
-    Payments without a known, dated order fall under "unknown". No payment is too late, so the
-    state remembers the id of every order that has paid.
+    Payments without a known, dated order fall under "unknown". No payment is too late, so a log
+    keeps the id of every order that has paid. A batch is summed per order before it meets that log
+    and the orders, so no key can be hot.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = child(folder, "monthly_revenue")
+        self._paid = BatchLog(spark, child(self.folder, "paid"), "order_id string", "order_id")
         self._totals = Versions(
             spark,
             child(self.folder, "totals"),
@@ -34,28 +37,34 @@ class MonthlyRevenue:
         )
 
     def start(self, feed: Feed, inputs: Inputs, schedule: Schedule = Schedule()) -> StreamingQuery:
-        payments = inputs.replacing(schemas.PAYMENTS, feed.stream()).payments
-        # Streams have no distinct count, so an order's first payment is an event of its own.
-        events = payments.selectExpr("order_id", "true AS is_payment", "payment_value").unionByName(
-            first_arrivals(payments.select("order_id").dropna(), "order_id", feed.arrived()),
-            allowMissingColumns=True,
-        )
         months = inputs.orders.select("order_id", MONTH)
-        totals = (
-            lookup_join(events, months, "order_id", "left", keys_from=feed.arrived())
-            .groupBy(or_unknown(MONTH).alias(MONTH))
-            .agg(
-                F.count("is_payment").alias("payments"),
-                F.count_if(F.isnull("is_payment")).alias("paid_orders"),
-                rounded_total("payment_value").alias("revenue"),
-            )
-        )
-        return schedule.start(
-            totals, self.folder, lambda batch, _: self._totals.append(batch), "complete"
+
+        def publish(batch: DataFrame, number: int) -> None:
+            with cached(self.per_order(batch, months, number)) as orders:
+                self._paid.add(orders.where("paid_orders = 1").select("order_id"), number)
+                so_far = self._totals.read(range(number)[-1:]).drop("version")
+                totals = so_far.unionByName(orders.drop("order_id")).groupBy(MONTH)
+                counts = (F.sum(name).alias(name) for name in ("payments", "paid_orders"))
+                self._totals.write(totals.agg(*counts, total("revenue").alias("revenue")), number)
+
+        payments = inputs.replacing(schemas.PAYMENTS, feed.stream()).payments
+        return schedule.start(payments.select("order_id", "payment_value"), self.folder, publish)
+
+    def per_order(self, batch: DataFrame, months: DataFrame, number: int) -> DataFrame:
+        """What a batch adds for each order. `paid_orders` is 1 if the order had not paid before."""
+        earlier = self._paid.read(number - 1).withColumn("paid_before", F.lit(True))
+        return (
+            batch.groupBy("order_id")
+            .agg(F.count("*").alias("payments"), total("payment_value").alias("revenue"))
+            .join(narrowed(months, batch, "order_id"), "order_id", "left")
+            .join(narrowed(earlier, batch, "order_id"), "order_id", "left")
+            .withColumn("paid_orders", F.expr("int(order_id IS NOT NULL AND paid_before IS NULL)"))
+            .withColumn(MONTH, or_unknown(MONTH))
+            .drop("paid_before")
         )
 
     def read(self) -> DataFrame:
-        return self._totals.latest()
+        return self._totals.latest().withColumn("revenue", round2(F.col("revenue")))
 
 
 def stream_monthly_revenue(
@@ -63,7 +72,9 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Stream the raw payments, and return the last published totals per purchase month."""
     inputs = open_inputs(spark, source)
-    revenue = MonthlyRevenue(spark, output_folder(spark, output))
-    feed = replay(inputs, schemas.PAYMENTS, revenue.folder)
-    revenue.start(feed, inputs, Schedule.for_backlog(feed)).awaitTermination()
+    folder = resumable_folder(
+        inputs, output, "stream_monthly_revenue", schemas.PAYMENTS, schemas.ORDERS
+    )
+    revenue = MonthlyRevenue(spark, folder)
+    revenue.start(replay(inputs, schemas.PAYMENTS, revenue.folder), inputs).awaitTermination()
     return revenue.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,34 +11,43 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom import schemas
 from orderloom.filesystem import child
 from orderloom.functions.parsing import parse_columns
+from orderloom.operators.keys import narrowed
 from orderloom.operators.skew import lookup_join
 from orderloom.schemas import DELIVERED_AT
-from orderloom.scratch import output_folder
 from orderloom.session import concurrently
+from orderloom.sources.batch_log import BatchLog
 from orderloom.sources.inputs import Source, open_inputs
-from orderloom.sources.versions import Versions
-from orderloom.streaming.feed import Feed, Schedule, replay
+from orderloom.sources.provenance import resumable_folder
+from orderloom.streaming.feed import Feed, Schedule, cached, replay
 
 _ROW = schemas.Schema(
     "matches",
     "order_id string, delivered_at timestamp_ntz, review_id string, review_score int, "
     "answered_at timestamp_ntz",
 )
+_DELIVERY = ("order_id", "delivered_at")
+_ANSWER = ("order_id", "review_id", "review_score", "answered_at")
 
 
 class DeliveryReviews:
     """Pairs each delivery with the reviews answered within `days` after it.
 
     Either side may come first, by any margin. A stream-to-stream join would have to hold both
-    histories in executor state for ever, and all reviews of one order in a single task. So
-    arrivals are logged to a table, and each batch joins just the pairs that it completes.
+    histories in executor state for ever, and all reviews of one order in a single task. So each
+    side has a log, in which a batch looks up just the orders that its other side brings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 14):
         self.folder = child(folder, "delivery_reviews")
         self.days = days
-        self._arrivals = Versions(spark, child(self.folder, "arrivals"), _ROW.ddl)
-        self._matches = Versions(spark, child(self.folder, "matches"), _ROW.ddl)
+
+        def log(name: str, columns: Sequence[str]) -> BatchLog:
+            ddl = schemas.as_ddl({column: _ROW.types[column] for column in columns})
+            return BatchLog(spark, child(self.folder, name), ddl, "order_id")
+
+        self._deliveries = log("deliveries", _DELIVERY)
+        self._answers = log("answers", _ANSWER)
+        self._matches = log("matches", _ROW.columns)
 
     def start(self, orders: Feed, reviews: Feed, schedule: Schedule = Schedule()) -> StreamingQuery:
         deliveries = parse_columns(orders.stream(), schemas.ORDERS.types).selectExpr(
@@ -52,43 +63,41 @@ class DeliveryReviews:
 
     def read(self) -> DataFrame:
         """One row per match, and one with a null review for each delivery that has none so far."""
-        complete = self._matches.numbers()
-        matches = self._matches.read(complete).drop("version")
-        unreviewed = _deliveries(self._arrivals.read(complete)).join(
+        complete = self._matches.last_batch()
+        matches = self._matches.read(complete)
+        unreviewed = self._deliveries.read(complete).join(
             matches.select("order_id").distinct(), "order_id", "left_anti"
         )
         return matches.unionByName(unreviewed, allowMissingColumns=True)
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        self._arrivals.write(batch, number)
-        new = self._arrivals.read([number])
-        matches = self._pair(new, self._arrivals.read(range(number + 1)))
-        if number:
-            matches = matches.unionByName(self._pair(self._arrivals.read(range(number)), new))
-        self._matches.write(matches, number)
-
-    def _pair(self, reviews_from: DataFrame, deliveries_from: DataFrame) -> DataFrame:
-        answers = reviews_from.where("answered_at IS NOT NULL").drop("delivered_at")
+        with cached(batch):
+            deliveries = batch.where("delivered_at IS NOT NULL").select(*_DELIVERY)
+            answers = batch.where("answered_at IS NOT NULL").select(*_ANSWER)
+            self._deliveries.add(deliveries, number)
+            self._answers.add(answers, number)
+            delivered = narrowed(self._deliveries.read(number), answers, "order_id")
+            waiting = narrowed(self._answers.read(number - 1), deliveries, "order_id")
+            matches = self._pair(answers, delivered).union(self._pair(waiting, deliveries))
+            self._matches.add(matches, number)
+
+    def _pair(self, answers: DataFrame, deliveries: DataFrame) -> DataFrame:
         deadline = F.col("delivered_at") + F.make_dt_interval(F.lit(self.days))
         return (
-            lookup_join(answers, _deliveries(deliveries_from), "order_id")
+            lookup_join(answers, deliveries, "order_id")
             .where(F.col("answered_at").between(F.col("delivered_at"), deadline))
             .selectExpr(*_ROW.columns)
         )
 
 
-def _deliveries(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("delivered_at IS NOT NULL").select("order_id", "delivered_at")
-
-
 def stream_delivery_review_match(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Stream the raw orders and reviews; return every delivery with its reviews, if it got any."""
     inputs = open_inputs(spark, source)
-    matcher = DeliveryReviews(spark, output_folder(spark, output))
-    feeds = concurrently(
-        spark, lambda t: replay(inputs, t, matcher.folder), (schemas.ORDERS, schemas.REVIEWS)
-    )
+    tables = schemas.ORDERS, schemas.REVIEWS
+    folder = resumable_folder(inputs, output, "stream_delivery_review_match", *tables)
+    matcher = DeliveryReviews(spark, folder)
+    feeds = concurrently(spark, lambda table: replay(inputs, table, matcher.folder), tables)
     matcher.start(feeds[schemas.ORDERS], feeds[schemas.REVIEWS]).awaitTermination()
     return matcher.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -9,26 +10,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom import Inputs, schemas, streaming
+from orderloom.sources.batch_log import BatchLog
 from orderloom.streaming.feed import REPLAY_BATCHES, Feed, Schedule
 from orderloom.streaming.items import ItemIngest, SellerLeaderboard
 from orderloom.streaming.order_changes import StatusCounts
+from orderloom.streaming.payments import MonthlyRevenue
 from orderloom.streaming.review_matches import DeliveryReviews
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, frame_of, rows_of
 from tests.datasets import raw_table, write_inputs
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_a_resumed_stream_loses_and_doubles_nothing(spark, sample, tmp_path, monkeypatch, name):
     job, start, batches = getattr(streaming, name), Schedule.start, []
 
-    def start_and_stop_once(schedule, stream, folder, write_batch, *mode):
+    def start_and_stop_once(schedule, stream, folder, write_batch):
         def write_then_stop(batch, number):
             write_batch(batch, number)
             batches.append(number)
             if batches == [0, 1]:
                 raise InterruptedError("planned stop")
 
-        return start(schedule, stream, folder, write_then_stop, *mode)
+        return start(schedule, stream, folder, write_then_stop)
 
     monkeypatch.setattr(Schedule, "start", start_and_stop_once)
     with pytest.raises(StreamingQueryException, match="planned stop"):
@@ -68,7 +72,7 @@ def test_a_seller_who_drops_out_of_a_running_leaderboard_can_return(spark, tmp_p
     inputs = Inputs.from_folder(spark, write_inputs(tmp_path / "in", {schemas.ORDERS: [order]}))
     feed = new_feed(spark, schemas.ITEMS, tmp_path)
     board = SellerLeaderboard(spark, tmp_path, size=1)
-    stream = board.start(feed, inputs, Schedule("100 milliseconds", state_partitions=2))
+    stream = board.start(feed, inputs, Schedule("100 milliseconds"))
     leaders = []
     try:
         for n, (seller, price) in enumerate([("a", "5"), ("b", "7"), ("a", "3"), ("a", "-2")]):
@@ -121,3 +125,35 @@ def test_a_review_matches_whichever_side_arrives_first(spark, tmp_path):
         review("too late", "a", "2018-01-15 12:00:01"),
     )
     assert matches() == {("a", "just in time"), ("b", "at once")}
+
+
+def test_a_tiny_batch_filters_the_orders_and_keeps_all_partitions(strained, sample, tmp_path):
+    months = Inputs.from_folder(strained, sample).orders.select("order_id", schemas.MONTH)
+    payments = [("a", 1.0)] * 500 + [("b", 2.0)]
+    batch = frame_of(strained, payments, "order_id string, payment_value double")
+    plan = plan_of(MonthlyRevenue(strained, tmp_path).per_order(batch, months, 0))
+    assert re.search(r"PushedFilters: \[.*In\(order_id, \[a,b\]\)", plan)
+    assert set(re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", plan)) == {"4"}
+
+
+def test_a_log_is_read_from_few_folders_as_of_any_batch(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", "id")
+    for batch in [*range(17), 16]:
+        log.add(spark.range(batch, batch + 1, numPartitions=1), batch)
+    for batch, folders in {6: 7, 7: 1, 9: 3, 16: 3}.items():
+        rows = log.read(batch)
+        assert sorted(rows_of(rows)) == [(n,) for n in range(batch + 1)]
+        assert len({path.rpartition("/")[0] for path in rows.inputFiles()}) == folders
+
+
+def test_a_batch_republishes_only_the_months_that_it_touches(spark, tmp_path):
+    orders = [{"order_id": m, schemas.PURCHASED_AT: f"2018-{m}-01 10:00:00"} for m in ("01", "02")]
+    inputs = Inputs.from_folder(spark, write_inputs(tmp_path / "in", {schemas.ORDERS: orders}))
+    feed, board = new_feed(spark, schemas.ITEMS, tmp_path), SellerLeaderboard(spark, tmp_path)
+    sale = {"seller_id": "s", "price": "5", "freight_value": "0"}
+    for name, months in {"both": ["01", "02"], "one": ["02"]}.items():
+        deliver(feed, tmp_path, name, *({"order_id": month, **sale} for month in months))
+        board.start(feed, inputs).awaitTermination()
+    assert_same_rows(board.read()[schemas.MONTH, "revenue"], [("2018-01", 5.0), ("2018-02", 10.0)])
+    second = spark.read.parquet(f"{board.folder}/rankings/version=1")
+    assert rows_of(second.select(schemas.MONTH)) == [("2018-02",)]
