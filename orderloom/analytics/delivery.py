@@ -57,9 +57,11 @@ def delivery_curves(spark: SparkSession, source: Source) -> DataFrame:
 
     A mean over delivered orders flatters recent months, whose slow orders are still under way.
     This Kaplan-Meier estimate counts an open order for as long as it has been waiting, up to the
-    latest purchase date. Canceled orders and negative delivery times are left out.
+    latest purchase date. Canceled orders, negative delivery times and orders that count as
+    delivered without a readable time are left out.
     """
-    orders = dated_orders(open_inputs(spark, source)).where(~is_canceled())
+    untimed = F.expr("order_status <=> 'delivered' AND delivery_days IS NULL")
+    orders = dated_orders(open_inputs(spark, source)).where(~is_canceled() & ~untimed)
     spans, seen = materialize_observed(
         orders.groupBy(MONTH, "purchase_date", "delivery_days").count(),
         today=F.max(F.unix_date("purchase_date")),

@@ -49,9 +49,11 @@ def seller_settlement(spark: SparkSession, source: Source) -> DataFrame:
 
     An order's payments, with their interest and discounts, are shared between its sellers in
     proportion to their item revenue. Sellers whose part of an order is not above zero take none.
+    The share of items without a seller is shown as unattributed, under a null `seller_id`.
     """
     inputs = open_inputs(spark, source)
-    shipped = shipments(inputs, total("item_revenue").alias("billed"))
+    sold = inputs.items.where("order_id IS NOT NULL").groupBy("order_id", "seller_id")
+    shipped = sold.agg(total("item_revenue").alias("billed"))
     parts = materialize(shipped.where("billed > 0"))
     bills = parts.groupBy("order_id").agg(total("billed").alias("order_billed"))
     orders = with_paid(dated_orders(inputs), inputs).join(bills, "order_id")

@@ -3,6 +3,7 @@ WITH followed AS (
            coalesce(delivery_days, max(purchase_date) OVER () - purchase_date) AS waited
     FROM orders
     WHERE purchased_at IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+      AND (order_status IS DISTINCT FROM 'delivered' OR delivery_days IS NOT NULL)
 ), steps AS (
     SELECT purchase_year_month, days, count(*) AS waiting,
            count(*) FILTER (delivery_days = days) AS delivered

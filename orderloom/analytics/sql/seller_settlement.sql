@@ -2,7 +2,6 @@ WITH parts AS (
     SELECT purchase_year_month, order_id, seller_id, paid, sum(amount) AS part,
            sum(sum(amount)) OVER (PARTITION BY order_id) AS whole
     FROM dated_items
-    WHERE seller_id IS NOT NULL
     GROUP BY 1, 2, 3, 4
     HAVING sum(amount) > 0
 )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.functions.money import rounded_total
+from orderloom.functions.parsing import parse_columns
 from orderloom.operators.frames import union_all
 from orderloom.operators.keys import broken_keys, missing_keys
 from orderloom.schemas import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT, Input
@@ -86,13 +87,14 @@ def foreign_key_check(spark: SparkSession, source: Source) -> DataFrame:
 def repeated_rows_check(spark: SparkSession, source: Source) -> DataFrame:
     """Orders with identical item, payment or review rows, and the money that the copies add.
 
-    The build keeps repeated rows, so `surplus_amount` is in the reported revenues.
+    Rows are compared as written, before typing. The build keeps repeated rows, so `surplus_amount`
+    is in the reported revenues.
     """
     inputs = open_inputs(spark, source)
 
-    def check(table: Input, rows: DataFrame, amount: str) -> DataFrame:
-        copies = rows.groupBy(*rows.columns).count().where("count > 1")
-        return copies.selectExpr(
+    def check(table: Input, amount: str) -> DataFrame:
+        copies = inputs.raw(table).groupBy(*table.columns).count().where("count > 1")
+        return parse_columns(copies, table.types).selectExpr(
             f"'{table.name}' AS table_name",
             "order_id",
             "count - 1 AS surplus_rows",
@@ -100,9 +102,9 @@ def repeated_rows_check(spark: SparkSession, source: Source) -> DataFrame:
         )
 
     surplus = [
-        check(schemas.ITEMS, inputs.items, "item_revenue"),
-        check(schemas.PAYMENTS, inputs.payments, "payment_value"),
-        check(schemas.REVIEWS, inputs.reviews, "0D"),
+        check(schemas.ITEMS, "(price + freight_value)"),
+        check(schemas.PAYMENTS, "payment_value"),
+        check(schemas.REVIEWS, "0D"),
     ]
     return (
         union_all(surplus)
