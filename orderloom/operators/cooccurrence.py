@@ -5,21 +5,30 @@ items share t baskets, the smallest of those is not among the t - 1 largest bask
 item. So each item holds its t - 1 largest baskets back from the search for partners, and they are
 only looked up for the partners found elsewhere. A basket with a third of all rows is the largest
 of every item in it, and yields no candidate at all.
+
+Large baskets that remain are not paired up either, following Deng, Tao and Li (SIGMOD 2018). An
+item that is in only a few of them meets its like on t large baskets at once, so that every such
+meeting is a true pair.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import union_all
 from orderloom.operators.ordering import top_k
 from orderloom.operators.skew import lookup_join
 from orderloom.scratch import materialize, materialize_counted
 from orderloom.session import shuffle_partitions
 
 _ITEMS_PER_BLOCK = 256
+_LARGE_BASKET = 64
+
+# An item in up to so many large baskets is "sparse". It has at most 70 combinations of them.
+_FEW_LARGE_BASKETS = 8
 
 
 class Baskets:
@@ -34,19 +43,19 @@ class Baskets:
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Items `a` < `b` with their `shared` baskets, and `baskets_a` and `baskets_b` in all."""
-        sized = lookup_join(self._members, self._sizes.where("size > 1"), "basket")
-        searched = lookup_join(
-            sized, self._profiles(sized, min_shared), "item", keys_from=self._members
-        ).where("NOT array_contains(held_back, basket)")
-
         pair = ["item", "baskets", "partner", "partner_baskets"]
-        candidates = _meetings(searched).groupBy(*pair, "held_back").agg(F.count("*").alias("met"))
+        candidates = materialize(
+            self.meetings(min_shared)
+            .groupBy(*pair, "shared_large", "unchecked")
+            .agg(F.sum("met").alias("met"))
+            .withColumn("basket", F.explode_outer("unchecked"))
+            .drop("unchecked")
+        )
         members = self._members.selectExpr("basket", "item AS partner", "true AS found")
         return (
-            candidates.withColumn("basket", F.explode_outer("held_back"))
-            .join(members, ["basket", "partner"], "left")
+            lookup_join(candidates, members, ["basket", "partner"], "left")
             .groupBy(*pair)
-            .agg((F.max("met") + F.count("found")).alias("shared"))
+            .agg(F.expr("max(met + shared_large) + count(found) AS shared"))
             .where(F.col("shared") >= min_shared)
             .selectExpr(
                 "least(item, partner) AS a",
@@ -57,23 +66,69 @@ class Baskets:
             )
         )
 
+    def meetings(self, min_shared: int) -> DataFrame:
+        """The candidates: one row each time that an `item` meets a `partner`.
+
+        Their shared baskets are those in which they `met`, the `shared_large` ones if both are
+        sparse, and whichever of the `unchecked` ones hold the partner.
+        """
+        sized = lookup_join(self._members, self._sizes.where("size > 1"), "basket")
+        profiles = self._profiles(sized, min_shared)
+        in_baskets = (
+            lookup_join(sized, profiles, "item", keys_from=self._members)
+            .where("NOT array_contains(held_back, basket)")
+            .withColumn("aloof", F.expr(f"size > {_LARGE_BASKET} AND large IS NOT NULL"))
+        )
+        sparse = "large IS NOT NULL AND partner_large IS NOT NULL"
+        return union_all(
+            _meetings(places).selectExpr(
+                *("item", "baskets", "partner", "partner_baskets", f"{met} AS met"),
+                f"if({sparse}, size(array_intersect(large, partner_large)), 0) AS shared_large",
+                f"if({sparse}, array_except(held_back, large), held_back) AS unchecked",
+            )
+            for met, places in ((1, in_baskets), (0, _in_combinations(profiles, min_shared)))
+        )
+
     def _profiles(self, sized: DataFrame, min_shared: int) -> DataFrame:
-        """For items in enough baskets: the ones `held_back`, and the next largest as `cutoff`."""
-        largest = top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], min_shared)
+        """For items in enough baskets: the ones `held_back`, and the next largest as `cutoff`.
+
+        `large` lists a sparse item's large baskets, and is null for any other item.
+        """
+        wanted = max(min_shared, _FEW_LARGE_BASKETS + 1)
+        largest = top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], wanted)
+
+        def baskets_with(condition: str) -> Column:
+            return F.sort_array(F.collect_list(F.when(F.expr(condition), F.col("basket"))))
+
+        large = baskets_with(f"size > {_LARGE_BASKET}")
         is_cutoff = F.col("position") == min_shared
         profiles = largest.groupBy("item").agg(
-            F.sort_array(F.collect_list(F.when(~is_cutoff, F.col("basket")))).alias("held_back"),
+            baskets_with(f"position < {min_shared}").alias("held_back"),
+            F.when(F.size(large) <= _FEW_LARGE_BASKETS, large).alias("large"),
             F.max(F.when(is_cutoff, F.struct("size", "basket", "item"))).alias("cutoff"),
         )
         totals = self._members.groupBy("item").agg(F.count("*").alias("baskets"))
         return materialize(profiles.where("cutoff IS NOT NULL").join(totals, "item"))
 
 
+def _in_combinations(profiles: DataFrame, count: int) -> DataFrame:
+    """Each combination of `count` large baskets as a `basket` of the sparse items in them."""
+    masks = f"filter(sequence(1, shiftleft(1, size(large)) - 1), mask -> bit_count(mask) = {count})"
+    members = materialize(
+        profiles.where(f"size(large) >= {count}")
+        .withColumn("mask", F.explode(F.expr(masks)))
+        .withColumn("basket", F.expr("filter(large, (basket, n) -> getbit(mask, n) = 1)"))
+        .withColumn("aloof", F.lit(False))
+    )
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return lookup_join(members, sizes.where("size > 1"), "basket")
+
+
 def _meetings(searched: DataFrame) -> DataFrame:
     """One row for each basket in which an `item` meets a `partner` with a higher cutoff.
 
-    Any further basket of the two is then one that `item` held back. Should a large basket remain,
-    its items are hashed into blocks and each two blocks meet in a task of their own.
+    Any further basket of the two is then one that `item` held back. Two `aloof` members do not
+    meet. A large basket's items are hashed into blocks, and each two blocks get their own task.
     """
     most_blocks = 2 * math.ceil(math.sqrt(shuffle_partitions(searched.sparkSession)))
     blocks = f"int(least(ceil(size / {_ITEMS_PER_BLOCK}), {most_blocks}))"
@@ -89,6 +144,11 @@ def _meetings(searched: DataFrame) -> DataFrame:
         "item AS partner",
         "baskets AS partner_baskets",
         "cutoff AS partner_cutoff",
+        "large AS partner_large",
+        "aloof AS partner_aloof",
+    )
+    open_to = f"if(aloof OR size <= {_LARGE_BASKET}, array(false), array(false, true))"
+    meetings = tiled.withColumn("partner_aloof", F.explode(F.expr(open_to))).join(
+        partners, ["basket", "block", "partner_block", "partner_aloof"]
     )
-    meetings = tiled.join(partners, ["basket", "block", "partner_block"])
     return meetings.where("cutoff < partner_cutoff")

@@ -182,6 +182,27 @@ def test_a_basket_holding_every_item_is_not_paired_up(spark):
     assert rows_of(pairs.groupBy(F.expr("b - a"), "shared").count()) == [(1, 3, 50_000)]
 
 
+def test_items_in_three_large_baskets_meet_only_their_true_partners(spark):
+    """Each basket has 1,000 items, so pairing up even the smallest would take five million rows."""
+    carts = "explode(array(id % 10, 10 + id DIV 10 % 10, 20 + id DIV 100 % 10)) AS cart"
+    baskets = Baskets(spark.range(10_000).selectExpr(carts, "id"), "cart", "id")
+    pairs = baskets.frequent_pairs(3).groupBy(F.expr("(b - a) % 1000"), "shared").count()
+    assert rows_of(pairs) == [(0, 3, 45_000)]
+    assert baskets.meetings(3).count() == 45_000
+
+
+def test_items_in_few_and_in_many_large_baskets(spark, chance):
+    baskets = [[*range(chance.randint(4, 9)), *chance.sample(range(9, 300), 70)] for _ in range(24)]
+    baskets += [chance.sample(range(300), 5) for _ in range(300)]
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    found = Baskets(frame_of(spark, rows, "cart bigint, thing bigint"), "cart", "thing")
+    assert_same_rows(
+        found.frequent_pairs(3).select("a", "b", "shared"),
+        [(a, b, n) for (a, b), n in shared.items() if n >= 3],
+    )
+
+
 def test_components_of_a_chain_a_star_and_scattered_edges(session, chance):
     edges = [(n, n + 1) for n in range(200)] + [(1_500, n) for n in range(1_000, 1_400)]
     edges += [tuple(chance.sample(range(2_000, 2_300), 2)) for _ in range(150)]
