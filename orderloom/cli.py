@@ -11,13 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom import defaults, schemas
 from orderloom.errors import ConfigurationError, KeyViolationError, OrderloomError
 from orderloom.filesystem import child, literal_path
 from orderloom.functions.dates import checked_month
 from orderloom.jobs import JOBS
 from orderloom.plans.reports import latest_month
 from orderloom.reports.dashboard import Dashboard
-from orderloom.reports.management import warehouse_report
+from orderloom.reports.management import warehouse_report, write_warehouse_report
 from orderloom.session import build_session
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.jdbc import Database
@@ -35,7 +36,7 @@ def _show(frame: DataFrame) -> None:
 
 
 def _write_report(warehouse: Warehouse, output: str, month: str | None) -> None:
-    report = warehouse_report(warehouse, output, month)
+    report = write_warehouse_report(warehouse, output, month)
     _show(report.orderBy(report.section.desc(), "position"))
     if month := month or latest_month(report):
         _show(headline_figures(warehouse, month))
@@ -62,6 +63,17 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _write_report(Warehouse(spark, args.warehouse), args.output, args.month)
 
 
+def _figures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a month's trend, best sellers and best products from the warehouse; write nothing."""
+    warehouse = Warehouse(spark, args.warehouse)
+    month = args.month or latest_month(warehouse.read(schemas.MONTHLY_KPIS))
+    if month is None:
+        raise ConfigurationError(f"The warehouse in {warehouse.folder} has no month to report")
+    report = warehouse_report(spark, warehouse, None, month, args.trend_months, args.ranking_size)
+    rows = args.trend_months + 2 * args.ranking_size
+    report.orderBy(report.section.desc(), "position").show(rows, truncate=False)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the six dashboard datasets from the warehouse."""
     dashboard = Dashboard(spark, args.output)
@@ -79,7 +91,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the warehouse's twelve tables to a relational database."""
+    """Copy the warehouse's twelve tables to a relational database, with keys and indexes."""
     publish_warehouse(Warehouse(spark, args.warehouse), Database.at(args.jdbc_url))
 
 
@@ -140,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--resume", action="store_true", help="keep what a stopped load finished")
     load.add_argument("--database", help="the catalog database to register the tables in")
     command(_report, "warehouse", "output").add_argument("--month", **month)
+    figures = command(_figures, "warehouse")
+    figures.add_argument("--month", **month)
+    figures.add_argument("--trend-months", type=int, default=defaults.TREND_MONTHS)
+    figures.add_argument("--ranking-size", type=int, default=defaults.RANKING_SIZE)
     command(_dashboard, "warehouse", "output")
     command(_sql, "warehouse").add_argument("query", metavar="QUERY")
     command(_publish, "warehouse").add_argument("--jdbc-url", required=True)

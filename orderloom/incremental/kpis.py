@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.filesystem import child
 from orderloom.incremental.order_store import OrderStore, winning_updates, with_changes
+from orderloom.plans.links import of_months
 from orderloom.plans.monthly import monthly_kpi_rows
 from orderloom.schemas import MONTH, Table
 from orderloom.scratch import materialize, output_folder
@@ -27,8 +28,7 @@ def _touched_months(orders: DataFrame, changes: DataFrame) -> list[str]:
 
 
 def _kpis_of(months: list[str], orders: DataFrame, inputs: Inputs) -> DataFrame:
-    chosen = orders.where(F.col(MONTH).isin(months))
-    return monthly_kpi_rows(inputs.replacing(schemas.ORDERS, chosen))
+    return monthly_kpi_rows(of_months(inputs.replacing(schemas.ORDERS, orders), months))
 
 
 class MaintainedKpis:

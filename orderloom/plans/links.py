@@ -6,13 +6,15 @@ many-to-one join goes through `lookup_join`, so no key overloads a task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import or_unknown
 from orderloom.functions.money import total
 from orderloom.operators.skew import lookup_join
-from orderloom.schemas import MONTH, PURCHASED_AT
+from orderloom.schemas import CUSTOMERS, ITEMS, MONTH, ORDERS, PAYMENTS, PURCHASED_AT, Input
 from orderloom.scratch import materialize
 from orderloom.sources.inputs import Inputs
 
@@ -25,6 +27,23 @@ def dated_orders(inputs: Inputs) -> DataFrame:
     return inputs.orders.where(f"{PURCHASED_AT} IS NOT NULL")
 
 
+def of_months(inputs: Inputs, months: Sequence[str]) -> Inputs:
+    """The inputs cut to some purchase months: their orders, with only their own children.
+
+    The orders are stored first, so that Spark plans the joins by their true size.
+    """
+    orders = materialize(inputs.orders.where(F.col(MONTH).isin(*months)).select(*ORDERS.columns))
+    keys = {ITEMS: "order_id", PAYMENTS: "order_id", CUSTOMERS: "customer_id"}
+
+    def read(table: Input) -> DataFrame:
+        if table not in keys:
+            return orders if table == ORDERS else inputs.as_found(table)
+        wanted = orders.select(keys[table]).distinct()
+        return lookup_join(inputs.raw(table), wanted, keys[table], "left_semi")
+
+    return Inputs(inputs.spark, read)
+
+
 def payment_totals(payments: DataFrame) -> DataFrame:
     """`paid`, the sum of all payments, per order id."""
     known = payments.where("order_id IS NOT NULL")

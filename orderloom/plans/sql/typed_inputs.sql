@@ -154,7 +154,7 @@ WITH order_rows AS (
 ), centres AS (
     SELECT zip_code_prefix, avg(lat) AS lat, avg(lng) AS lng FROM points GROUP BY ALL
 ), child_outcomes AS (
-    SELECT table_name, order_id, amount,
+    SELECT table_name, order_id, product_id, seller_id, amount,
            CASE WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM raw_orders)
                 THEN 'unknown_order'
                 WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)

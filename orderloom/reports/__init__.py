@@ -16,6 +16,7 @@ from orderloom.reports.management import (
     top_products,
     top_sellers,
     trailing_kpis,
+    warehouse_report,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "top_products",
     "top_sellers",
     "trailing_kpis",
+    "warehouse_report",
 ]

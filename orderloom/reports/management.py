@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import defaults, schemas
+from orderloom.filesystem import child
 from orderloom.functions.dates import checked_month
 from orderloom.functions.measures import is_canceled
 from orderloom.operators.frames import union_all
 from orderloom.plans import monthly
-from orderloom.plans.links import dated_orders
+from orderloom.plans.links import dated_orders, of_months
 from orderloom.plans.lookups import PRODUCT, SELLER, Entity, build_lookups, display_number
 from orderloom.plans.reports import (
     best_of_month,
@@ -22,13 +23,20 @@ from orderloom.plans.reports import (
     recent_months,
     trend_section,
 )
+from orderloom.plans.star import plan_tables
 from orderloom.schemas import MONTH, Table
 from orderloom.scratch import output_folder
 from orderloom.session import side_by_side
 from orderloom.sources.inputs import Inputs, Source, open_inputs
-from orderloom.sources.parquet_tables import empty_table, read_table, replace_partitions, store
+from orderloom.sources.parquet_tables import (
+    empty_table,
+    read_table,
+    replace_partitions,
+    require_table,
+    store,
+)
 from orderloom.warehouse.catalog import Warehouse
-from orderloom.warehouse.tables import monthly_kpis, top_products_monthly, top_sellers_monthly
+from orderloom.warehouse.load import load_tables
 
 REPORT = Table(
     "monthly_report",
@@ -67,42 +75,91 @@ def reporting_periods(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _monthly_table(
+    spark: SparkSession, source: Source | Warehouse, output: str | None, table: Table
+) -> DataFrame:
+    """A warehouse's table as it stands. From raw inputs, it is first stored under `output`."""
+    warehouse = Warehouse.existing(spark, source)
+    if warehouse is None:
+        return store(plan_tables(open_inputs(spark, source), [table])[table], output, table)
+    warehouse.completed_load([table])
+    return require_table(spark, warehouse.folder, table)
+
+
 def trailing_kpis(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     output: str | None = None,
     month: str = defaults.REPORT_MONTH,
     limit: int = defaults.TREND_MONTHS,
 ) -> DataFrame:
-    """Store the monthly KPIs and read the last months with orders up to `month`, oldest first."""
+    """The stored KPIs of the last months with orders up to `month`, oldest first."""
     checked_month(month)
-    return recent_months(monthly_kpis(spark, source, output), month, limit).select(
+    kpis = _monthly_table(spark, source, output, schemas.MONTHLY_KPIS)
+    return recent_months(kpis, month, limit).select(
         MONTH, "revenue", "orders", "unique_customers", "late_delivery_pct", "avg_delivery_days"
     )
 
 
 def top_sellers(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     output: str | None = None,
     month: str = defaults.REPORT_MONTH,
     limit: int = defaults.RANKING_SIZE,
 ) -> DataFrame:
-    """Store the monthly seller table and read one month's best sellers by revenue from it."""
+    """One month's best sellers by revenue, from the stored monthly table."""
     checked_month(month)
-    return best_of_month(top_sellers_monthly(spark, source, output), SELLER, month, limit)
+    sales = _monthly_table(spark, source, output, schemas.TOP_SELLERS_MONTHLY)
+    return best_of_month(sales, SELLER, month, limit)
 
 
 def top_products(
     spark: SparkSession,
-    source: Source,
+    source: Source | Warehouse,
     output: str | None = None,
     month: str = defaults.REPORT_MONTH,
     limit: int = defaults.RANKING_SIZE,
 ) -> DataFrame:
-    """Store the monthly product table and read one month's best products by revenue from it."""
+    """One month's best products by revenue, from the stored monthly table."""
+    checked_month(month)
+    sales = _monthly_table(spark, source, output, schemas.TOP_PRODUCTS_MONTHLY)
+    return best_of_month(sales, PRODUCT, month, limit)
+
+
+def warehouse_report(
+    spark: SparkSession,
+    source: Source | Warehouse,
+    output: str | None = None,
+    month: str = defaults.REPORT_MONTH,
+    trend_months: int = defaults.TREND_MONTHS,
+    ranking_size: int = defaults.RANKING_SIZE,
+) -> DataFrame:
+    """The KPI trend, best sellers and best products with all their columns, from a warehouse.
+
+    Given a loaded warehouse or its folder, this reads three tables and writes nothing. Given raw
+    inputs, it first loads those tables into `report_warehouse` under `output`.
+    """
     checked_month(month)
-    return best_of_month(top_products_monthly(spark, source, output), PRODUCT, month, limit)
+    warehouse = Warehouse.existing(spark, source)
+    if warehouse is None:
+        warehouse = Warehouse(spark, child(output_folder(spark, output), "report_warehouse"))
+        load_tables(warehouse, plan_tables(open_inputs(spark, source), schemas.MONTHLY_TABLES))
+
+    def section(name: str, rows: DataFrame, *order: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.orderBy(*order))
+        return rows.withColumns({"section": F.lit(name), "position": position})
+
+    report = section("trend", trailing_kpis(spark, warehouse, None, month, trend_months), MONTH)
+    for entity, ranking in {SELLER: top_sellers, PRODUCT: top_products}.items():
+        best = ranking(spark, warehouse, None, month, ranking_size)
+        best = best.withColumnRenamed(entity.display_column, "display_id")
+        rows = section(f"top_{entity.name}s", best, F.desc("revenue"), display_number("display_id"))
+        report = report.unionByName(rows, allowMissingColumns=True)
+    return report.select(
+        *("section", "position", MONTH, "display_id", "product_category_name_english", "revenue"),
+        *("orders", "units_sold", "unique_customers", "late_delivery_pct", "avg_delivery_days"),
+    )
 
 
 def monthly_report(
@@ -123,7 +180,7 @@ def monthly_report(
     return _write_report(monthly.monthly_order_totals(inputs), rankings, month, output)
 
 
-def warehouse_report(
+def write_warehouse_report(
     warehouse: Warehouse, output: str | None = None, month: str | None = None
 ) -> DataFrame:
     """The same report from a loaded warehouse, reading only its three monthly tables."""
@@ -144,14 +201,17 @@ def report_backfill(
 ) -> DataFrame:
     """The report's trend and rankings, under original ids, for all months in a single pass.
 
-    Every report month is a dataset of its own. Given `months`, only those are computed and
-    replaced. Returns everything that is stored.
+    Every report month is a dataset of its own. Given `months`, only those are ranked and
+    replaced, and only the months of their trends are summed. Returns everything that is stored.
     """
-    inputs = open_inputs(spark, source)
-    sections = [trend_section(monthly.monthly_order_totals(inputs))]
+    ranked = trended = inputs = open_inputs(spark, source)
+    if months is not None:
+        months = [checked_month(month) for month in months]
+        ranked, trended = of_months(inputs, months), of_months(inputs, _trend_of(months, inputs))
+    sections = [trend_section(monthly.monthly_order_totals(trended))]
     sections += [
         ranking_section(sales, f"top_{entity.name}s", entity.id_column, entity.id_column)
-        for entity, sales in _sales(inputs).items()
+        for entity, sales in _sales(ranked).items()
     ]
     rows = union_all(sections)
     folder = output_folder(spark, output)
@@ -161,6 +221,13 @@ def report_backfill(
     return read_table(spark, folder, REPORT_ARCHIVE)
 
 
+def _trend_of(months: Sequence[str], inputs: Inputs) -> list[str]:
+    """The months with orders that the trend of any of these report months shows."""
+    known = sorted(month for (month,) in dated_orders(inputs).select(MONTH).distinct().collect())
+    trends = ([m for m in known if m <= month][-defaults.TREND_MONTHS :] for month in months)
+    return sorted(set().union(*trends))
+
+
 def _sales(inputs: Inputs) -> dict[Entity, DataFrame]:
     sales = monthly.monthly_sales(inputs, SELLER, PRODUCT)
     return sales | {PRODUCT: sales[PRODUCT].join(inputs.products, "product_id", "left_semi")}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem
-from orderloom.errors import MissingInputError
+from orderloom.errors import MissingColumnError, MissingInputError
 from orderloom.filesystem import child, literal_path
 from orderloom.functions.dates import checked_month
 from orderloom.operators.frames import literal_frame
@@ -82,6 +82,16 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return rows.selectExpr(*table.columns) if table.partition_by else rows
 
 
+def require_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read a table that another run stored, making sure that its files have every column."""
+    rows = read_table(spark, folder, table)
+    if rows.inputFiles():
+        stored = spark.read.parquet(literal_path(child(folder, table.name))).columns
+        if missing := [column for column in table.columns if column not in stored]:
+            raise MissingColumnError(f"The table {table.name} lacks {', '.join(missing)}")
+    return rows
+
+
 def store(frame: DataFrame, output: str | None, table: Table) -> DataFrame:
     """Write a table to `output`, or to a scratch folder, and return the stored rows."""
     folder = output_folder(frame.sparkSession, output)

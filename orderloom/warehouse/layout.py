@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom import defaults, schemas
 from orderloom.functions.dates import checked_month
 from orderloom.operators.frames import union_all
+from orderloom.operators.skew import lookup_join
 from orderloom.schemas import MONTH, Table
 from orderloom.scratch import output_folder
 from orderloom.session import concurrently
@@ -20,10 +21,17 @@ ORDERS_BY_MONTH = Table(
     partition_by=(MONTH,),
     sort_by=("purchase_date", "order_id"),
 )
-# Sorted ranges and not hash buckets: the bucket of a hot order would be one task's to read.
-ITEMS_BY_ORDER = Table("order_items", schemas.ITEMS.ddl, sort_by=("order_id",))
-PAYMENTS_BY_ORDER = Table("order_payments", schemas.PAYMENTS.ddl, sort_by=("order_id",))
-REVIEWS_BY_ORDER = Table("order_reviews", schemas.REVIEWS.ddl, sort_by=("order_id",))
+
+
+def _with_its_order(name: str, source: schemas.Input) -> Table:
+    """Sorted ranges and not hash buckets: the bucket of a hot order would be one task's to read."""
+    ddl = f"{source.ddl}, {MONTH} string"
+    return Table(name, ddl, partition_by=(MONTH,), sort_by=("order_id",))
+
+
+ITEMS_BY_ORDER = _with_its_order("order_items", schemas.ITEMS)
+PAYMENTS_BY_ORDER = _with_its_order("order_payments", schemas.PAYMENTS)
+REVIEWS_BY_ORDER = _with_its_order("order_reviews", schemas.REVIEWS)
 
 _COUNTED = {
     "item_rows": ITEMS_BY_ORDER,
@@ -33,21 +41,26 @@ _COUNTED = {
 
 
 def write_layout(inputs: Inputs, folder: str) -> None:
-    """Store all typed orders by month and day, and their child rows by order."""
+    """Store all typed orders by month and day, and their child rows by that month and by order.
+
+    Undated orders, their children and orphans lie in the partition without a month.
+    """
+    months = inputs.orders.select("order_id", MONTH)
     frames = {
         ORDERS_BY_MONTH: inputs.orders,
-        ITEMS_BY_ORDER: inputs.items,
-        PAYMENTS_BY_ORDER: inputs.payments,
-        REVIEWS_BY_ORDER: inputs.reviews,
+        ITEMS_BY_ORDER: lookup_join(inputs.items, months, "order_id", "left"),
+        PAYMENTS_BY_ORDER: lookup_join(inputs.payments, months, "order_id", "left"),
+        REVIEWS_BY_ORDER: lookup_join(inputs.reviews, months, "order_id", "left"),
     }
     concurrently(inputs.spark, lambda table: write_table(frames[table], folder, table), frames)
 
 
 def orders_of_month(spark: SparkSession, folder: str, month: str) -> DataFrame:
     """One month's stored orders, with the number of item, payment and review rows of each."""
-    orders = read_table(spark, folder, ORDERS_BY_MONTH).where(F.col(MONTH) == checked_month(month))
+    in_month = F.col(MONTH) == checked_month(month)
+    orders = read_table(spark, folder, ORDERS_BY_MONTH).where(in_month)
     children = union_all(
-        read_table(spark, folder, table).selectExpr("order_id", f"'{name}' AS kind")
+        read_table(spark, folder, table).where(in_month).selectExpr("order_id", f"'{name}' AS kind")
         for name, table in _COUNTED.items()
     )
     counts = children.groupBy("order_id").agg(

@@ -76,4 +76,5 @@ def write_shop(folder: Path, orphans: bool = True) -> str:
 
 def data_files(folder: Path | str) -> dict[str, int]:
     """Every Parquet file under a folder with its modification time, to see what a job rewrote."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+    parts = Path(str(folder).removeprefix("file:")).rglob("part-*.parquet")
+    return {str(path): path.stat().st_mtime_ns for path in parts}

@@ -29,6 +29,8 @@ def test_the_stages_run_one_by_one(spark, run, tmp_path, capsys):
     assert run("load --processed @processed --warehouse @warehouse --quarantine") == 0
     assert run("report --warehouse @warehouse --output @reports --month 2018-01") == 0
     assert "SELL-000002" in capsys.readouterr().out
+    assert run("figures --warehouse @warehouse --ranking-size 1") == 0
+    assert "books" in capsys.readouterr().out
     assert run("dashboard --warehouse @warehouse --output @dashboard") == 0
     assert run(f"publish --warehouse @warehouse --jdbc-url {Database.embedded(spark).url}") == 0
 

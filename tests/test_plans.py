@@ -10,11 +10,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from orderloom import Inputs, analytics, reports, schemas, scratch, warehouse
+from orderloom import (
+    Inputs,
+    analytics,
+    filesystem,
+    incremental,
+    reports,
+    schemas,
+    scratch,
+    warehouse,
+)
 from orderloom.errors import ConfigurationError
 from orderloom.operators.ordering import top_k
+from orderloom.plans import monthly
 from orderloom.plans.star import plan_tables
 from orderloom.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
+from orderloom.session import side_by_side
 
 # The JVM does not compile a method with more bytecode than this.
 LARGEST_COMPILED_METHOD = 8_000
@@ -74,7 +85,22 @@ def test_the_kpis_read_only_the_columns_they_need(star):
 @pytest.mark.parametrize("job", [reports.top_sellers, warehouse.partitioned_layout])
 def test_one_month_is_read_without_the_others(spark, tiny, job):
     plan = plan_of(job(spark, tiny))
-    assert re.search(r"PartitionFilters: .*purchase_year_month#\d+ = 2018-08", plan)
+    pruned = re.findall(r"PartitionFilters: .*purchase_year_month#\d+ = 2018-08", plan)
+    assert len(pruned) == plan.count("ReadSchema") > 0
+
+
+def test_a_backfill_of_one_month_sums_only_its_items(spark, tiny, monkeypatch):
+    summed = []
+    monkeypatch.setattr(monthly, "materialize", lambda sales: summed.append(sales) or sales)
+    reports.report_backfill(spark, tiny, months=["2018-03"])
+    (sales,) = summed
+    assert sales.select(schemas.MONTH).distinct().collect() == [("2018-03",)]
+
+
+def test_payments_are_cut_to_the_touched_orders_before_they_are_summed(spark, tiny):
+    plan = plan_of(incremental.kpi_restatements(spark, tiny), "simple")
+    between = re.findall(r"(?s)partial_sum\(\(rint\(\(payment_value(.*?)FileScan", plan)
+    assert between and all("LeftSemi" in steps for steps in between)
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):
@@ -89,6 +115,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_short_lived_scratch_goes_with_its_block(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        (folder,) = side_by_side(spark, lambda: scratch.scratch_folder(spark))
+        assert filesystem.exists(spark, folder)
+    assert not filesystem.exists(spark, folder) and lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
