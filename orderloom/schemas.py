@@ -139,7 +139,8 @@ class Table(Schema):
 
     `partition_by` and `sort_by` lay the files out for the lookups a database would serve from an
     index; a sort term is an SQL expression and may end in " desc". `generated_key` marks a primary
-    key that is the row's number in that order, given at load time.
+    key that is the row's number in that order, given at load time. `indexes` are the columns that
+    a relational database indexes.
     """
 
     primary_key: str | None = None
@@ -147,6 +148,7 @@ class Table(Schema):
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    indexes: tuple[str, ...] = ()
 
     def without_layout(self) -> Table:
         return replace(self, partition_by=(), sort_by=())
@@ -200,6 +202,7 @@ FACT_ORDERS = Table(
     foreign_keys=(ForeignKey(DIM_CUSTOMER, "unknown_customer"),),
     partition_by=(MONTH,),
     sort_by=("purchase_date", "order_display_id"),
+    indexes=(MONTH, "purchase_date"),
 )
 _TO_ORDER = ForeignKey(FACT_ORDERS, "unknown_order")
 FACT_ORDER_ITEMS = Table(
@@ -214,6 +217,7 @@ FACT_ORDER_ITEMS = Table(
         ForeignKey(DIM_SELLER, "unknown_seller"),
     ),
     sort_by=("order_display_id",),
+    indexes=("order_display_id",),
 )
 FACT_PAYMENTS = Table(
     "fact_payments",
@@ -221,6 +225,7 @@ FACT_PAYMENTS = Table(
     "payment_installments int, payment_value double, original_order_id string",
     foreign_keys=(_TO_ORDER,),
     sort_by=("order_display_id",),
+    indexes=("order_display_id",),
 )
 FACT_REVIEWS = Table(
     "fact_reviews",
@@ -241,6 +246,7 @@ FACT_REVIEWS = Table(
         "md5(review_comment_title)",
         "md5(review_comment_message)",
     ),
+    indexes=("order_display_id",),
 )
 MONTHLY_KPIS = Table(
     "monthly_kpis",
@@ -255,6 +261,7 @@ TOP_SELLERS_MONTHLY = Table(
     f"{MONTH} string, seller_display_id string, revenue double, orders bigint, units_sold bigint",
     partition_by=(MONTH,),
     sort_by=("revenue desc", "seller_display_id"),
+    indexes=(MONTH,),
 )
 TOP_PRODUCTS_MONTHLY = Table(
     "top_products_monthly",
@@ -262,6 +269,7 @@ TOP_PRODUCTS_MONTHLY = Table(
     "revenue double, orders bigint, units_sold bigint",
     partition_by=(MONTH,),
     sort_by=("revenue desc", "product_display_id"),
+    indexes=(MONTH,),
 )
 
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_GEOLOCATION, DIM_DATE)
