@@ -10,3 +10,6 @@ BATCH_BOUNDARIES = ("2018-09-15",)
 # Models learn from what happened before these days, and predict from them on.
 TRAINING_CUTOFF = "2018-05-01"
 FORECAST_START = "2018-08-01"
+
+# Buyers who last bought before this day have their personal data erased.
+ERASURE_CUTOFF = "2017-09-01"

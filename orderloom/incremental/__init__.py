@@ -8,6 +8,7 @@ from orderloom.incremental.history import (
 from orderloom.incremental.ids import stable_id_extension
 from orderloom.incremental.kpis import incremental_monthly_kpis, kpi_restatements
 from orderloom.incremental.late_orders import quarantine_replay
+from orderloom.incremental.live_warehouse import warehouse_update
 from orderloom.incremental.order_store import order_upsert
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "price_history",
     "quarantine_replay",
     "stable_id_extension",
+    "warehouse_update",
 ]

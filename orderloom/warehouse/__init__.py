@@ -1,7 +1,8 @@
 """Building the star schema and loading it into a warehouse."""
 
 from orderloom.warehouse.build import build_star_schema, processed_csv_round_trip
-from orderloom.warehouse.database import jdbc_append
+from orderloom.warehouse.database import database_publish, jdbc_append
+from orderloom.warehouse.erasure import buyer_erasure
 from orderloom.warehouse.layout import partitioned_layout
 from orderloom.warehouse.refresh import (
     refresh_to_report,
@@ -27,7 +28,9 @@ from orderloom.warehouse.tables import (
 
 __all__ = [
     "build_star_schema",
+    "buyer_erasure",
     "conformed_lookups",
+    "database_publish",
     "dim_customer",
     "dim_date",
     "dim_geolocation",

@@ -6,12 +6,14 @@ from datetime import datetime
 
 import pytest
 
-from orderloom import Inputs, filesystem, incremental, schemas
+from orderloom import Inputs, filesystem, incremental, schemas, streaming
+from orderloom.errors import ConfigurationError
 from orderloom.incremental.kpis import MaintainedKpis
+from orderloom.incremental.live_warehouse import LiveWarehouse
 from orderloom.incremental.order_store import OrderStore, batches_by_receipt
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.datasets import write_inputs
-from tests.shop import data_files
+from tests.shop import data_files, write_shop
 
 
 class Stop(Exception):
@@ -98,3 +100,60 @@ def test_only_touched_months_are_rewritten_and_an_emptied_one_goes(spark, tmp_pa
         [("2018-01", 0.0, 1, False), ("2018-03", 7.5, 2, True)],
     )
     assert january and january.items() <= data_files(tmp_path).items()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *(getattr(streaming, name) for name in streaming.__all__),
+        incremental.order_upsert,
+        incremental.quarantine_replay,
+    ],
+)
+def test_an_output_folder_is_not_resumed_with_other_input(spark, empty, tiny, tmp_path, job):
+    job(spark, empty, tmp_path)
+    with pytest.raises(ConfigurationError, match=f"what {job.__name__} made of another raw_"):
+        job(spark, tiny, tmp_path)
+
+
+def test_a_live_warehouse_moves_orders_and_releases_what_waited(spark, tmp_path, monkeypatch):
+    def feed(name: str, *changes: tuple):
+        at = datetime(2018, 9, 1)
+        rows = [
+            {"update_id": n, "order_id": order, schemas.PURCHASED_AT: purchased, "changed_at": at}
+            for n, order, purchased in changes
+        ]
+        folder = write_inputs(tmp_path / name, {schemas.ORDER_UPDATES: rows})
+        return Inputs.from_folder(spark, folder).order_updates
+
+    def kpis() -> list[tuple]:
+        return sorted(row[:3] for row in rows_of(live.current().read(schemas.MONTHLY_KPIS)))
+
+    live = LiveWarehouse(spark, tmp_path / "live")
+    live.load(Inputs.from_folder(spark, write_shop(tmp_path / "shop")))
+    first_release = data_files(tmp_path / "live")
+    april = "2018-04-02 10:00:00"
+    updates = feed("first", (5, "o4", april), (6, "o9", april), (7, "brand new", april))
+
+    def stop(*_):
+        raise Stop
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr("orderloom.incremental.live_warehouse._monthly_tables", stop)
+        live.apply(updates)
+    assert kpis() == [("2018-01", 170.75, 3), ("2018-03", 10.0, 1)]
+
+    assert live.apply(updates) == ["2018-03", "2018-04", "unknown"]
+    assert live.apply(feed("older", (4, "o4", None), (6, "o9", april))) == []
+    assert kpis() == [("2018-01", 170.75, 3), ("2018-04", 10.0, 3)]
+    state = live.current()
+    ids = dict(rows_of(state.read(schemas.FACT_ORDERS)["original_order_id", "order_display_id"]))
+    assert [int(ids[order][4:]) for order in ("o1", "o4", "o9", "brand new")] == [1, 4, 6, 7]
+    items = state.with_periods(schemas.FACT_ORDER_ITEMS).where("price IN (5, 8, 70)")
+    assert_same_rows(
+        items["original_order_id", "period", "reason"],
+        [("o3", "2018-01", "unknown_product"), ("o4", "2018-04", None), ("o9", "2018-04", None)],
+    )
+    assert state.read(schemas.DIM_DATE).count() == 22 + 28 + 31 + 2
+    rewritten = data_files(tmp_path / "live").items() ^ first_release.items()
+    assert rewritten and not any("period=2018-01" in path for path, _ in rewritten)

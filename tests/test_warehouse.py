@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from orderloom import Inputs, quality, reports, schemas
@@ -15,10 +16,10 @@ from orderloom.errors import (
     MissingInputError,
 )
 from orderloom.reports import dashboard
-from orderloom.reports.management import warehouse_report
+from orderloom.reports.management import write_warehouse_report
 from orderloom.schemas import MONTH
 from orderloom.sources.jdbc import Database
-from orderloom.warehouse import build
+from orderloom.warehouse import build, erasure
 from orderloom.warehouse.build import PROCESSED_TABLES, ProcessedFolder
 from orderloom.warehouse.catalog import Warehouse, quarantine_of
 from orderloom.warehouse.database import publish_warehouse
@@ -140,7 +141,7 @@ def test_an_unusable_folder_or_database_is_refused_at_once(spark, tmp_path):
 def test_the_report_from_the_warehouse_equals_the_one_from_raw_inputs(spark, shop, loaded):
     for month in (None, "2018-01", "2018-02"):
         expected = rows_of(reports.monthly_report(spark, shop, month=month))
-        assert_same_rows(warehouse_report(loaded, month=month), expected)
+        assert_same_rows(write_warehouse_report(loaded, month=month), expected)
     assert expected == [("trend", 1, "2018-01", None, 170.75, 3, 33.33)]
 
 
@@ -161,6 +162,41 @@ def test_all_tables_reach_a_database_unchanged(spark, loaded):
         assert_same_rows(database.read(spark, table), expected[table.name])
 
 
+def test_the_database_keeps_its_keys_through_a_second_publish(spark, loaded):
+    database, tables = Database.embedded(spark), schemas.LINKED_TABLES
+    first, second = (publish_warehouse(loaded, database, tables) for _ in range(2))
+    assert first == second
+    orphans = loaded.read(schemas.FACT_PAYMENTS).replace("ORD-000001", "ORD-999999")
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        orphans.write.jdbc(database.url, "fact_payments", "append")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        loaded.read(schemas.DIM_SELLER).write.jdbc(database.url, "dim_seller", "append")
+
+
+def test_report_queries_read_only_the_warehouse_and_write_nothing(spark, loaded, tmp_path):
+    before = data_files(loaded.folder)
+    for job in (reports.trailing_kpis, reports.top_sellers, reports.top_products):
+        result = job(spark, loaded, tmp_path, month="2018-01")
+        assert all(loaded.folder.removeprefix("file:") in path for path in result.inputFiles())
+    assert_same_rows(
+        reports.warehouse_report(spark, loaded.folder, tmp_path, "2018-01", ranking_size=1),
+        [
+            ("trend", 1, "2018-01", None, None, 170.75, 3, None, 2, 33.33, 7.67),
+            ("top_sellers", 1, "2018-01", "SELL-000001", None, 120.5, 1, 2, None, None, None),
+            ("top_products", 1, "2018-01", "PROD-000001", "books", 120.5, 1, 2, None, None, None),
+        ],
+    )
+    assert before and data_files(loaded.folder) == before and not list(tmp_path.iterdir())
+
+
+def test_a_report_names_the_column_that_a_stored_table_lacks(spark, processed, tmp_path):
+    load_processed(Warehouse(spark, tmp_path), processed, schemas.MONTHLY_TABLES)
+    kpis = processed.read([schemas.MONTHLY_KPIS])[schemas.MONTHLY_KPIS]
+    kpis.drop("revenue").write.parquet(str(tmp_path / "monthly_kpis"), mode="overwrite")
+    with pytest.raises(MissingColumnError, match="monthly_kpis lacks revenue"):
+        reports.warehouse_report(spark, tmp_path)
+
+
 def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(spark, loaded, monkeypatch):
     jdbc, calls = DataFrameWriter.jdbc, []
 
@@ -207,7 +243,7 @@ def test_a_strict_load_stops_at_the_first_broken_table_and_keeps_no_old_rows(
     emptied = spark.table(warehouse.name_of(schemas.TOP_SELLERS_MONTHLY))
     assert dict(emptied.dtypes) == schemas.TOP_SELLERS_MONTHLY.types and emptied.isEmpty()
     with pytest.raises(MissingInputError, match="not completely loaded"):
-        warehouse_report(warehouse)
+        write_warehouse_report(warehouse)
 
 
 def test_a_broken_primary_key_is_never_loaded(spark, processed, loaded, tmp_path):
@@ -247,6 +283,49 @@ def test_a_load_resumes_where_it_stopped(spark, processed, loaded, tmp_path):
     assert contents(Warehouse(spark, tmp_path)) == contents(loaded)
 
 
+def test_a_failure_in_the_last_table_leaves_the_others_finished(
+    spark, processed, tmp_path, monkeypatch
+):
+    warehouse, replace = Warehouse(spark, tmp_path), Warehouse.replace
+
+    def replace_or_stop(self, table, frame):
+        stop_at(schemas.TOP_PRODUCTS_MONTHLY)(table)
+        replace(self, table, frame)
+
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(Warehouse, "replace", replace_or_stop)
+        load_processed(warehouse, processed, quarantine=True)
+    finished = data_files(tmp_path)
+    loads = load_processed(warehouse, processed, quarantine=True, resume=True)
+    assert [load.finished_in_attempt for load in loads] == [1] * 11 + [2]
+    assert finished.items() <= data_files(tmp_path).items()
+
+
+def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, shop, tmp_path, monkeypatch):
+    write_table = erasure.write_table
+
+    def lose_the_orders(frame, folder, table):
+        if table == schemas.FACT_ORDERS and (tmp_path / "_erasure_staging").exists():
+            write_table(frame.limit(0), folder, table)
+            raise Stop
+        write_table(frame, folder, table)
+
+    inputs = Inputs.from_folder(spark, shop)
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(erasure, "write_table", lose_the_orders)
+        jobs.buyer_erasure(spark, inputs, tmp_path, cutoff="2018-01-20")
+    assert_same_rows(
+        jobs.buyer_erasure(spark, inputs, tmp_path, cutoff="2018-01-20"),
+        [
+            ("CUST-000001", True, None, None, None, None, "AA", 1, 0),
+            ("CUST-000002", True, None, None, None, None, "AA", 1, 0),
+            ("CUST-000003", False, "c3", "u2", None, "beta", "BB", 2, 0),
+        ],
+    )
+    stored = str([pq.ParquetFile(path).read().to_pylist() for path in data_files(tmp_path)])
+    assert not any(trace in stored for trace in ("'c1'", "'c2'", "'u1'", "alpha", "second line"))
+
+
 def test_a_load_of_another_build_starts_over(spark, shop, tmp_path):
     tables = [schemas.DIM_PRODUCT, schemas.DIM_SELLER]
     inputs = Inputs.from_folder(spark, shop)
@@ -261,7 +340,7 @@ def test_a_load_of_another_build_starts_over(spark, shop, tmp_path):
         load_processed(warehouse, folder)
     assert warehouse.read(schemas.DIM_SELLER).count() == 2
     with pytest.raises(MissingInputError, match="not completely loaded"):
-        warehouse_report(warehouse)
+        write_warehouse_report(warehouse)
 
 
 def test_a_stopped_build_is_refused_and_its_rerun_gives_the_same_tables(
