@@ -18,8 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import bounds_of, lists
-from orderloom.llm.piece_model import FROM_THE_START, NEVER, PieceModel
+from orderloom.llm.arrays import lists
+from orderloom.llm.piece_model import PieceModel
 from orderloom.llm.workers import (
     TEXT_BYTES,
     in_shards,
@@ -38,23 +38,18 @@ _SAMPLED_SHARDS = 16
 _READERS_PER_COPY = 1024
 
 # `paths[i]` is the best path over the first i characters. Edges come ordered by their end and then
-# longest first, so a tie goes to the longer last piece. A BPE merge `cross` forbids a step if it
-# comes while both its halves are still at the border; of equal ranks the leftmost merges first.
+# longest first, so a tie goes to the longer last piece.
 _VITERBI = """
 aggregate(
   edges,
-  array(struct(0D AS score, array()::array<int> AS ids, array()::array<int> AS tail)),
+  array(struct(0D AS score, 0 AS place, array()::array<int> AS ids)),
   (paths, edge) -> IF(
     (size(paths) = edge.stop OR paths[edge.start].score + edge.score > paths[edge.stop].score)
-    AND (edge.start = 0 OR exists(edges, cross ->
-      cross.joint = edge.start
-      AND cross.rank < get(paths[edge.start].tail, edge.start - cross.start - 1)
-      AND cross.rank <= get(edge.head, cross.stop - edge.start - 1)
-    ) IS NOT TRUE),
+    AND edge.low <= paths[edge.joint].place AND paths[edge.joint].place < edge.high,
     concat(slice(paths, 1, edge.stop), array(struct(
       paths[edge.start].score + edge.score AS score,
-      concat(paths[edge.start].ids, array(edge.id)) AS ids,
-      edge.tail AS tail
+      edge.place AS place,
+      concat(paths[edge.start].ids, array(edge.id)) AS ids
     ))),
     paths
   ),
@@ -69,9 +64,9 @@ def encode(
     common_words: int = 400_000,
     shard_bytes: int = TEXT_BYTES,
 ) -> DataFrame:
-    """Each row's `doc_id` and `text` with `ids`, the model's encoding of the whole text.
+    """Each row's `doc_id`, the `ids` of its whole text, and if they decode to it, `round_trip`.
 
-    No start or end id is added. A null text becomes empty and has no ids. Unknown characters become
+    No start or end id is added. A null text counts as empty and has no ids. Unknown letters become
     bytes or the unknown id, as the model prescribes. Every row is returned, also one whose id is
     null or repeated, and other columns are ignored. `common_words` bounds what is broadcast.
     """
@@ -108,7 +103,7 @@ def encode(
         .cogroup(answers.groupBy("shard"))
         .applyInArrow(
             lambda texts, words: _assemble(model, common.value, texts, words),
-            "doc_id long, text string, ids array<int>",
+            "doc_id long, ids array<int>, round_trip boolean",
         )
     )
 
@@ -120,48 +115,21 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     empty text. An id that is null or out of range decodes as the unknown id, and bytes that are not
     UTF-8 as U+FFFD.
     """
-    surfaces, unknown, added_space = model.surfaces()
 
     def spell(rows: pa.Array) -> pa.Array:
-        sizes, texts = pc.list_value_length(rows).fill_null(0), []
-        for part in portions(sizes, TEXT_BYTES // 4):
-            ids = rows[part].flatten().fill_null(unknown).to_numpy()
-            parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-            for text in pc.binary_join(lists(parts, bounds_of(sizes[part].to_numpy())), b""):
-                texts.append(text.as_py().removeprefix(b" " * added_space).decode(errors="replace"))
-        return pa.array(texts, pa.string())
+        parts = portions(pc.list_value_length(rows), TEXT_BYTES // 4)
+        return pa.concat_arrays([model.spell(rows[part]) for part in parts])
 
     ship_library(encoded.sparkSession)
     return encoded.withColumn("decoded", F.arrow_udf(spell, "string").asNondeterministic()("ids"))
 
 
 def piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
-    """One row per piece, with what the fold needs to know about its merges.
-
-    `head[n]` is the rank until which its first n + 1 characters are a piece of their own, and
-    `tail[n]` the same for its last. BPE leaves no choice of path, so its scores are all 0.
-    """
-    lengths = {n: len(piece) for piece, n in model.pieces.items()}
-    ranks, lefts, rights = model.ranks.tolist(), model.lefts.tolist(), model.rights.tolist()
-
-    def lifetimes(piece: int, halves: list[int]) -> list[int]:
-        until, taken = [FROM_THE_START] * lengths[piece], NEVER
-        while piece in lengths:
-            until[lengths[piece] - 1], taken, piece = taken, ranks[piece], halves[piece]
-        return until
-
-    ids = list(lengths)
-    integers = partial(pa.array, type=pa.int32())
-    columns = {
-        "piece": list(model.pieces),
-        "id": integers(ids),
-        "score": model.scores[ids] * (not model.is_bpe),
-        "rank": model.ranks[ids],
-        "split": integers([lengths.get(lefts[n], -NEVER) for n in ids]),
-        "head": pa.array([lifetimes(n, lefts) for n in ids], pa.list_(pa.int32())),
-        "tail": pa.array([lifetimes(n, rights) for n in ids], pa.list_(pa.int32())),
-    }
-    return spark.createDataFrame(pa.table(columns))
+    ids = np.array(list(model.pieces.values()), np.int32)
+    names = ["piece", "id", "score", "place", "reach", "low", "high"]
+    by_id = model.scores, model.places, model.reaches, model.lows, model.highs
+    columns = [list(model.pieces), ids, *(column[ids] for column in by_id)]
+    return spark.createDataFrame(pa.table(columns, names))
 
 
 def segment_words(
@@ -181,8 +149,8 @@ def segment_words(
         .selectExpr("*", "explode(sequence(1, length(rest))) AS size")
         .withColumn("piece", F.expr("substring(rest, 1, size)"))
     )
-    places = "start + size AS stop, start, start + split AS joint"
-    edge = F.expr(f"struct({places}, id, score, rank, head, tail) AS edge")
+    places = "start + size AS stop, start, start + size - reach AS joint"
+    edge = F.expr(f"struct({places}, id, score, place, low, high) AS edge")
     # Only a word's first edge carries its other columns.
     carried = (F.when(F.expr("start + size = 1"), F.col(name)).alias(name) for name in others)
     lattices = (
@@ -203,12 +171,19 @@ def _word_counts(model: PieceModel, batch: pa.RecordBatch) -> Iterator[pa.Record
     yield counts.filter(model.is_regular(cut.words))
 
 
+def _rows_of(words: pa.Array, table: pa.Table) -> np.ndarray:
+    """Each word's row in a table, or -1. The words are the smaller side, so they are hashed."""
+    rows = np.full(len(words) + 1, -1)
+    rows[pc.index_in(table["word"], words).fill_null(-1).to_numpy()] = np.arange(len(table))
+    return rows[:-1]
+
+
 def _rare_words(
     model: PieceModel, common: pa.Table, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     cut = model.pre_tokenize(batch["text"])
-    is_common = pc.is_in(cut.words, common["word"]).to_numpy(zero_copy_only=False)
-    places = np.flatnonzero((model.is_regular(cut.words) & ~is_common)[cut.kinds])
+    is_rare = model.is_regular(cut.words) & (_rows_of(cut.words, common) < 0)
+    places = np.flatnonzero(is_rare[cut.kinds])
     shards = batch["shard"].to_numpy()[np.searchsorted(cut.bounds, places, "right") - 1]
     wanted = np.unique(cut.kinds[places].astype(np.int64) << 32 | shards)
     yield pa.record_batch({"word": cut.words.take(wanted >> 32), "shard": wanted.astype(np.int32)})
@@ -229,7 +204,8 @@ def _assemble(model: PieceModel, common: pa.Table, shard: pa.Table, rare: pa.Tab
     sources = (common, rare, pa.table([irregular, model.irregular_ids(irregular)], schema=schema))
     known = pa.concat_tables(source.select(schema.names).cast(schema) for source in sources)
 
-    distinct = known["ids"].take(pc.index_in(cut.words, known["word"])).combine_chunks()
+    distinct = known["ids"].take(_rows_of(cut.words, known)).combine_chunks()
     spelt = distinct.take(cut.kinds)
     ids = lists(spelt.values, spelt.offsets.to_numpy()[cut.bounds])
-    return pa.table({"doc_id": shard["doc_id"], "text": texts, "ids": ids})
+    round_trip = pc.equal(model.spell(ids), texts)
+    return pa.table({"doc_id": shard["doc_id"], "ids": ids, "round_trip": round_trip})

@@ -1,15 +1,18 @@
 """A SentencePiece model file as tables: its pieces, their merges, and where text can be cut.
 
 Both kinds of model segment a word by a best path through the lattice of its pieces. In a unigram
-model that is the path with the highest sum of scores. In a BPE model it is the only path on which
-no two neighbours would have been merged across their border, so a step that allows such a merge is
-forbidden. Whether it does follows from how each of the two pieces is built.
+model that is the path with the highest sum of scores. In a BPE model all scores are 0, but most
+steps are forbidden. A piece forms at the end of a prefix exactly if its left half, at the end of
+the shorter prefix, is still unmerged when the piece's turn comes. That depends only on the shorter
+prefix's last piece, and of the pieces that form, the longest remains.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,18 +22,15 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from orderloom.errors import ConfigurationError
-from orderloom.llm.arrays import binaries, bounds_of, contents
+from orderloom.llm.arrays import binaries, bounds_of, contents, lists
 
 WORD_START = "▁"
 
-# Ranks that come before and after every merge.
-FROM_THE_START = -1
-NEVER = np.iinfo(np.int32).max
-
 # Longer runs without any place to cut, such as one letter repeated, go to the model's own encoder.
 _LONGEST_WORD = 100
 
 _CHARACTER_GROUPS = 1024
+_CHARACTERS_AT_ONCE = 1 << 16
 _Kind = ModelProto.SentencePiece
 
 
@@ -47,17 +47,17 @@ class PreTokens:
 class PieceModel:
     """`pieces` maps the text of every usable piece to its id, and the arrays are indexed by id.
 
-    A BPE piece is made from `lefts[id]` and `rights[id]` at time `ranks[id]`. Single characters
-    and all unigram pieces exist from the start.
+    A step with a piece is allowed if the best path that ends `reaches[id]` characters before the
+    piece does has a last piece whose `places` entry is at least `lows[id]` and under `highs[id]`.
     """
 
     definition: bytes
-    is_bpe: bool
     pieces: dict[str, int]
     scores: np.ndarray
-    ranks: np.ndarray
-    lefts: np.ndarray
-    rights: np.ndarray
+    places: np.ndarray
+    reaches: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
     character_groups: np.ndarray
     adjoining: np.ndarray
 
@@ -75,9 +75,12 @@ class PieceModel:
         normalised = list(map(_processor(self.definition).normalize, texts.to_pylist()))
         text_bounds = bounds_of(np.fromiter(map(len, normalised), np.int64))
         joined = "".join(normalised)
-        groups = self.character_groups[code_points(joined)]
-        cuts = np.ones(len(groups) + 1, bool)
-        cuts[1:-1] = ~self.adjoining[groups[:-1] * _CHARACTER_GROUPS + groups[1:]]
+        cuts = np.ones(len(joined) + 1, bool)
+        for start in range(1, len(joined), _CHARACTERS_AT_ONCE):
+            stretch = code_points(joined[start - 1 : start + _CHARACTERS_AT_ONCE])
+            groups = self.character_groups.take(stretch)
+            pairs = groups[:-1] * _CHARACTER_GROUPS + groups[1:]
+            cuts[start : start + len(pairs)] = ~self.adjoining.take(pairs)
         cuts[text_bounds] = True
         cuts = np.flatnonzero(cuts)
 
@@ -99,19 +102,15 @@ class PieceModel:
         encoder = _processor(self.definition, normalising=False)
         return [encoder.encode(word) for word in words.to_pylist()]
 
-    def surfaces(self) -> tuple[pa.Array, int, bool]:
-        """The bytes that each id decodes to, the unknown id, and whether encoding adds a space."""
-        proto = ModelProto.FromString(self.definition)
-
-        def surface(piece: _Kind) -> bytes:
-            if piece.type == _Kind.BYTE:
-                return bytes.fromhex(piece.piece[3:5])
-            special = {_Kind.CONTROL: "", _Kind.UNKNOWN: proto.trainer_spec.unk_surface}
-            return special.get(piece.type, piece.piece.replace(WORD_START, " ")).encode()
-
-        surfaces = pa.array(map(surface, proto.pieces), pa.binary())
-        unknown = _processor(self.definition).unk_id()
-        return surfaces, unknown, proto.normalizer_spec.add_dummy_prefix
+    def spell(self, rows: pa.Array) -> pa.Array:
+        """The text that each list of ids stands for."""
+        surfaces, unknown, added = _surfaces(self.definition)
+        ids = rows.flatten().fill_null(unknown).to_numpy()
+        parts = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
+        bounds = bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy())
+        joined = pc.binary_join(lists(parts, bounds), b"").to_pylist()
+        texts = [text.removeprefix(added).decode(errors="replace") for text in joined]
+        return pa.array(texts, pa.string())
 
 
 def code_points(text: str) -> np.ndarray:
@@ -128,6 +127,21 @@ def _processor(definition: bytes, normalising: bool = True) -> SentencePieceProc
     return SentencePieceProcessor(model_proto=proto.SerializeToString())
 
 
+@cache
+def _surfaces(definition: bytes) -> tuple[pa.Array, int, bytes]:
+    """The bytes that each id decodes to, the unknown id, and what encoding puts before a text."""
+    proto = ModelProto.FromString(definition)
+    special = {_Kind.CONTROL: "", _Kind.UNKNOWN: proto.trainer_spec.unk_surface}
+
+    def surface(piece: _Kind) -> bytes:
+        if piece.type == _Kind.BYTE:
+            return bytes.fromhex(piece.piece[3:5])
+        return special.get(piece.type, piece.piece.replace(WORD_START, " ")).encode()
+
+    added = b" " * proto.normalizer_spec.add_dummy_prefix
+    return pa.array(map(surface, proto.pieces), pa.binary()), _processor(definition).unk_id(), added
+
+
 @cache
 def _parse(definition: bytes) -> PieceModel:
     proto = ModelProto.FromString(definition)
@@ -141,32 +155,51 @@ def _parse(definition: bytes) -> PieceModel:
         raise ConfigurationError("Only plain unigram and BPE SentencePiece models are supported")
 
     scores = np.array([row.score for row in proto.pieces])
-    merges = np.full((3, len(scores)), FROM_THE_START, np.int32)
+    # Without merges, every piece reaches back to its own start and allows any piece there.
+    rules = np.zeros((4, len(scores)), np.int32)
+    rules[1], rules[3] = [len(row.piece) for row in proto.pieces], len(scores)
     if kind == TrainerSpec.BPE:
-        ranks = np.unique(-scores, return_inverse=True)[1].tolist()
-        rank_of = {piece: ranks[n] for piece, n in pieces.items()}
-        for piece in [piece for piece in pieces if len(piece) > 1]:
-            if halves := _last_merge(piece, rank_of):
-                merges[:, pieces[piece]] = rank_of[piece], *map(pieces.get, halves)
-            else:
-                del pieces[piece]
-    return PieceModel(definition, kind == TrainerSpec.BPE, pieces, scores, *merges, *_cuts(pieces))
+        formed = _merge_rules({piece: -float(scores[n]) for piece, n in pieces.items()})
+        pieces = {piece: n for piece, n in pieces.items() if piece in formed}
+        rules[:, list(pieces.values())] = np.transpose([formed[piece] for piece in pieces])
+        scores[:] = 0
+    return PieceModel(definition, pieces, scores, *rules, *_cuts(pieces))
+
+
+def _merge_rules(turns: dict[str, float]) -> dict[str, tuple[int, int, int, int]]:
+    """The place, reach, low and high of every piece that merging, lowest turn first, can form.
+
+    A piece's history lists the merges that grew it from its last character. Sorted by history,
+    the pieces at whose end some left half lasts beyond some turn stand side by side.
+    """
+    halves = {piece: _last_merge(piece, turns) for piece in turns if len(piece) > 1}
+    histories = {piece: (piece,) for piece in turns if len(piece) == 1}
+    for piece in sorted(filter(halves.get, halves), key=len):
+        histories[piece] = (*histories[halves[piece][1]], -turns[piece], piece)
+    in_order = sorted(histories.values())
+    places = {history[-1]: place for place, history in enumerate(in_order)}
+
+    def rule(piece: str) -> tuple[int, int, int]:
+        if piece not in halves:
+            return 1, 0, len(places)
+        left, right = halves[piece]
+        return len(right), places[left], bisect_left(in_order, (*histories[left], -turns[piece]))
+
+    return {piece: (place, *rule(piece)) for piece, place in places.items()}
 
 
-def _last_merge(piece: str, rank_of: dict[str, int]) -> list[str] | None:
+def _last_merge(piece: str, turns: dict[str, float]) -> list[str] | None:
     """The two halves from which merging makes a piece, or None if it never does."""
-    parts, latest = list(piece), FROM_THE_START
+    parts, latest = list(piece), -np.inf
     while True:
-        rank, at = min(
-            (rank_of.get(parts[n] + parts[n + 1], NEVER), n) for n in range(len(parts) - 1)
-        )
-        if rank == NEVER:
+        turn, at = min((turns.get(a + b, np.inf), n) for n, (a, b) in enumerate(pairwise(parts)))
+        if turn == np.inf:
             return None
-        if rank < latest:
+        if turn < latest:
             raise ConfigurationError(f"The BPE piece {piece!r} ranks before one of its parts")
         if len(parts) == 2:
             return parts
-        parts[at : at + 2], latest = [parts[at] + parts[at + 1]], rank
+        parts[at : at + 2], latest = [parts[at] + parts[at + 1]], turn
 
 
 def _cuts(pieces: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:

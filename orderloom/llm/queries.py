@@ -84,9 +84,7 @@ def sentencepiece_round_trip(
     """Every document's SentencePiece ids, and whether they decode to its text again."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = piece_lattice.encode(read_table(spark, folder, "documents"), model)
-    return piece_lattice.decode(encoded, model).selectExpr(
-        "doc_id", "ids", "CAST(size(ids) AS long) AS n_tokens", "decoded = text AS round_trip"
-    )
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def document_token_counts(

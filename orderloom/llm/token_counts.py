@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orderloom.llm.arrays import bounds_of, changes, contents, ranges, records, run_sums
-from orderloom.llm.piece_model import FROM_THE_START, NEVER, PieceModel, code_points
+from orderloom.llm.piece_model import PieceModel, code_points
 from orderloom.llm.workers import text_function, with_fields
 
 _WORDS_PER_TRIE = 20_000
@@ -33,10 +33,6 @@ def count_tokens(documents: DataFrame, model: PieceModel) -> DataFrame:
     return with_fields(documents, counts)
 
 
-def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return first.astype(np.int64) << 32 | second
-
-
 class _Counter:
     """Holds the pieces as an automaton whose states are their prefixes, 0 being the empty one."""
 
@@ -46,9 +42,7 @@ class _Counter:
         state_of = {prefix: state for state, prefix in enumerate(prefixes)}
         self.steps = pd.Index([state_of[text[:-1]] << 32 | ord(text[-1]) for text in prefixes[1:]])
         self.piece_at = np.array([model.pieces.get(prefix, -1) for prefix in prefixes])
-        merged = model.ranks != FROM_THE_START
-        self.merges = pd.Index(_pairs(model.lefts[merged], model.rights[merged]))
-        self.merge_ranks = np.append(model.ranks[merged], NEVER)
+        self.reaches = np.where(self.piece_at >= 0, model.reaches[self.piece_at], 0)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         cut = self.model.pre_tokenize(texts)
@@ -68,33 +62,36 @@ class _Counter:
         characters = code_points(contents(words)[0].tobytes().decode())
         bounds = bounds_of(pc.utf8_length(words).to_numpy())
         scores = np.zeros(len(characters) + 1)
-        counts, last_pieces = np.zeros(len(scores), np.int64), np.full(len(scores), -1)
+        counts, last_places, node_at = np.zeros((3, len(scores)), np.int64)
         reached, growing = np.zeros(len(words), np.int64), np.arange(len(words))
         # A match is the beginning of a piece, read from the node `origins` to the node `nodes`.
         nodes = origins = states = np.zeros(1, np.int64)
-        size, depth = 1, 0
+        model, size, depth = self.model, 1, 0
         while len(growing):
-            parents, letters = reached[growing], characters[bounds[growing] + depth]
-            branches = changes(parents, letters)
-            reached[growing] = size + np.cumsum(branches) - 1
-            parents, letters = parents[branches], letters[branches]
+            positions = bounds[growing] + depth
+            branches = changes(reached[growing], characters[positions])
+            parents, positions = reached[growing[branches]], positions[branches]
+            node_at[bounds[growing] + depth] = reached[growing] = size + np.cumsum(branches) - 1
             level = size + np.arange(len(parents))
 
             held = bounds_of(np.bincount(nodes - nodes[0]))
             firsts, inherited = held[parents - nodes[0]], np.diff(held)[parents - nodes[0]]
             matches, nodes = ranges(firsts, inherited), np.repeat(level, inherited)
-            states = self.steps.get_indexer(_pairs(states[matches], letters[nodes - size])) + 1
+            letters = characters[positions[nodes - size]]
+            states = self.steps.get_indexer(states[matches] << 32 | letters) + 1
             alive = np.flatnonzero(states)
             nodes, origins, states = nodes[alive], origins[matches[alive]], states[alive]
 
             pieces = self.piece_at[states]
-            edges = np.flatnonzero(pieces >= 0)
-            edges = edges[~self._would_merge(last_pieces[origins[edges]], pieces[edges])]
-            forward = scores[origins[edges]] + self.model.scores[pieces[edges]]
+            before = last_places[node_at[positions[nodes - size] - self.reaches[states]]]
+            allowed = (model.lows[pieces] <= before) & (before < model.highs[pieces])
+            edges = np.flatnonzero((pieces >= 0) & allowed)
+            forward = scores[origins[edges]] + model.scores[pieces[edges]]
             scores[level] = np.maximum.reduceat(forward, np.flatnonzero(changes(nodes[edges])))
             edges = edges[forward == scores[nodes[edges]]]
             best = edges[changes(nodes[edges])]
-            counts[level], last_pieces[level] = counts[origins[best]] + 1, pieces[best]
+            counts[level] = counts[origins[best]] + 1
+            last_places[level] = model.places[pieces[best]]
 
             ends = np.cumsum(np.bincount(nodes - size))
             nodes, origins = np.insert(nodes, ends, level), np.insert(origins, ends, level)
@@ -102,27 +99,3 @@ class _Counter:
             size, depth = size + len(level), depth + 1
             growing = growing[bounds[growing] + depth < bounds[growing + 1]]
         return counts[reached]
-
-    def _would_merge(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Whether BPE would merge across the border between each two pieces.
-
-        The merges that made the two are undone, latest first. The parts that then touch merge if
-        their turn comes before either is taken into its own piece.
-        """
-        model, crossed = self.model, np.zeros(len(after), bool)
-        cases = np.flatnonzero((before >= 0) & model.is_bpe)
-        left, right = before[cases], after[cases]
-        left_until = right_until = np.full(len(cases), NEVER)
-        while len(cases):
-            rank = self.merge_ranks[self.merges.get_indexer(_pairs(left, right))]
-            merges = (rank < left_until) & (rank <= right_until)
-            crossed[cases[merges]] = True
-            latest = np.maximum(model.ranks[left], model.ranks[right])
-            go_on = np.flatnonzero(~merges & (latest != FROM_THE_START))
-            cases, left, right, latest = cases[go_on], left[go_on], right[go_on], latest[go_on]
-            undo_right = model.ranks[right] == latest
-            left_until = np.where(undo_right, left_until[go_on], latest)
-            right_until = np.where(undo_right, latest, right_until[go_on])
-            left = np.where(undo_right, left, model.rights[left])
-            right = np.where(undo_right, model.lefts[right], right)
-        return crossed

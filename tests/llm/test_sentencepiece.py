@@ -51,7 +51,8 @@ def test_ids_and_decoded_texts_equal_the_librarys(strained, model_path, rows):
     given = corpus.with_columns(corpus.documents(strained, rows), "ids", "shard", "word")
     encoded = piece_lattice.encode(given, model, common_words=200, shard_bytes=50_000)
     ids = [library.encode(text or "") for _, text in rows]
-    expected = [(n, text or "", own, library.decode(own)) for (n, text), own in zip(rows, ids)]
+    decoded = zip(rows, ids, map(library.decode, ids))
+    expected = [(n, own, again == (text or ""), again) for (n, text), own, again in decoded]
     found = piece_lattice.decode(encoded, model).collect()
     assert corpus.in_order(found) == corpus.in_order(expected)
 
