@@ -113,8 +113,8 @@ def _fingerprints(shingle: int, texts: pa.Array) -> pa.Array:
     counts = np.maximum(words.counts - shingle + 1, words.counts > 0)
     firsts = ranges(words.bounds[:-1], counts)
     stops = np.minimum(firsts + shingle, np.repeat(words.bounds[1:], counts))
-    spans = zip(offsets[firsts].tolist(), (offsets[stops] - 1).tolist())
-    shingles = [spaced[start:stop] for start, stop in spans]
+    spans = map(slice, memoryview(offsets[firsts]), memoryview(offsets[stops] - 1))
+    shingles = map(spaced.__getitem__, spans)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(firsts))
 
     bounds = bounds_of(counts)

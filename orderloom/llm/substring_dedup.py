@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderloom.errors import ConfigurationError
@@ -45,6 +46,9 @@ _READERS_PER_COPY = 1024
 # is small, and a match counts only if its words are equal too.
 _ALPHABET = 32
 
+# Longer passages are located in parts. An automaton is freed by recursion, so it must not be deep.
+_WINDOWS_PER_PASSAGE = 1024
+
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " removed array<struct<start: long, length: long>>"
@@ -75,7 +79,8 @@ def remove_repeated_passages(
     others = [_quoted(name) for name in documents.drop(*schema.names).columns]
     rows, count = in_shards(documents, shard_bytes, F.struct("doc_id", *others).alias("carried"))
     passages = _recurring_passages(rows, count, window)
-    cut = _with_shards(rows, passages, _cut_shard, schema.add(rows.schema["carried"]))
+    schema.add(rows.schema["carried"])
+    cut = _with_shards(rows, passages, partial(_cut_shard, to_arrow_schema(schema)), schema)
     carried = (f"carried.{name}" for name in others)
     return cut.select("doc_id", "text", *carried, "n_words", "n_removed", "removed")
 
@@ -254,6 +259,7 @@ def _join_windows(window: int, origins: pa.Table) -> pa.Table:
     positions, opens, sources, shifts = (
         _entries(origins, name)[order] for name in ("position", "opens", "source", "shift")
     )
+    opens |= (positions + shifts) % _WINDOWS_PER_PASSAGE == 0
     firsts = np.flatnonzero(opens | changes(positions - np.arange(len(order)), sources, shifts))
     lengths = np.diff(firsts, append=len(order)) + window - 1
     return pa.table(
@@ -313,7 +319,7 @@ def _later_occurrences(words: Words, doc_ids: np.ndarray, passages: pa.Table) ->
                     yield slice(stop - length, stop)
 
 
-def _cut_shard(texts: pa.Table, passages: pa.Table) -> pa.Table:
+def _cut_shard(schema: pa.Schema, texts: pa.Table, passages: pa.Table) -> pa.Table:
     words = Words.of(texts["text"])
     covered = np.zeros(len(words), bool)
     for occurrence in _later_occurrences(words, _doc_ids(texts), passages):
@@ -334,10 +340,10 @@ def _cut_shard(texts: pa.Table, passages: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc_id": texts["doc_id"],
-            "text": remains.cast(texts["text"].type),
+            "text": remains,
             "n_words": words.counts,
             "n_removed": run_sums(covered, words.bounds),
             "removed": lists(spans, np.searchsorted(starts, words.bounds)),
             "carried": texts["carried"],
         }
-    )
+    ).cast(schema)

@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from orderloom.llm.arrays import bounds_of, contents, scrambled
+from orderloom.llm.arrays import bounds_of, contents, ranges, run_sums, scrambled
 
 SPACE = ord(" ")
 
@@ -63,12 +63,12 @@ class Words:
         sizes = self.ends - self.starts
         heads = eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]
         hashes = scrambled(heads + sizes.view(np.uint64) * _ODD_MULTIPLIER)
-        longer, done = np.flatnonzero(sizes > 8), 8
-        while len(longer):
-            left = sizes[longer] - done
-            part = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = scrambled(hashes[longer] + part)
-            longer, done = longer[left > 8], done + 8
+        longer = np.flatnonzero(sizes > 8)
+        counts = (sizes[longer] - 1) // 8
+        owners, done = np.repeat(longer, counts), 8 * ranges(1, counts)
+        parts = eights[self.starts[owners] + done] & _LOW_BYTES[np.minimum(sizes[owners] - done, 8)]
+        parts = scrambled(parts + done.view(np.uint64) * _ODD_MULTIPLIER + hashes[owners])
+        hashes[longer] = run_sums(parts.view(np.int64), bounds_of(counts)).view(np.uint64)
         return hashes
 
     def window_starts(self, size: int) -> np.ndarray:

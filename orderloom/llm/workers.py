@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.filesystem import child, write_bytes
-from orderloom.scratch import scratch_folder
+from orderloom.scratch import scratch_folder, scratch_under
 from orderloom.session import shuffle_partitions
 
 # Array code needs some tens of bytes per byte of text, so it is given this much text at a time.
@@ -37,7 +38,8 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = child(scratch_folder(spark), f"{package.name}-workers.zip")
+    with scratch_under(spark, None):
+        path = child(scratch_folder(spark), f"{package.name}-{uuid.uuid4().hex}.zip")
     write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied.add(context)

@@ -48,6 +48,24 @@ def test_only_the_passage_goes_and_other_columns_stay(spark):
     assert {(row.shard, row.carried, row["a.b"]) for row in cut} == {("mine",) * 3}
 
 
+def test_columns_of_any_type_pass_through(strained):
+    given = corpus.documents(strained, [(1, "a b c"), (2, "d e f")]).selectExpr(
+        "*",
+        "timestamp'2020-01-02 03:04:05' AS fetched",
+        "map('tags', array(1.5, doc_id)) AS notes",
+        "struct(date'2020-01-02', X'00FF') AS origin",
+        "NULL AS nothing",
+    )
+    cut = remove_repeated_passages(given).select(*given.columns)
+    assert cut.orderBy("doc_id").collect() == given.orderBy("doc_id").collect()
+
+
+def test_a_copy_of_half_a_million_words_and_one_of_a_giant_word(spark):
+    text = " ".join([*map(str, range(500_000)), "x" * 2_000_000])
+    cut = remove_repeated_passages(corpus.documents(spark, [(1, text), (2, text), (3, f"{text}y")]))
+    assert sorted(cut.select("n_removed").collect()) == [(0,), (500_000,), (500_001,)]
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(corpus.documents(spark, [])).collect() == []
 
