@@ -4,6 +4,10 @@ The index is built as in Subramanya et al., "DiskANN" (NeurIPS 2019). Every dist
 several clusters, each cluster's shard gets a graph of its own, and a vector's adjacency lists are
 united. Every vector then searches its shards along the united lists, and what it finds is verified
 in double precision. A task reports counts and a spanning forest, never the pairs themselves.
+
+Near copies that would overflow a shard form a crowd: the vectors within half the threshold's angle
+of one centre. Any two of them are sure to be linked, so they are counted instead of searched for.
+They still search, and are searched by, all other vectors.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError, OrderloomError
@@ -95,7 +99,7 @@ def near_duplicate_vectors(
     if seen["count"] > 1:
         plan = _Plan(seen["dimensions"], threshold, shard_rows, beam, overlap=2)
         sample = _units(bounded_sample(distinct, "vec_id", cluster_sample).toArrow(), plan)
-        clusters = _Clusters.fit(sample, math.ceil(2 * _USUAL_OVERLAP * seen["count"] / shard_rows))
+        clusters = _Clusters.fit(sample, seen["count"] / shard_rows, threshold)
         plan = replace(plan, overlap=clusters.overlap_for(sample, threshold))
         truth = _true_links(distinct, bounded_sample(distinct, "vec_id", audit_sample), plan)
         links, recall = _audited_links(distinct, clusters, plan, truth, min_recall)
@@ -107,13 +111,22 @@ class _Clusters:
     """K-means codebooks over equal parts of the dimensions. A cluster is one centre from each.
 
     One codebook serves up to a few hundred clusters. Several name any number of them, while what
-    is fitted and sent to the tasks stays small.
+    is fitted and sent to the tasks stays small. A vector belongs to the first of the `crowds` with
+    whose centre it has a cosine of `tightness` or more.
     """
 
     codebooks: list[np.ndarray]
+    crowds: np.ndarray
+    tightness: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int) -> _Clusters:
+    def fit(cls, sample: np.ndarray, full_shards: float, threshold: float) -> _Clusters:
+        """Fit on a sample of vectors that would fill `full_shards`. Clusters fill half a shard."""
+        tightness = math.sqrt((1 + threshold) / 2) + vectors.ROUNDING
+        crowds = _crowds(sample, max(len(sample) / full_shards, 4), tightness)
+        loose = (sample @ crowds.T < tightness).all(axis=1)
+        sample = np.vstack([crowds, sample[loose]])
+        count = math.ceil(2 * _USUAL_OVERLAP * full_shards * loose.mean()) + len(crowds)
         books = min(max(math.ceil(math.log(count, _LARGEST_CODEBOOK)), 1), sample.shape[1])
         codebooks = []
         for part in np.array_split(sample, books, axis=1):
@@ -123,7 +136,12 @@ class _Clusters:
                 for centre in np.unique(nearest):
                     centres[centre] = part[nearest == centre].mean(axis=0)
             codebooks.append(centres)
-        return cls(codebooks)
+        return cls(codebooks, crowds, tightness)
+
+    def crowd_of(self, units: np.ndarray) -> np.ndarray:
+        """A column with the number of each vector's crowd, from 1, or 0 if it is in none."""
+        inside = np.pad(units @ self.crowds.T >= self.tightness, ((0, 0), (1, 0)))
+        return inside.argmax(axis=1, keepdims=True)
 
     def nearest(self, units: np.ndarray, count: int) -> np.ndarray:
         parts = np.array_split(units, len(self.codebooks), axis=1)
@@ -142,6 +160,21 @@ class _Clusters:
             overlap += max(overlap // 4, 1)
 
 
+def _crowds(sample: np.ndarray, fewest: float, tightness: float) -> np.ndarray:
+    """The unit centres around which at least `fewest` sampled vectors lie tightly."""
+    parts = vectors.blocks(len(sample))
+    company = np.concatenate([(sample[part] @ sample.T >= tightness).sum(axis=1) for part in parts])
+    centres, free = np.zeros((0, sample.shape[1])), np.ones(len(sample), bool)
+    while company.max() >= fewest:
+        seed = company.argmax()
+        near = free & (sample @ sample[seed] >= tightness)
+        if near.sum() >= fewest:
+            centre = vectors.unit(sample[near].mean(axis=0, dtype=float, keepdims=True))
+            centres, free = np.vstack([centres, centre]), free & (sample @ centre[0] < tightness)
+        company[near | ~free] = company[seed] = 0
+    return centres
+
+
 def _affinity(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Rises as the distance falls."""
     return points @ centres.T - (centres * centres).sum(axis=1) / 2
@@ -196,20 +229,25 @@ def _audited_links(
 def _search(distinct: DataFrame, clusters: _Clusters, plan: _Plan) -> DataFrame:
     """For each tile in which a vector has links: their number, and the `leader` of its group there.
 
-    A crowded cluster is cut into slices, each with its own graph. A tile is one slice, or two.
+    A large cluster is cut into slices, each with its own graph, and every crowd in it has slices of
+    its own. A tile is one slice or two, but never of a single crowd.
     """
     spark = distinct.sparkSession
     locate = partial(clusters.nearest, count=plan.overlap)
-    located, count = materialize_counted(
-        distinct.withColumn("cells", vectors.cells_column(spark, locate, plan.dimensions))
-    )
-    crowded = materialize(vectors.slice_counts(located, plan.shard_rows, "slices"))
+    cells = vectors.cells_column(spark, locate, plan.dimensions)
+    crowd = vectors.cells_column(spark, clusters.crowd_of, plan.dimensions)
+    located, count = materialize_counted(distinct.withColumns({"cells": cells, "crowd": crowd[0]}))
+    cuts = materialize(_cuts(located, plan.shard_rows))
     # A shard takes far more work than its bytes suggest, so Spark must not merge these tasks.
     tasks = max(shuffle_partitions(spark), count * plan.overlap // (4 * plan.shard_rows))
 
     def in_slices(rows: DataFrame) -> DataFrame:
-        entries = lookup_join(rows.withColumn("cell", F.explode("cells")), crowded, "cell", "left")
-        return entries.withColumn("slice", vectors.own_slice("slices"))
+        entries = rows.withColumn("cell", F.explode("cells"))
+        return (
+            lookup_join(entries, cuts, ["cell", "crowd"], "left")
+            .fillna({"first_slice": 0, "slices": 1, "all_slices": 1})
+            .withColumn("slice", F.col("first_slice") + vectors.own_slice("slices"))
+        )
 
     def per_group(rows: DataFrame, keys: list[str], compute, schema: str) -> DataFrame:
         groups = rows.repartition(tasks, *keys).groupBy(*keys)
@@ -223,12 +261,36 @@ def _search(distinct: DataFrame, clusters: _Clusters, plan: _Plan) -> DataFrame:
     )
     tiles = (
         in_slices(materialize(located.join(united, "vec_id")))
-        .withColumn("other", vectors.every_slice("slices"))
+        .withColumn("skipped", F.expr("if(crowd > 0, slices, 0)"))
+        .where("skipped < all_slices")
+        .withColumn("step", F.expr("explode(sequence(skipped, all_slices - 1))"))
+        .withColumn("other", F.expr("(first_slice + step) % all_slices"))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     )
-    return per_group(
+    searched = per_group(
         tiles, ["cell", "low", "high"], _search_tile, "vec_id long, n_links long, leader long"
     )
+    return searched.unionByName(_crowd_links(located)) if len(clusters.crowds) else searched
+
+
+def _cuts(located: DataFrame, shard_rows: int) -> DataFrame:
+    """The slices of each `cell` and `crowd`, unless the cell is one slice without a crowd."""
+    in_cell = Window.partitionBy("cell")
+    return (
+        located.select(F.explode("cells").alias("cell"), "crowd")
+        .groupBy("cell", "crowd")
+        .agg(F.ceil(F.count("*") / shard_rows).alias("slices"))
+        .withColumn("first_slice", F.sum("slices").over(in_cell.orderBy("crowd")) - F.col("slices"))
+        .withColumn("all_slices", F.sum("slices").over(in_cell))
+        .where("all_slices > 1 OR crowd > 0")
+    )
+
+
+def _crowd_links(located: DataFrame) -> DataFrame:
+    members = located.where("crowd > 0")
+    crowds = members.groupBy("crowd").agg(F.sum("copies"), F.min("vec_id"))
+    joined = lookup_join(members, crowds.toDF("crowd", "size", "leader"), "crowd")
+    return joined.selectExpr("vec_id", "size - copies AS n_links", "leader")
 
 
 def _build_shard(plan: _Plan, shard: pa.Table) -> pa.Table:

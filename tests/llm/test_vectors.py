@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from orderloom.errors import OrderloomError
-from orderloom.llm import pruned_graph, queries, vectors
+from orderloom.llm import embedding_dedup, pruned_graph, queries, vectors
 from orderloom.llm.embedding_dedup import near_duplicate_vectors
 from orderloom.llm.neighbours import nearest_neighbours, rotate
+from orderloom.scratch import materialize
 from tests.llm import brute_force, corpus
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
@@ -90,7 +91,8 @@ def test_copies_chains_and_a_crowd_match_brute_force(strained):
     chain = np.cos(angles) * np.eye(48)[0] + np.sin(angles) * np.eye(48)[1]
     crowd, twins = cloud(5, 300, singles[0], 0.1), cloud(6, 50, singles[1:51], 0.15)
     copies, multiples = np.tile(singles[1], (40, 1)), 3 * singles[:9]
-    points = np.vstack([singles, chain, crowd, twins, copies, multiples])
+    fringe = cloud(9, 250, singles[0], 0.33)
+    points = np.vstack([singles, chain, crowd, fringe, twins, copies, multiples])
     rows = list(enumerate([*np.random.default_rng(0).permutation(points).tolist(), *UNUSABLE]))
     given = corpus.with_columns(corpus.embeddings(strained, [*rows, rows[0]]), "cell", "kept")
     found = near_duplicate_vectors(given, shard_rows=200)
@@ -98,6 +100,23 @@ def test_copies_chains_and_a_crowd_match_brute_force(strained):
     assert found.recall == 1
 
 
+def test_a_crowd_with_a_third_of_the_rows_is_not_paired_up(spark, monkeypatch):
+    """Its 20 slices would make 210 tiles in each of its clusters."""
+    singles = cloud(10, 4000)
+    rows = list(enumerate(np.vstack([singles, cloud(11, 2000, singles[0], 0.1)]).tolist()))
+    search, reports = embedding_dedup._search, []
+
+    def search_and_keep(*arguments):
+        reports.append(materialize(search(*arguments)))
+        return reports[-1]
+
+    monkeypatch.setattr(embedding_dedup, "_search", search_and_keep)
+    groups = near_duplicate_vectors(corpus.embeddings(spark, rows), shard_rows=100).groups
+    linked = groups.where("n_links > 0").groupBy("n_links", "component_id").count()
+    assert linked.collect() == [(2000, 0, 2001)]
+    assert [report.count() for report in reports] == [2001]
+
+
 @pytest.mark.parametrize("shard_rows", [40, 3000])
 def test_pairs_near_the_threshold_are_found_and_none_below_it(spark, shard_rows):
     singles = cloud(7, 1000)
