@@ -196,10 +196,10 @@ def _as_facts(state: WarehouseState, changes: DataFrame) -> DataFrame:
     numbered, ids = state.read(ORDER.lookup_table), distinct_ids([changes], "order_id")
     known = narrowed(numbered, ids, "original_id")
     fresh = number_ids(ids.join(known, "original_id", "left_anti"), ORDER.prefix, numbered.count())
-    buyers = distinct_ids([changes], "customer_id")
+    customers = distinct_ids([changes], "customer_id")
     lookups = {
         ORDER: known.union(fresh),
-        CUSTOMER: narrowed(state.read(CUSTOMER.lookup_table), buyers, "original_id"),
+        CUSTOMER: narrowed(state.read(CUSTOMER.lookup_table), customers, "original_id"),
     }
     return with_display_ids(changes.withColumns(order_timeline()), lookups, CUSTOMER, ORDER)
 

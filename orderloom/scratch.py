@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,14 +27,20 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    own_folder = tempfile.mkdtemp(prefix="orderloom-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
+def scratch_parent(spark: SparkSession) -> str | None:
+    """The short-lived folder in which scratch folders are being made, if any."""
+    return spark.sparkContext.getLocalProperty(_PARENT)
+
+
 def _new_path(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
-    parent = spark.sparkContext.getLocalProperty(_PARENT) or shared
-    return child(parent, f"orderloom-{uuid.uuid4().hex}")
+    return child(scratch_parent(spark) or shared, f"orderloom-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -45,8 +53,7 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def scratch_under(spark: SparkSession, parent: str | None) -> Iterator[None]:
     """Make this block's scratch folders in `parent`, or without one in the shared folder."""
-    context = spark.sparkContext
-    before = context.getLocalProperty(_PARENT)
+    context, before = spark.sparkContext, scratch_parent(spark)
     context.setLocalProperty(_PARENT, parent)
     try:
         yield

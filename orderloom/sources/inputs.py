@@ -16,7 +16,7 @@ from orderloom.functions.measures import order_timeline
 from orderloom.functions.money import item_revenue
 from orderloom.functions.parsing import parse_columns
 from orderloom.schemas import Input
-from orderloom.scratch import scratch_under
+from orderloom.scratch import scratch_parent, scratch_under
 from orderloom.session import concurrently
 from orderloom.sources.csv_files import find_export, read_export
 
@@ -27,6 +27,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, read: Callable[[Input], DataFrame]):
         self.spark = spark
         self._read = read
+        self._scratch = scratch_parent(spark)
         self._opened: dict[Input, DataFrame] = {}
         self._opening: dict[Input, Lock] = {}
 
@@ -54,8 +55,8 @@ class Inputs:
         """An input before typing, with whichever columns it has."""
         with self._opening.setdefault(table, Lock()):
             if table not in self._opened:
-                # A parsed CSV file must outlast the job that happens to open it first.
-                with scratch_under(self.spark, None):
+                # A parsed CSV file must outlast the step that happens to open it first.
+                with scratch_under(self.spark, self._scratch):
                     self._opened[table] = self._read(table)
         return self._opened[table]
 

@@ -12,7 +12,7 @@ from orderloom.operators.skew import lookup_join
 from orderloom.plans.lookups import BUYER, CUSTOMER, ORDER
 from orderloom.plans.star import plan_tables
 from orderloom.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, PURCHASED_AT, Table
-from orderloom.scratch import materialize, short_lived_scratch
+from orderloom.scratch import materialize, output_folder, short_lived_scratch
 from orderloom.session import concurrently
 from orderloom.sources.inputs import Source, open_inputs
 from orderloom.sources.journal import Journal
@@ -98,10 +98,11 @@ def buyer_erasure(
     The tables are first stored from the raw inputs, unless an earlier run has done so. A buyer is
     all records with one `customer_unique_id`; one without any purchase time is kept.
     """
-    inputs = open_inputs(spark, source)
-    folder = resumable_folder(inputs, output, "buyer_erasure", *CUSTOMER.sources, *ORDER.sources)
-    if not _journal(spark, folder).last_run():
-        with short_lived_scratch(spark):
+    folder = output_folder(spark, output)
+    with short_lived_scratch(spark):
+        inputs, sources = open_inputs(spark, source), (*CUSTOMER.sources, *ORDER.sources)
+        resumable_folder(inputs, output, "buyer_erasure", *sources)
+        if not _journal(spark, folder).last_run():
             frames = plan_tables(inputs, _TABLES)
             concurrently(spark, lambda table: write_table(frames[table], folder, table), frames)
     erase_inactive_buyers(spark, folder, cutoff)
