@@ -87,7 +87,7 @@ def fit_languages(
     """Build a dictionary for each `lang` from excerpts of its documents.
 
     At most `examples_per_language` documents of each language are drawn, by hash, and each gives
-    one short excerpt. Rows without a language or a letter are ignored, and equal excerpts count
+    one short excerpt. Rows without a language or a letter are ignored, and copies of a text count
     once. More than `max_languages` languages are an error, which bounds the model's size.
     """
     named = documents.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
@@ -98,7 +98,8 @@ def fit_languages(
 
     known = named.select("lang", F.xxhash64("doc_id", "text").alias("draw"), whole_text())
     spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
-    excerpt = F.substring("text", F.pmod("draw", spare + 1).cast("int") + 1, _EXCERPT_CHARACTERS)
+    start = F.pmod(F.xxhash64("text"), spare + 1).cast("int")
+    excerpt = F.substring("text", start + 1, _EXCERPT_CHARACTERS)
     excerpts = known.where(F.col("text").rlike(r"\p{L}")).withColumn("text", excerpt)
     drawn = top_k(excerpts, ["lang"], ["draw"], examples_per_language)
     in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
