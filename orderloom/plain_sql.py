@@ -13,6 +13,8 @@ from importlib.resources import files
 def statement_for(job: Callable) -> str | None:
     """A job's complete statement, or None if SQL cannot state its result."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     own = files(package) / "sql" / f"{job.__name__}.sql"
     return over_typed_inputs(own.read_text(encoding="utf-8")) if own.is_file() else None
 
