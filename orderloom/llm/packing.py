@@ -7,9 +7,10 @@ bucket from which batches are drawn, so there is no padding and no attention acr
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,13 +26,16 @@ from orderloom.llm.workers import TEXT_BYTES, portions, ship_library, whole_text
 from orderloom.operators.ordering import running_totals
 from orderloom.scratch import materialize, materialize_counted
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 32
 
 # One row per task and bucket, of three numbers.
 _LARGEST_BROADCAST_ROWS = 5_000_000
 
-_SPACING_PROBE = " It's  a\ttest,\nof 12 words\r\n(or so) -- señor. "
+# Latin, Greek and Cyrillic lie below this code point.
+_ALPHABETS_END = 0x530
+
+_PROBE = " It's  a\tTEST,\nof 12 words\r\n(or so) -- Señor!! camelCase4u Ünïcödé ΟΔΟΣ Слово... "
 
 
 def pack_documents(
@@ -104,9 +108,12 @@ class _WordIds(dict):
         return ids
 
 
-@cache
 def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 text to packed ids. A tokenizer that drops white space sees each word once."""
+    """From UTF-8 text to packed ids, by the quickest way that suits the tokenizer.
+
+    One that drops white space sees each word once. If it also keeps a run of letters together and
+    normalises them one by one, such a run goes straight to its model, which is three times as fast.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -114,12 +121,34 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
     def at_once(text: bytes) -> bytes:
         return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
-    def word_by_word(text: bytes) -> bytes:
+    def letters_first(word: bytes) -> bytes:
+        match = opening_letters.match(word.decode())
+        if not match:
+            return at_once(word)
+        tokens = model.tokenize(match[0].translate(spellings))
+        rest = word[len(match[0].encode()) :]
+        return array("I", [token.id for token in tokens]).tobytes() + ways[0][rest]
+
+    def word_by_word(known: _WordIds, text: bytes) -> bytes:
         return b"".join(map(known.__getitem__, text.split()))
 
-    known = _WordIds(at_once)
-    probe = _SPACING_PROBE.encode()
-    return word_by_word if word_by_word(probe) == at_once(probe) else at_once
+    model, spellings = tokenizer.model, _letter_spellings(tokenizer)
+    opening_letters = re.compile(rf"[a{''.join(map(chr, spellings))}]+(?=[!-@\[-`{{-~]|\Z)")
+    ways = _WordIds(letters_first), _WordIds(at_once)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = " ".join([_PROBE, *added]).encode()
+    shortcuts = (partial(word_by_word, known) for known in ways)
+    return next((way for way in shortcuts if way(probe) == at_once(probe)), at_once)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer's model is shown each letter that stays in one piece."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    pieces = {ord(letter): split(normalise(letter)) for letter in letters}
+    return {code: found[0][0] for code, found in pieces.items() if len(found) == 1}
 
 
 def _cut_documents(

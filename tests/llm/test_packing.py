@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import string
 import zlib
 from array import array
 from collections import Counter
@@ -8,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orderloom.errors import ConfigurationError
-from orderloom.llm import queries
+from orderloom.llm import packing, queries
 from orderloom.llm.packing import pack_documents
 from tests.llm import corpus
 
@@ -40,6 +42,15 @@ def test_every_id_lies_in_one_power_of_two_sequence(strained, tokenizer):
     assert all(n * length == 128 for (length, at), n in sizes.items() if (length, at + 1) in sizes)
 
 
+def test_shortcuts_for_words_and_letters_change_no_id():
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER))
+    encode, draw = packing._encoder(tokenizer.to_str()), random.Random(0)
+    parts = [*map(chr, range(0x600)), *string.printable * 9, *[" ", "'s", "<|endoftext|>"] * 99]
+    text = "".join(draw.choices(parts, k=100_000))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert array("I", encode(text.encode())).tolist() == expected
+
+
 def test_no_documents(spark):
     assert queries.training_sequences(corpus.documents(spark, [])).collect() == []
 
