@@ -20,19 +20,15 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import lists
 from orderloom.llm.piece_model import PieceModel
-from orderloom.llm.workers import (
-    TEXT_BYTES,
-    in_shards,
-    map_batches,
-    portions,
-    ship_library,
-    text_function,
-)
+from orderloom.llm.workers import in_shards, map_batches, portions, ship_library, text_function
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
+# A worker also holds the common words, so it takes less text at a time than in other operators.
+_TEXT_BYTES = 2 << 20
+
 # The commonest words are looked for in so many shards. The choice affects only the cost.
-_SAMPLED_SHARDS = 16
+_SAMPLED_SHARDS = 32
 
 # A word is segmented once for so many shards, which splits the readers of a widespread one.
 _READERS_PER_COPY = 1024
@@ -62,7 +58,7 @@ def encode(
     documents: DataFrame,
     model: PieceModel,
     common_words: int = 400_000,
-    shard_bytes: int = TEXT_BYTES,
+    shard_bytes: int = _TEXT_BYTES,
 ) -> DataFrame:
     """Each row's `doc_id`, the `ids` of its whole text, and if they decode to it, `round_trip`.
 
@@ -75,18 +71,21 @@ def encode(
     pieces = materialize(piece_table(spark, model))
     sample = rows.where(F.col("shard") < min(_SAMPLED_SHARDS, shards // 4))
     commonest = (
-        map_batches(sample, partial(_word_counts, model), "word string, uses long")
+        map_batches(sample, partial(_word_counts, model), "word string, uses long", _TEXT_BYTES)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .orderBy(F.desc("uses"), F.length("word"), "word")
         .limit(common_words)
         .select("word")
-        .repartition(min(shuffle_partitions(spark), 4 * _SAMPLED_SHARDS), "word")
+        .repartition(min(shuffle_partitions(spark), 2 * _SAMPLED_SHARDS), "word")
     )
     common = spark.sparkContext.broadcast(segment_words(commonest, pieces, model).toArrow())
 
     requests = map_batches(
-        rows, lambda batch: _rare_words(model, common.value, batch), "word string, shard int"
+        rows,
+        lambda batch: _rare_words(model, common.value, batch),
+        "word string, shard int",
+        _TEXT_BYTES,
     )
     rare = (
         requests.withColumn("copy", F.expr(f"shard DIV {_READERS_PER_COPY}"))
@@ -117,7 +116,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def spell(rows: pa.Array) -> pa.Array:
-        parts = portions(pc.list_value_length(rows), TEXT_BYTES // 4)
+        parts = portions(pc.list_value_length(rows), _TEXT_BYTES // 4)
         return pa.concat_arrays([model.spell(rows[part]) for part in parts])
 
     ship_library(encoded.sparkSession)

@@ -58,6 +58,11 @@ def portions(sizes: pa.Array, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep its free memory from the next one."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_function(
     spark: SparkSession,
     compute: Callable[[pa.Array], pa.Array],
@@ -68,7 +73,9 @@ def text_function(
 
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = portions(pc.binary_length(texts), portion_bytes)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+        results = pa.concat_arrays([compute(texts[part]) for part in parts])
+        _release_memory()
+        return results
 
     ship_library(spark)
     # Spark would otherwise copy the call into a later filter, and so run it twice.
@@ -86,17 +93,21 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 
 def map_batches(
-    frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+    frame: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: str,
+    portion_bytes: int = TEXT_BYTES,
 ) -> DataFrame:
     """Turn each batch of rows into any number of batches. Texts come in bounded portions."""
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             if "text" in batch.column_names:
-                for part in portions(pc.binary_length(batch["text"]), TEXT_BYTES):
+                for part in portions(pc.binary_length(batch["text"]), portion_bytes):
                     yield from compute(batch[part])
             else:
                 yield from compute(batch)
+        _release_memory()
 
     ship_library(frame.sparkSession)
     return frame.mapInArrow(over_batches, schema)
