@@ -190,7 +190,7 @@ def _rare_words(
 
 def _compress(texts: pa.Array) -> pa.Array:
     """Texts wait in the shuffle for their words' ids, and take a third less room there this way."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=7).compress
     return pa.array(map(compress, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
 
 
