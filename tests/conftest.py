@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from orderloom import build_session
 from tests import datasets
 
+# The tests run many short jobs, which end before the JVM's optimising compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -16,6 +19,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
