@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
 from orderloom.llm.arrays import records
+from orderloom.llm.training import ample_share
 from orderloom.llm.workers import text_function, whole_text, with_fields
-from orderloom.operators.ordering import top_k
 
 UNDETERMINED = "und"
 
@@ -90,22 +90,44 @@ def fit_languages(
     one short excerpt. Rows without a language or a letter are ignored, and copies of a text count
     once. More than `max_languages` languages are an error, which bounds the model's size.
     """
-    named = documents.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
-    usage = named.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [lang for lang, _ in usage.take(max_languages + 1)]
+    known = documents.select(
+        F.col("lang").cast("string"),
+        (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"),
+        whole_text(),
+    ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
+    usage = known.groupBy("lang").agg(F.approx_count_distinct("draw"), F.count("*").alias("rows"))
+    languages = usage.orderBy(F.desc("rows"), "lang").take(max_languages + 1)
     if len(languages) > max_languages:
         raise ConfigurationError(f"The documents name more than {max_languages} languages")
 
-    known = named.select("lang", F.xxhash64("doc_id", "text").alias("draw"), whole_text())
+    shares = {lang: ample_share(examples_per_language, draws) for lang, draws, _ in languages}
+    drawn: dict[str, list[str]] = {lang: [] for lang in shares}
+    for _, lang, excerpt in sorted(_excerpts(known, shares).collect()):
+        drawn[lang].append(excerpt)
+
+    def dictionary(excerpts: list[str]) -> bytes:
+        distinct = pa.array(excerpts[:examples_per_language], pa.string()).unique()
+        return b" ".join(_plain(distinct))[:dictionary_bytes]
+
+    return LanguageModel({lang: dictionary(excerpts) for lang, excerpts in drawn.items()})
+
+
+def _excerpts(known: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """(`draw`, `lang`, `excerpt`) of the distinct rows whose draw is within their language's share.
+
+    Rows are thinned where they are read, so no task ever gathers a language.
+    """
+    share = F.try_element_at(
+        F.map_from_arrays(
+            F.lit(list(shares)).cast("array<string>"),
+            F.lit(list(shares.values())).cast("array<double>"),
+        ),
+        F.col("lang"),
+    )
     spare = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0))
     start = F.pmod(F.xxhash64("text"), spare + 1).cast("int")
-    excerpt = F.substring("text", start + 1, _EXCERPT_CHARACTERS)
-    excerpts = known.where(F.col("text").rlike(r"\p{L}")).withColumn("text", excerpt)
-    drawn = top_k(excerpts, ["lang"], ["draw"], examples_per_language)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
-    texts = dict(drawn.groupBy("lang").agg(F.array_distinct(in_order)).collect())
-    joined = {lang: b" ".join(_plain(pa.array(texts[lang]))) for lang in languages if lang in texts}
-    return LanguageModel({lang: content[:dictionary_bytes] for lang, content in joined.items()})
+    excerpt = F.substring("text", start + 1, _EXCERPT_CHARACTERS).alias("excerpt")
+    return known.where(F.col("draw") <= share).select("draw", "lang", excerpt).distinct()
 
 
 def _plain(texts: pa.Array) -> list[bytes]:

@@ -13,12 +13,18 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def ample_share(size: int, rows: int) -> float:
+    """A share of `rows` that is all but sure to hold `size` of them.
+
+    Thinning to it first keeps every partition from offering `size` rows of its own to a sample.
+    """
+    return (2 * size + 100) / max(rows, 1)
+
+
 def bounded_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
     """The `size` rows whose keys hash lowest. The choice does not depend on partitioning."""
     draw = F.shiftrightunsigned(F.xxhash64(key, F.lit("sample")), 1) / 2.0**63
-    # Thinning first keeps every partition from offering `size` rows of its own.
-    ample_share = (2 * size + 100) / max(frame.count(), 1)
-    return frame.where(draw <= ample_share).orderBy(draw, key).limit(size)
+    return frame.where(draw <= ample_share(size, frame.count())).orderBy(draw, key).limit(size)
 
 
 def labelled_examples(

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderloom.errors import ConfigurationError
 from orderloom.llm import queries
@@ -158,6 +159,21 @@ def test_a_tie_goes_to_the_commoner_language(spark):
         fit_languages(rows, max_languages=1)
 
 
+def test_a_common_language_is_thinned_and_a_rare_one_keeps_its_examples(spark):
+    common = [(n, corpus.prose(n, 12), "north") for n in range(3000)]
+    repeated = [(-1, "llamiza quebeta", "south")] * 3000
+    letterless = [(n, "12 34", "east") for n in range(3000)]
+    rows = corpus.documents(spark, [*common, *repeated, *letterless, (-2, "живако", "east")])
+    first, second = (fit_languages(rows.repartition(n), examples_per_language=5) for n in (1, 7))
+    assert first == second
+    assert first.dictionaries["south"] == b"llamiza quebeta"
+    assert first.dictionaries["east"] == "живако".encode()
+
+    lowest = rows.where("lang = 'north'").orderBy(F.xxhash64("doc_id", "text")).take(5)
+    unthinned = fit_languages(corpus.documents(spark, lowest))
+    assert first.dictionaries["north"] == unthinned.dictionaries["north"]
+
+
 def test_without_examples_no_language_is_named(spark):
     nothing = corpus.documents(spark, [])
     model = fit_languages(nothing)
