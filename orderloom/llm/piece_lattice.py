@@ -93,8 +93,9 @@ def encode(
         .groupBy("word", "copy")
         .agg(F.collect_set("shard").alias("shards"))
     )
+    # The ids spell their word, so the word itself need not travel back.
     answers = segment_words(rare, pieces, model, ["word", "copy"]).select(
-        "word", "ids", F.explode("shards").alias("shard")
+        "ids", F.explode("shards").alias("shard")
     )
     packed = rows.withColumn("packed", text_function(spark, _compress, "binary")).drop("text")
     return (
@@ -198,6 +199,7 @@ def _assemble(model: PieceModel, common: pa.Table, shard: pa.Table, rare: pa.Tab
     decompress = zstandard.ZstdDecompressor().decompress
     texts = pa.array(map(decompress, shard["packed"].to_pylist()), pa.string())
     cut = model.pre_tokenize(texts)
+    rare = rare.append_column("word", model.words_of(rare["ids"].combine_chunks()))
     irregular = cut.words.filter(~model.is_regular(cut.words))
     schema = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
     sources = (common, rare, pa.table([irregular, model.irregular_ids(irregular)], schema=schema))

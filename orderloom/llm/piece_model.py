@@ -102,6 +102,11 @@ class PieceModel:
         encoder = _processor(self.definition, normalising=False)
         return [encoder.encode(word) for word in words.to_pylist()]
 
+    def words_of(self, paths: pa.Array) -> pa.Array:
+        """The pre-token through whose lattice each list of ids is a path."""
+        bounds = bounds_of(pc.list_value_length(paths).to_numpy())
+        return pc.binary_join(lists(_names(self.definition).take(paths.flatten()), bounds), "")
+
     def spell(self, rows: pa.Array) -> pa.Array:
         """The text that each list of ids stands for."""
         surfaces, unknown, added = _surfaces(self.definition)
@@ -127,6 +132,11 @@ def _processor(definition: bytes, normalising: bool = True) -> SentencePieceProc
     return SentencePieceProcessor(model_proto=proto.SerializeToString())
 
 
+@cache
+def _names(definition: bytes) -> pa.Array:
+    return pa.array([row.piece for row in ModelProto.FromString(definition).pieces])
+
+
 @cache
 def _surfaces(definition: bytes) -> tuple[pa.Array, int, bytes]:
     """The bytes that each id decodes to, the unknown id, and what encoding puts before a text."""
