@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from orderloom.errors import ConfigurationError
 from orderloom.llm.arrays import binaries, bounds_of
-from orderloom.llm.workers import TEXT_BYTES, portions, ship_library, whole_text
+from orderloom.llm.workers import TEXT_BYTES, portions, prepare_workers, whole_text
 from orderloom.operators.ordering import running_totals
 from orderloom.scratch import materialize, materialize_counted
 
@@ -58,7 +58,7 @@ def pack_documents(
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens % max_length:
         raise ConfigurationError("max_length must be a power of two that divides batch_tokens")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     pieces = materialize(
         documents.select(F.col("doc_id").cast("long"), whole_text())

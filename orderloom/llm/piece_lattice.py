@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import lists
 from orderloom.llm.piece_model import PieceModel
-from orderloom.llm.workers import in_shards, map_batches, portions, ship_library, text_function
+from orderloom.llm.workers import in_shards, map_batches, portions, prepare_workers, text_function
 from orderloom.scratch import materialize
 from orderloom.session import shuffle_partitions
 
@@ -120,7 +120,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
         parts = portions(pc.list_value_length(rows), _TEXT_BYTES // 4)
         return pa.concat_arrays([model.spell(rows[part]) for part in parts])
 
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     return encoded.withColumn("decoded", F.arrow_udf(spell, "string").asNondeterministic()("ids"))
 
 

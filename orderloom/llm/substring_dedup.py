@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 from orderloom.errors import ConfigurationError
 from orderloom.llm.arrays import binaries, bounds_of, changes, lists, records, run_sums
 from orderloom.llm.words import Words, window_hashes
-from orderloom.llm.workers import TEXT_BYTES, in_shards, ship_library
+from orderloom.llm.workers import TEXT_BYTES, in_shards, prepare_workers
 from orderloom.session import shuffle_partitions
 
 _SHARDS_PER_BUCKET = 4
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     """
     if window < 2:
         raise ConfigurationError("A window must have at least two words")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     schema = StructType.fromDDL(_RESULT)
     others = [_quoted(name) for name in documents.drop(*schema.names).columns]
     rows, count = in_shards(documents, shard_bytes, F.struct("doc_id", *others).alias("carried"))

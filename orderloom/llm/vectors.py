@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import lists
-from orderloom.llm.workers import ship_library
+from orderloom.llm.workers import prepare_workers
 
 # Far more than a matrix product can differ from the exact cosine in double precision.
 ROUNDING = 1e-9
@@ -86,7 +86,7 @@ def cells_column(
         found = np.concatenate(parts)
         return lists(found.ravel(), np.arange(len(found) + 1) * found.shape[1])
 
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(cells, "array<long>")("embedding")
 
 

@@ -25,10 +25,24 @@ from orderloom.session import shuffle_partitions
 TEXT_BYTES = 4 << 20
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * TEXT_BYTES
+
 _supplied = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library, and small batches unless the session names a size.
+
+    Each running task holds several copies of its batch outside the JVM's heap. At Spark's default
+    size these take some hundred megabytes per core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the application's Python workers, so that they need not have it."""
     context = spark.sparkContext
     package = Path(__file__).parents[1]
@@ -77,7 +91,7 @@ def text_function(
         _release_memory()
         return results
 
-    ship_library(spark)
+    prepare_workers(spark)
     # Spark would otherwise copy the call into a later filter, and so run it twice.
     return F.arrow_udf(over_texts, returns).asNondeterministic()(whole_text())
 
@@ -109,7 +123,7 @@ def map_batches(
                 yield from compute(batch)
         _release_memory()
 
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(over_batches, schema)
 
 
