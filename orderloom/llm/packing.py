@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -108,15 +108,22 @@ class _WordIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """A worker's one tokenizer. Each new one would leave megabytes of cache behind for good."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encoder(definition: str) -> Callable[[bytes], bytes]:
     """From UTF-8 text to packed ids, by the quickest way that suits the tokenizer.
 
     One that drops white space sees each word once. If it also keeps a run of letters together and
     normalises them one by one, such a run goes straight to its model, which is three times as fast.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = _tokenizer(definition)
 
     def at_once(text: bytes) -> bytes:
         return array("I", tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()

@@ -5,7 +5,10 @@ import string
 import zlib
 from array import array
 from collections import Counter
+from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,6 +54,15 @@ def test_shortcuts_for_words_and_letters_change_no_id():
     assert array("I", encode(text.encode())).tolist() == expected
 
 
+def test_the_tasks_of_one_worker_share_a_tokenizer(monkeypatch):
+    definition = Path(queries.tokenizer_file(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8")
+    monkeypatch.setattr(packing, "Tokenizer", Mock(wraps=Tokenizer))
+    batch = pa.record_batch({"doc_id": [1], "text": [corpus.prose(1, 50)]})
+    first, second, third = (list(packing._cut_documents(definition, 1, 64, [batch])) for _ in "abc")
+    assert first == second == third
+    assert packing.Tokenizer.from_str.call_count <= 1
+
+
 def test_no_documents(spark):
     assert queries.training_sequences(corpus.documents(spark, [])).collect() == []
 
