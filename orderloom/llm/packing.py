@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from orderloom.errors import ConfigurationError
 from orderloom.llm.arrays import binaries, bounds_of
-from orderloom.llm.workers import TEXT_BYTES, portions, prepare_workers, whole_text
+from orderloom.llm.workers import TEXT_BYTES, map_tasks, portions, whole_text
 from orderloom.operators.ordering import running_totals
 from orderloom.scratch import materialize, materialize_counted
 
@@ -58,16 +58,13 @@ def pack_documents(
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens % max_length:
         raise ConfigurationError("max_length must be a power of two that divides batch_tokens")
-    prepare_workers(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    pieces = materialize(
-        documents.select(F.col("doc_id").cast("long"), whole_text())
-        .mapInArrow(
-            partial(_cut_documents, definition, end_id, max_length),
-            "doc_id long, doc_tokens long, start long, length long, ids binary, turn long",
-        )
-        .withColumn("task", F.spark_partition_id())
+    cut = map_tasks(
+        documents.select(F.col("doc_id").cast("long"), whole_text()),
+        partial(_cut_documents, definition, end_id, max_length),
+        "doc_id long, doc_tokens long, start long, length long, ids binary, turn long",
     )
+    pieces = materialize(cut.withColumn("task", F.spark_partition_id()))
     place = F.col("bucket_place") + F.col("turn")
     return pieces.join(_first_places(pieces), ["length", "task"]).select(
         *("doc_id", "doc_tokens", "start", "length", "ids"),
@@ -134,14 +131,15 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
             return at_once(word)
         tokens = model.tokenize(match[0].translate(spellings))
         rest = word[len(match[0].encode()) :]
-        return array("I", [token.id for token in tokens]).tobytes() + ways[0][rest]
+        return array("I", [token.id for token in tokens]).tobytes() + plain_ids[rest]
 
     def word_by_word(known: _WordIds, text: bytes) -> bytes:
         return b"".join(map(known.__getitem__, text.split()))
 
     model, spellings = tokenizer.model, _letter_spellings(tokenizer)
     opening_letters = re.compile(rf"[a{''.join(map(chr, spellings))}]+(?=[!-@\[-`{{-~]|\Z)")
-    ways = _WordIds(letters_first), _WordIds(at_once)
+    plain_ids = _WordIds(at_once)
+    ways = _WordIds(letters_first), plain_ids
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = " ".join([_PROBE, *added]).encode()
     shortcuts = (partial(word_by_word, known) for known in ways)

@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 from orderloom.errors import ConfigurationError
 from orderloom.llm.arrays import binaries, bounds_of, changes, lists, records, run_sums
 from orderloom.llm.words import Words, window_hashes
-from orderloom.llm.workers import TEXT_BYTES, in_shards, prepare_workers
+from orderloom.llm.workers import TEXT_BYTES, in_shards, prepare_workers, released
 from orderloom.session import shuffle_partitions
 
 _SHARDS_PER_BUCKET = 4
@@ -93,7 +93,7 @@ def _recurring_passages(shards: DataFrame, count: int, window: int) -> DataFrame
     """Each `passage` with its `first_doc_id`, once for every `shard` in which it recurs."""
     buckets = max(count // _SHARDS_PER_BUCKET, shuffle_partitions(shards.sparkSession))
     anchors = shards.groupBy("shard").applyInArrow(
-        lambda texts: _offer_anchors(window, buckets, texts),
+        lambda texts: released(_offer_anchors(window, buckets, texts)),
         "bucket int, anchor array<int>, shard int",
     )
     shared = anchors.groupBy("bucket").applyInArrow(
@@ -128,7 +128,8 @@ def _with_shards(shards: DataFrame, messages: DataFrame, compute, schema) -> Dat
     """Run `compute` on each shard's documents and the rows addressed to it."""
     # Fresh column identities keep Spark from taking this for an ambiguous self-join.
     texts, messages = (side.toDF(*side.columns).groupBy("shard") for side in (shards, messages))
-    return texts.cogroup(messages).applyInArrow(lambda left, right: compute(left, right), schema)
+    groups = texts.cogroup(messages)
+    return groups.applyInArrow(lambda left, right: released(compute(left, right)), schema)
 
 
 def _doc_ids(texts: pa.Table) -> np.ndarray:

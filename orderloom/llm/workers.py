@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -28,8 +31,12 @@ _ROW_BYTES = 64
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * TEXT_BYTES
 
+_GLIBC = ctypes.CDLL(None) if platform.libc_ver()[0] == "glibc" else None
+
 _supplied = WeakSet()
 
+Result = TypeVar("Result")
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Give the Python workers this library, and small batches unless the session names a size.
@@ -73,8 +80,16 @@ def portions(sizes: pa.Array, limit: int) -> Iterator[slice]:
 
 
 def _release_memory() -> None:
-    """Workers outlive their tasks, and Arrow would keep its free memory from the next one."""
+    """Workers outlive their tasks, and an idle one would keep its free memory from the others."""
     pa.default_memory_pool().release_unused()
+    if _GLIBC:
+        _GLIBC.malloc_trim(0)
+
+
+def released(result: Result) -> Result:
+    """Pass a result on, after giving back the memory that was needed to compute it."""
+    _release_memory()
+    return result
 
 
 def text_function(
@@ -87,9 +102,7 @@ def text_function(
 
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = portions(pc.binary_length(texts), portion_bytes)
-        results = pa.concat_arrays([compute(texts[part]) for part in parts])
-        _release_memory()
-        return results
+        return released(pa.concat_arrays([compute(texts[part]) for part in parts]))
 
     prepare_workers(spark)
     # Spark would otherwise copy the call into a later filter, and so run it twice.
@@ -106,6 +119,21 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return frame.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def map_tasks(
+    frame: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Turn each task's stream of batches into another."""
+
+    def over_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
+    prepare_workers(frame.sparkSession)
+    return frame.mapInArrow(over_task, schema)
+
+
 def map_batches(
     frame: DataFrame,
     compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
@@ -121,10 +149,8 @@ def map_batches(
                     yield from compute(batch[part])
             else:
                 yield from compute(batch)
-        _release_memory()
 
-    prepare_workers(frame.sparkSession)
-    return frame.mapInArrow(over_batches, schema)
+    return map_tasks(frame, over_batches, schema)
 
 
 def in_shards(documents: DataFrame, shard_bytes: int, *carried: Column) -> tuple[DataFrame, int]:
