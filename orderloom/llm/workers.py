@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.filesystem import child, write_bytes
-from orderloom.scratch import scratch_folder, scratch_under
+from orderloom.scratch import materialize, scratch_folder, scratch_under
 from orderloom.session import shuffle_partitions
 
 # Array code needs some tens of bytes per byte of text, so it is given this much text at a time.
 TEXT_BYTES = 4 << 20
 _ROW_BYTES = 64
 
+# To find much repeated rows, so many rows are drawn per shard. One drawn twice as often is hot.
+_DRAWS_PER_SHARD = 4
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * TEXT_BYTES
 
@@ -157,11 +160,31 @@ def in_shards(documents: DataFrame, shard_bytes: int, *carried: Column) -> tuple
     """Deal (`doc_id`, `text`, *carried) into shards of about `shard_bytes`, and count the shards.
 
     A row's `shard` follows from its content, so a repeated task deals it the same way, and copies
-    of one text are spread like any other documents.
+    of one text are spread like any other documents. Content cannot part rows that share their id
+    too. If those would overfill a shard, the rows are dealt by position, and stored to keep it so.
     """
-    size = F.zeroifnull(F.octet_length(F.col("text").cast("string"))) + _ROW_BYTES
-    total = documents.agg(F.sum(size)).first()[0] or 0
+    total, has_hot_row = _weigh(documents, shard_bytes)
     count = max(math.ceil(total / shard_bytes), shuffle_partitions(documents.sparkSession))
     rows = documents.select(F.col("doc_id").cast("long"), whole_text(), *carried)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return rows.withColumn("shard", shard), count
+
+    def dealt_by(*keys: str | Column) -> DataFrame:
+        return rows.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int"))
+
+    if has_hot_row:
+        return materialize(dealt_by(F.monotonically_increasing_id())), count
+    return dealt_by("doc_id", "text"), count
+
+
+def _weigh(documents: DataFrame, shard_bytes: int) -> tuple[int, bool]:
+    """The bytes of all rows, and whether the repeats of one row seem to fill two shards or more."""
+    size = F.zeroifnull(F.octet_length(F.col("text").cast("string"))) + _ROW_BYTES
+    is_drawn = F.rand(0) < size / shard_bytes * _DRAWS_PER_SHARD
+    digest = F.when(is_drawn, F.xxhash64("doc_id", "text"))
+    total, most_draws = (
+        documents.select(size.alias("size"), digest.alias("digest"))
+        .groupBy("digest")
+        .agg(F.sum("size").alias("size"), F.count("digest").alias("draws"))
+        .agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("draws")))
+        .first()
+    )
+    return total, most_draws >= 2 * _DRAWS_PER_SHARD

@@ -57,6 +57,15 @@ def test_ids_and_decoded_texts_equal_the_librarys(strained, model_path, rows):
     assert corpus.in_order(found) == corpus.in_order(expected)
 
 
+def test_one_row_repeated_over_many_shards(spark):
+    path = queries.tokenizer_file(queries.PIECE_MODEL)
+    rows = [*[(5, corpus.prose(5, 40))] * 300, (6, corpus.prose(6, 40))]
+    encoded = piece_lattice.encode(corpus.documents(spark, rows), PieceModel.load(path), 10, 5000)
+    library = SentencePieceProcessor(model_file=path)
+    expected = [(doc_id, library.encode(text), True) for doc_id, text in rows]
+    assert corpus.in_order(encoded.collect()) == corpus.in_order(expected)
+
+
 def test_counts_equal_the_librarys(spark, model_path, rows):
     library = SentencePieceProcessor(model_file=model_path)
     given = corpus.with_columns(corpus.documents(spark, rows), "n_tokens", "record")

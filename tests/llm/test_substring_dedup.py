@@ -38,6 +38,12 @@ def test_odd_rows_and_a_passage_in_a_third_of_the_documents(spark):
     assert_matches_brute_force(spark, [*rows, *corpus.odd_rows(), *corpus.odd_rows(20_000)], 13)
 
 
+def test_one_row_repeated_over_many_shards(spark):
+    text = corpus.prose(5, 40)
+    rows = [(1, " ".join(text.split()[:15])), *[(5, text)] * 300, (9, text), (10, "other words")]
+    assert_matches_brute_force(spark, rows, 13, shard_bytes=5000)
+
+
 def test_only_the_passage_goes_and_other_columns_stay(spark):
     rows = [(1, "a b c"), (2, " x\ty  a\nb c  z\n"), (3, "x y\r\na b"), (4, "q a  b c ")]
     given = corpus.with_columns(corpus.documents(spark, rows), "shard", "carried", "n_words", "a.b")

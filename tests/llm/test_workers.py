@@ -3,7 +3,8 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
-from orderloom.llm.workers import BATCH_BYTES, text_function
+from orderloom.llm.workers import BATCH_BYTES, in_shards, text_function
+from tests.llm import corpus
 
 TEXT_SIZE = 100_000
 
@@ -18,3 +19,12 @@ def test_batches_are_bounded_in_bytes_and_lose_no_row(spark, own_size):
     sizes = [count * TEXT_SIZE for (count,) in texts.select(rows).collect()]
     assert len(sizes) == 300
     assert max(sizes) == pytest.approx(own_size or BATCH_BYTES, abs=TEXT_SIZE)
+
+
+@pytest.mark.parametrize("row", [(7, corpus.prose(7, 20)), (None, None)], ids=["text", "nulls"])
+def test_a_much_repeated_row_overfills_no_shard(spark, row):
+    rows = [row] * 4000 + [(n, corpus.prose(n, 20)) for n in range(500)]
+    shards, _ = in_shards(corpus.documents(spark, rows), shard_bytes=20_000)
+    sizes = [size for _, size in shards.groupBy("shard").count().collect()]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 2 * len(rows) / len(sizes)
