@@ -6,10 +6,13 @@ corpus, whose tables train the two filters. All stages but the last return the c
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import queries
+from orderloom.llm.cli import run_as_script
 from orderloom.llm.simhash import drop_near_duplicates
 from orderloom.llm.substring_dedup import remove_repeated_passages
 from orderloom.scratch import materialize
@@ -71,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    sys.exit(run_as_script(run))
