@@ -69,10 +69,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, unchanged: its smallest id."""
     grouped = _with_leaders(documents, shingle, max_distance, block_size)
-    leaders = grouped.select("leader").distinct()
-    boxed = documents.select(_member().alias("leader"), F.struct("*").alias("row"))
-    distinct_rows = first_per_group(boxed, ["leader"], ["leader"])
-    return distinct_rows.join(leaders, "leader", "left_semi").select("row.*")
+    leaders = grouped.select(*_keys(F.col("leader"))).distinct()
+    boxed = documents.select(*_keys(_member()), F.struct("*").alias("row"))
+    distinct_rows = first_per_group(boxed, leaders.columns, ["digest"])
+    return distinct_rows.join(leaders, leaders.columns, "left_semi").select("row.*")
+
+
+def _keys(member: Column) -> list[Column]:
+    """A member as plain join keys. Spark would cast the struct, and shuffle the texts again."""
+    return [
+        member["nameless"].alias("nameless"),
+        F.zeroifnull(member["doc_id"]).alias("doc_id"),
+        member["digest"].alias("digest"),
+    ]
 
 
 def _member() -> Column:

@@ -77,3 +77,10 @@ def test_the_query_writes_sixteen_hex_digits(spark, tiny):
     expected = [(doc_id, f"{mark:016x}", name) for doc_id, mark, name in expected_groups(rows)]
     found = queries.simhash_groups(spark, tiny).collect()
     assert corpus.in_order(found) == corpus.in_order(expected)
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(strained, tiny, capsys):
+    documents = queries.read_table(strained, tiny, "documents")
+    simhash.drop_near_duplicates(documents).explain("formatted")
+    exchanges = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+    assert sum("text#" in node or "row#" in node for node in exchanges) == 1
