@@ -16,28 +16,27 @@ from pyspark.sql import functions as F
 
 from orderloom import filesystem, schemas
 from orderloom.filesystem import child
-from orderloom.functions.dates import calendar_attributes
+from orderloom.functions.dates import calendar_attributes, month_of
 from orderloom.functions.measures import or_unknown, order_timeline
 from orderloom.functions.money import rounded_total
 from orderloom.incremental.order_store import winning_updates
 from orderloom.operators.calendar import days_between
 from orderloom.operators.frames import union_all
-from orderloom.operators.keys import narrowed
+from orderloom.operators.keys import missing_keys, narrowed, stored_keys
 from orderloom.operators.skew import lookup_join
 from orderloom.plans import monthly
 from orderloom.plans.lookups import (
     CUSTOMER,
+    ENTITIES,
     ORDER,
-    PRODUCT,
-    SELLER,
     display_number,
     distinct_ids,
     number_ids,
     with_display_ids,
 )
 from orderloom.plans.star import LOOKUP_TABLES, plan_tables
-from orderloom.schemas import FACT_ORDERS, MONTH, UNKNOWN, Table
-from orderloom.scratch import materialize_counted, short_lived_scratch
+from orderloom.schemas import FACT_ORDERS, MONTH, PURCHASED_AT, UNKNOWN, Table
+from orderloom.scratch import materialize, materialize_counted, short_lived_scratch
 from orderloom.session import concurrently
 from orderloom.sources.inputs import Inputs, Source, open_inputs
 from orderloom.sources.parquet_tables import arranged, read_table, require_table, write_table
@@ -122,13 +121,16 @@ class LiveWarehouse:
     def load(self, inputs: Inputs) -> None:
         """Publish the twelve tables and the lookups afresh, setting orphans aside."""
         with short_lived_scratch(self.spark), self.releases.publishing() as folder:
-            frames = plan_tables(inputs.require(schemas.EXPORTS), (*_UNCHANGING, *schemas.FACTS))
+            period = {PERIOD: F.coalesce(month_of(PURCHASED_AT), F.lit(UNKNOWN))}
+            tables = (*_UNCHANGING, *schemas.FACTS)
+            frames = plan_tables(inputs.require(schemas.EXPORTS), tables, period)
             concurrently(self.spark, lambda t: write_table(frames[t], folder, t), _UNCHANGING)
             frames[FACT_ORDERS] = frames[FACT_ORDERS].selectExpr(
                 "*", "NULL::timestamp_ntz AS changed_at", "NULL::bigint AS last_update_id"
             )
             reviews = schemas.FACT_REVIEWS
-            frames[reviews] = arranged(frames[reviews], reviews)
+            numbered = replace(_by_period(reviews), partition_by=())
+            frames[reviews] = arranged(frames[reviews], numbered)
             self._write_periods(WarehouseState(self.spark, folder, {_BASE: folder}), frames)
 
     def apply(self, updates: DataFrame) -> list[str]:
@@ -147,8 +149,15 @@ class LiveWarehouse:
             periods = sorted({UNKNOWN, *(period for (period,) in moves.distinct().collect())})
             touched = F.col(PERIOD).isin(periods)
             facts = {table: state.with_periods(table).where(touched) for table in schemas.FACTS}
-            changed = _as_facts(state, changes)
-            unchanged = facts[FACT_ORDERS].join(changed, "original_order_id", "left_anti")
+            changed = materialize(_as_facts(state, changes))
+            replaced, _ = stored_keys(changed.select(ORDER.display_column))
+            moved, _ = stored_keys(
+                changed.withColumn("new_period", or_unknown(MONTH))
+                .where(f"new_period IS DISTINCT FROM {PERIOD}")
+                .select(ORDER.display_column, "new_period")
+            )
+            facts |= {table: _following(facts[table], moved) for table in _CHILDREN}
+            unchanged = facts[FACT_ORDERS].join(replaced, ORDER.display_column, "left_anti")
             facts[FACT_ORDERS] = unchanged.unionByName(changed.select(*unchanged.columns))
             kept = {period: home for period, home in state.homes.items() if period not in periods}
             with self.releases.publishing() as folder:
@@ -156,15 +165,19 @@ class LiveWarehouse:
         return periods
 
     def _write_periods(self, kept: WarehouseState, facts: Mapping[Table, DataFrame]) -> None:
-        """Complete a release from all facts of the periods that it does not keep."""
+        """Complete a release from all facts of the periods that it does not keep.
+
+        Child rows come in ranges of orders, with their order's `period` or null if it is unknown.
+        """
         spark, folder = self.spark, kept.folder
 
         def write(table: Table, rows: DataFrame) -> DataFrame:
-            write_table(rows, folder, _STORED_AS[table])
-            return read_table(spark, folder, _STORED_AS[table])
+            stored = _STORED_AS[table]
+            write_table(rows, folder, stored.from_ranges() if table in _CHILDREN else stored)
+            return read_table(spark, folder, stored)
 
         orders = write(FACT_ORDERS, facts[FACT_ORDERS].withColumn(PERIOD, or_unknown(MONTH)))
-        new = concurrently(spark, lambda t: write(t, _linked(facts[t], t, orders, kept)), _CHILDREN)
+        new = concurrently(spark, lambda t: write(t, _linked(facts[t], t, kept)), _CHILDREN)
         new[FACT_ORDERS] = orders
         derived = {**_monthly_tables(new, kept), _SPANS: _time_spans(new)}
         spans = concurrently(spark, lambda table: write(table, derived[table]), derived)[_SPANS]
@@ -204,27 +217,37 @@ def _as_facts(state: WarehouseState, changes: DataFrame) -> DataFrame:
     return with_display_ids(changes.withColumns(order_timeline()), lookups, CUSTOMER, ORDER)
 
 
-def _linked(rows: DataFrame, table: Table, orders: DataFrame, state: WarehouseState) -> DataFrame:
-    """Give child rows their order's `period`, and a `reason` if a parent is unknown."""
-    marked, cases = rows.select(*table.columns), []
+def _following(rows: DataFrame, moved: DataFrame) -> DataFrame:
+    """Stored child rows with the `period` that their order has now, or null if it is unknown."""
+    former = F.expr(f"if({REASON} <=> '{schemas.TO_ORDER.reason}', NULL, {PERIOD})")
+    joined = lookup_join(rows, moved, ORDER.display_column, "left")
+    return joined.withColumn(PERIOD, F.coalesce("new_period", former))
+
+
+def _linked(rows: DataFrame, table: Table, state: WarehouseState) -> DataFrame:
+    """Give child rows a `reason` if a parent is unknown. Only their keys meet the dimensions."""
+    marked, cases = rows.select(*table.columns, PERIOD), []
     for link in table.foreign_keys:
-        key, found = link.parent.primary_key, f"in_{link.parent.name}"
-        is_order = link.parent == FACT_ORDERS
-        parents = orders.select(key, PERIOD) if is_order else state.read(link.parent).select(key)
-        parents = parents.withColumn(found, F.lit(True))
-        marked = lookup_join(marked, parents, key, "left", keys_from=rows)
-        cases.append(f"WHEN {key} IS NOT NULL AND {found} IS NULL THEN '{link.reason}'")
+        key = link.parent.primary_key
+        if link == schemas.TO_ORDER:
+            is_orphan = f"{key} IS NOT NULL AND {PERIOD} IS NULL"
+        else:
+            is_orphan = link.reason
+            missing = missing_keys(rows, state.read(link.parent), key)
+            missing, _ = stored_keys(missing.selectExpr(key, f"true AS {is_orphan}"))
+            marked = lookup_join(marked, missing, key, "left", keys_from=rows)
+        cases.append(f"WHEN {is_orphan} THEN '{link.reason}'")
     reason = F.expr(f"CASE {' '.join(cases)} END")
     return marked.withColumns({PERIOD: or_unknown(PERIOD), REASON: reason})
 
 
 def _monthly_tables(facts: Mapping[Table, DataFrame], state: WarehouseState) -> dict:
     """The monthly tables' rows for these facts. As in a full build, rows set aside count."""
-    inputs = stored_inputs(state.spark, lambda t: facts[t] if t in facts else state.read(t))
-    lookups = {entity: state.read(entity.lookup_table) for entity in (SELLER, PRODUCT)}
-    sales = monthly.monthly_sales(inputs, *lookups)
-    rankings = (monthly.ranking_rows(inputs, lookups, entity, sales[entity]) for entity in lookups)
-    tables = zip(schemas.MONTHLY_TABLES, (monthly.monthly_kpi_rows(inputs), *rankings))
+
+    def read(table: Table) -> DataFrame:
+        return facts[table] if table in facts else state.read(table)
+
+    tables = monthly.labelled_monthly_tables(stored_inputs(state.spark, read, ENTITIES)).items()
     return {table: rows.withColumn(PERIOD, F.col(MONTH)) for table, rows in tables}
 
 
