@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from orderloom import Inputs, schemas
 from orderloom.incremental.live_warehouse import LiveWarehouse
 from orderloom.operators.ordering import rank_keys
-from tests.compare import assert_same_rows, frame_of
+from orderloom.warehouse.refresh import export_inputs
+from tests.compare import assert_same_rows, frame_of, rows_of
 from tests.datasets import write_inputs
 from tests.shop import write_shop
 from tests.test_plans import plan_of
@@ -72,3 +74,11 @@ def test_a_live_warehouse_writes_child_rows_without_shuffling_them(shop, writes,
         assert list(map(shuffles, written_as(writes, name))) == [0, 0]
     items = live.current().with_periods(schemas.FACT_ORDER_ITEMS)
     assert {row.period for row in items.where("original_order_id = 'o1'").collect()} == {"2018-04"}
+
+
+def test_exports_are_gzipped_csv_that_reads_back_unchanged(shop, tmp_path):
+    export_inputs(shop, tmp_path)
+    parts = list((tmp_path / "order_reviews.csv").glob("part-*"))
+    headers = {gzip.decompress(part.read_bytes()).decode().split("\n")[0] for part in parts}
+    assert headers == {",".join(schemas.REVIEWS.columns)}
+    assert_same_rows(Inputs.from_folder(shop.spark, tmp_path).reviews, rows_of(shop.reviews))
