@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from orderloom import Inputs, schemas
 from orderloom.incremental.live_warehouse import LiveWarehouse
 from orderloom.operators.ordering import rank_keys
+from orderloom.warehouse.build import ProcessedFolder
+from orderloom.warehouse.catalog import Warehouse
+from orderloom.warehouse.load import load_processed
 from orderloom.warehouse.refresh import export_inputs
 from tests.compare import assert_same_rows, frame_of, rows_of
 from tests.datasets import write_inputs
@@ -82,3 +85,23 @@ def test_exports_are_gzipped_csv_that_reads_back_unchanged(shop, tmp_path):
     headers = {gzip.decompress(part.read_bytes()).decode().split("\n")[0] for part in parts}
     assert headers == {",".join(schemas.REVIEWS.columns)}
     assert_same_rows(Inputs.from_folder(shop.spark, tmp_path).reviews, rows_of(shop.reviews))
+
+
+@pytest.fixture(scope="module")
+def processed(shop, tmp_path_factory) -> ProcessedFolder:
+    folder = ProcessedFolder(shop.spark, tmp_path_factory.mktemp("processed"))
+    folder.build(shop, schemas.LINKED_TABLES)
+    return folder
+
+
+def load(processed: ProcessedFolder, folder) -> Warehouse:
+    warehouse = Warehouse(processed.spark, folder)
+    load_processed(warehouse, processed, schemas.LINKED_TABLES, quarantine=True)
+    return warehouse
+
+
+def test_a_load_keeps_the_order_that_the_build_gave_to_child_rows(processed, writes, tmp_path):
+    load(processed, tmp_path)
+    for name in ("fact_order_items", "fact_payments"):
+        (rows,) = written_as(writes, name)
+        assert shuffles(rows) == 0 and "Sort [order_display_id" in plan_of(rows, "simple")
