@@ -6,6 +6,7 @@ import gzip
 import re
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderloom import Inputs, schemas
@@ -105,3 +106,25 @@ def test_a_load_keeps_the_order_that_the_build_gave_to_child_rows(processed, wri
     for name in ("fact_order_items", "fact_payments"):
         (rows,) = written_as(writes, name)
         assert shuffles(rows) == 0 and "Sort [order_display_id" in plan_of(rows, "simple")
+
+
+def copies_of_items(writes: Writes) -> list[str]:
+    paths = (path for path, frame in writes if "item_revenue" in frame.columns)
+    return sorted(path.rpartition("/")[2] for path in paths)
+
+
+def test_a_load_checks_processed_facts_without_copying_them(processed, writes, tmp_path):
+    load(processed, tmp_path)
+    assert copies_of_items(writes) == ["fact_order_items", "quarantine_fact_order_items"]
+
+
+def test_a_damaged_value_outside_the_keys_stops_a_load_before_it_starts(shop, tmp_path):
+    table = schemas.DIM_CUSTOMER
+    folder, warehouse = ProcessedFolder(shop.spark, tmp_path), Warehouse(shop.spark, tmp_path / "w")
+    folder.build(shop, [table])
+    # The damaged record is made up for this test.
+    damaged = f"{','.join(table.columns)}\nCUST-000009,,no zip,,,c9,\n"
+    (tmp_path / "dim_customer.csv" / "part-damaged.csv").write_text(damaged)
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        load_processed(warehouse, folder, [table])
+    assert not warehouse.loads.last_run()
