@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from orderloom import Inputs, schemas
 from orderloom.incremental.live_warehouse import LiveWarehouse
 from orderloom.operators.ordering import rank_keys
+from orderloom.reports.dashboard import DATASETS, Dashboard
 from orderloom.warehouse.build import ProcessedFolder
 from orderloom.warehouse.catalog import Warehouse
 from orderloom.warehouse.load import load_processed
@@ -128,3 +129,10 @@ def test_a_damaged_value_outside_the_keys_stops_a_load_before_it_starts(shop, tm
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         load_processed(warehouse, folder, [table])
     assert not warehouse.loads.last_run()
+
+
+def test_the_dashboard_reads_no_long_id_that_it_does_not_show(processed, writes, tmp_path):
+    Dashboard(processed.spark, tmp_path / "board").publish(load(processed, tmp_path / "w"))
+    plans = "".join(plan_of(*written_as(writes, name)) for name in DATASETS)
+    scanned = "".join(re.findall("ReadSchema: .*", plans))
+    assert set(re.findall(r"original_\w+", scanned)) == {"original_seller_id"}
