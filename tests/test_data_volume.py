@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderloom import Inputs, schemas
+from orderloom import warehouse as jobs
 from orderloom.incremental.live_warehouse import LiveWarehouse
 from orderloom.operators.ordering import rank_keys
 from orderloom.reports.dashboard import DATASETS, Dashboard
@@ -136,3 +137,8 @@ def test_the_dashboard_reads_no_long_id_that_it_does_not_show(processed, writes,
     plans = "".join(plan_of(*written_as(writes, name)) for name in DATASETS)
     scanned = "".join(re.findall("ReadSchema: .*", plans))
     assert set(re.findall(r"original_\w+", scanned)) == {"original_seller_id"}
+
+
+def test_a_direct_load_checks_the_facts_without_copying_them(shop, writes, tmp_path):
+    jobs.warehouse_load_quarantine(shop.spark, shop, tmp_path)
+    assert copies_of_items(writes) == ["fact_order_items", "quarantine_fact_order_items"]
