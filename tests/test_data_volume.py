@@ -13,6 +13,7 @@ from orderloom import Inputs, schemas
 from orderloom import warehouse as jobs
 from orderloom.incremental.live_warehouse import LiveWarehouse
 from orderloom.operators.ordering import rank_keys
+from orderloom.plans.star import plan_tables
 from orderloom.reports.dashboard import DATASETS, Dashboard
 from orderloom.warehouse.build import ProcessedFolder
 from orderloom.warehouse.catalog import Warehouse
@@ -142,3 +143,12 @@ def test_the_dashboard_reads_no_long_id_that_it_does_not_show(processed, writes,
 def test_a_direct_load_checks_the_facts_without_copying_them(shop, writes, tmp_path):
     jobs.warehouse_load_quarantine(shop.spark, shop, tmp_path)
     assert copies_of_items(writes) == ["fact_order_items", "quarantine_fact_order_items"]
+
+
+def test_a_whole_build_sums_the_months_without_the_long_ids(shop):
+    frames = plan_tables(shop, schemas.WAREHOUSE_TABLES)
+    alone = plan_tables(shop, schemas.MONTHLY_TABLES)
+    for table in (schemas.MONTHLY_KPIS, schemas.TOP_SELLERS_MONTHLY):
+        assert not re.search("ReadSchema: .*_id:string", plan_of(frames[table]))
+    for table, expected in alone.items():
+        assert_same_rows(frames[table], rows_of(expected))
