@@ -5,6 +5,9 @@ buyer's products that came from its seller, times its share of that seller's sal
 of all sales. On one shelf, scores fall with popularity for every buyer alike. The exact best
 products are therefore found at the front of a few shelves, without scoring every product for
 every buyer or pairing products with each other.
+
+There are dozens of candidates per buyer, so they travel with numbers in place of their long ids.
+The numbers keep the order of the ids, which settles ties.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom import defaults
 from orderloom.functions.dates import wall_clock
-from orderloom.operators.ordering import running_totals, top_k
+from orderloom.operators.ordering import rank_keys, running_totals, top_k
 from orderloom.operators.skew import lookup_join, on_all_cores
 from orderloom.plans.links import BUYER_ID, buyer_orders
 from orderloom.schemas import PURCHASED_AT
@@ -42,6 +45,10 @@ def product_recommendations(
         .groupBy(BUYER_ID, "product_id")
         .agg(F.min("seller_id").alias("seller_id"))
     )
+    ids = {}
+    for column in ("seller_id", "product_id", BUYER_ID):
+        history, ids[column] = rank_keys(history, column, "number")
+        history = history.drop(column).withColumnRenamed("number", column)
     products = materialize(_products(history))
     plans = [_places(history, products, size), _shelves(products)]
     places, shelves = concurrently(spark, materialize, plans).values()
@@ -51,7 +58,11 @@ def product_recommendations(
         .agg(F.max(F.expr(f"affinity * shelf_share + buyers / {sales or 1}")).alias("score"))
         .join(history, [BUYER_ID, "product_id"], "left_anti")
     )
-    best = top_k(offers, [BUYER_ID], [F.desc("score"), "product_id"], size)
+    best = numbered = materialize(top_k(offers, [BUYER_ID], [F.desc("score"), "product_id"], size))
+    for column in ("product_id", BUYER_ID):
+        best = best.withColumnRenamed(column, "number")
+        best = lookup_join(best, ids[column], "number", keys_from=numbered[[column]].toDF("number"))
+        best = best.drop("number")
     return best.select(BUYER_ID, "position", "product_id", "score")
 
 

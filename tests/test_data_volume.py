@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from orderloom import Inputs, schemas
+from orderloom import Inputs, models, schemas
 from orderloom import warehouse as jobs
 from orderloom.incremental.live_warehouse import LiveWarehouse
 from orderloom.operators.ordering import rank_keys
@@ -152,3 +152,10 @@ def test_a_whole_build_sums_the_months_without_the_long_ids(shop):
         assert not re.search("ReadSchema: .*_id:string", plan_of(frames[table]))
     for table, expected in alone.items():
         assert_same_rows(frames[table], rows_of(expected))
+
+
+def test_recommendations_are_chosen_among_numbers_and_named_afterwards(shop, writes):
+    result = models.product_recommendations(shop.spark, shop)
+    chosen = [dict(frame.dtypes) for _, frame in writes if {"place", "score"} & set(frame.columns)]
+    assert {types[c] for types in chosen for c in types if c.endswith("_id")} == {"bigint"}
+    assert {row.customer_unique_id for row in result.collect()} == {"u1", "u2"}
