@@ -16,7 +16,7 @@ from orderloom.functions.text import words
 from orderloom.models.features import positive_probability
 from orderloom.models.store import ModelStore
 from orderloom.operators.frames import literal_frame
-from orderloom.operators.skew import lookup_join, on_all_cores
+from orderloom.operators.skew import in_full_waves, lookup_join
 from orderloom.schemas import UNKNOWN
 from orderloom.scratch import materialize, materialize_counted, output_folder
 from orderloom.sources.inputs import Source, open_inputs
@@ -109,7 +109,8 @@ def review_topics(
         kept.agg(F.collect_list("word").alias("words")), "comment", "left"
     )
     worded = materialize(worded.withColumn("words", F.coalesce("words", F.array())))
-    documents = hashing.transform(on_all_cores(worded, "comment"))
+    # Every pass waits for its slowest task, so none may be larger and no core left without one.
+    documents = hashing.transform(in_full_waves(worded, "comment"))
     model = LDA(
         k=topics,
         seed=0,

@@ -7,6 +7,7 @@ import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.ml.clustering import LDA
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderloom import Inputs, models, schemas
@@ -159,3 +160,17 @@ def test_recommendations_are_chosen_among_numbers_and_named_afterwards(shop, wri
     chosen = [dict(frame.dtypes) for _, frame in writes if {"place", "score"} & set(frame.columns)]
     assert {types[c] for types in chosen for c in types if c.endswith("_id")} == {"bigint"}
     assert {row.customer_unique_id for row in result.collect()} == {"u1", "u2"}
+
+
+def test_topics_are_learned_on_all_cores_from_a_large_table_too(strained, tmp_path, monkeypatch):
+    tasks, fit = [], LDA.fit
+
+    def count_tasks(estimator, documents):
+        tasks.append(documents.rdd.getNumPartitions())
+        return fit(estimator, documents)
+
+    monkeypatch.setattr(LDA, "fit", count_tasks)
+    # The comments are made up for this test.
+    reviews = [{"review_comment_message": word} for word in "abcdefghijklmnop" * 3]
+    models.review_topics(strained, write_inputs(tmp_path, {schemas.REVIEWS: reviews}), passes=1)
+    assert tasks == [strained.sparkContext.defaultParallelism]
