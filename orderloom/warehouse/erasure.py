@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from orderloom import defaults
 from orderloom.filesystem import child
 from orderloom.functions.dates import wall_clock
+from orderloom.operators.keys import stored_keys
 from orderloom.operators.skew import lookup_join
-from orderloom.plans.lookups import BUYER, CUSTOMER, ORDER
+from orderloom.plans.lookups import BUYER, CUSTOMER, ORDER, display_number
 from orderloom.plans.star import plan_tables
 from orderloom.schemas import DIM_CUSTOMER, FACT_ORDERS, FACT_REVIEWS, PURCHASED_AT, Table
 from orderloom.scratch import materialize, output_folder, short_lived_scratch
@@ -59,6 +60,20 @@ def _journal(spark: SparkSession, folder: str) -> Journal:
     return Journal(spark, child(folder, "_erasures"))
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add `is_erased`: whether a row's display id is among `ids`.
+
+    Display numbers have no gaps, so a bitmap holds 64 of them in one short row. Tens of millions
+    can go to every task like that, and the wide rows stay where they are.
+    """
+    number = display_number(*ids.columns)
+    word, bit = F.shiftright(number, 6), F.pmod(number, F.lit(64)).cast("int")
+    places = ids.select(word.alias("word"), bit.alias("bit"))
+    bitmap, _ = stored_keys(places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) bits")))
+    marked = lookup_join(rows.withColumn("word", word), bitmap, "word", "left")
+    return marked.withColumn("is_erased", F.getbit("bits", bit).eqNullSafe(1)).drop("word", "bits")
+
+
 def _cleaned(stored: dict[Table, DataFrame], cutoff: str) -> dict[Table, DataFrame]:
     """The tables after the erasure. Buyers are told by display ids, which an erasure keeps."""
     customers, orders = stored[DIM_CUSTOMER], stored[FACT_ORDERS]
@@ -74,9 +89,8 @@ def _cleaned(stored: dict[Table, DataFrame], cutoff: str) -> dict[Table, DataFra
         return stored[table].join(ids.toDF("display_id"), "display_id", "left_anti")
 
     def blanked(table: Table, keys: DataFrame, *columns: str) -> DataFrame:
-        marks = keys.withColumn("is_erased", F.lit(True))
-        marked = lookup_join(stored[table], marks, keys.columns, "left")
-        return marked.withColumns({c: F.when(F.isnull("is_erased"), F.col(c)) for c in columns})
+        marked = _marked(stored[table], keys)
+        return marked.withColumns({c: F.when(~F.col("is_erased"), F.col(c)) for c in columns})
 
     return {
         CUSTOMER.lookup_table: without(CUSTOMER.lookup_table, erased),

@@ -174,3 +174,19 @@ def test_topics_are_learned_on_all_cores_from_a_large_table_too(strained, tmp_pa
     reviews = [{"review_comment_message": word} for word in "abcdefghijklmnop" * 3]
     models.review_topics(strained, write_inputs(tmp_path, {schemas.REVIEWS: reviews}), passes=1)
     assert tasks == [strained.sparkContext.defaultParallelism]
+
+
+def test_an_erasure_blanks_rows_without_shuffling_them(strained, writes, tmp_path):
+    years = {f"c{n:03}": 2016 if n % 3 == 0 or n == 62 else 2018 for n in range(200)}
+    tables = {
+        schemas.CUSTOMERS: [{"customer_id": customer} for customer in years],
+        schemas.ORDERS: [
+            {"order_id": name, "customer_id": name, schemas.PURCHASED_AT: f"{year}-01-01 00:00:00"}
+            for name, year in years.items()
+        ],
+    }
+    result = jobs.buyer_erasure(strained, write_inputs(tmp_path, tables))
+    expected = [(f"CUST-{n:06}", year == 2016) for n, year in enumerate(years.values(), start=1)]
+    assert_same_rows(result["customer_display_id", "erased"], expected)
+    for name in ("dim_customer", "fact_orders", "fact_reviews"):
+        assert shuffles(written_as(writes, f"_erasure_staging/{name}")[0]) == 0
