@@ -146,11 +146,13 @@ def test_a_direct_load_checks_the_facts_without_copying_them(shop, writes, tmp_p
     assert copies_of_items(writes) == ["fact_order_items", "quarantine_fact_order_items"]
 
 
-def test_a_whole_build_sums_the_months_without_the_long_ids(shop):
+def test_a_whole_build_sums_the_months_without_the_long_ids(shop, writes):
     frames = plan_tables(shop, schemas.WAREHOUSE_TABLES)
+    (sales,) = (frame for _, frame in writes if "units_sold" in frame.columns)
+    assert not re.search("ReadSchema: .*(order|seller|product)_id:", plan_of(sales))
     alone = plan_tables(shop, schemas.MONTHLY_TABLES)
-    for table in (schemas.MONTHLY_KPIS, schemas.TOP_SELLERS_MONTHLY):
-        assert not re.search("ReadSchema: .*_id:string", plan_of(frames[table]))
+    for table in (schemas.TOP_SELLERS_MONTHLY, schemas.TOP_PRODUCTS_MONTHLY):
+        assert not frames[table].isEmpty()
     for table, expected in alone.items():
         assert_same_rows(frames[table], rows_of(expected))
 
