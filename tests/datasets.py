@@ -20,6 +20,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in ALL_INPUTS:
         connection.execute(f"CREATE VIEW {table.name} AS FROM '{folder}/{table.name}.parquet'")
+    if Path(folder, "documents.parquet").exists():
+        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
     return connection
 
 
